@@ -6,10 +6,11 @@ the exact fraction (see :func:`strata.operators.rates.rate_by`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators.rates import rate_by
+from strata.functions.calendar import utc_date, utc_month_start
+from strata.operators.rates import finish_rates, rate_aggregates, rate_by
 from strata.plans.common import clean, inputs, with_age_band
 from strata.plans.screening import AGE_BAND_SQL, with_clean_sql
 
@@ -108,3 +109,73 @@ OVERALL_RATE_SQL = with_clean_sql(
 RATE_BY_COUNTRY_ETHNICITY_SQL = with_clean_sql(
     f"SELECT country, ethnicity, count(*) AS total, {_POS} AS positives, {_PCT} AS pct_positive "
     f"FROM clean GROUP BY country, ethnicity")
+
+
+def rate_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Positive rates for every combination of age band, gender, family history and jaundice,
+    with all subtotals and the grand total.  ``grouping_id`` sets 8, 4, 2, 1 for a rolled-up
+    age band, gender, family history and jaundice, telling a rolled-up NULL from a NULL group."""
+    dims = ["age_band", "gender", "family_history", "jaundice"]
+    cubed = (_clean_banded(spark, base).cube(*dims)
+             .agg(F.grouping_id(*dims).cast("int").alias("grouping_id"), *rate_aggregates("is_positive")))
+    return finish_rates(cubed, ["grouping_id", *dims], None, ["total", "positives", "pct_positive"])
+
+
+def top_countries_per_age_band(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """The ``k`` countries with most screenings within each age band (ties by country name)."""
+    counts = _clean_banded(spark, base).groupBy("age_band", "country").agg(F.count(F.lit(1)).alias("total"))
+    ranked = counts.withColumn("rank", F.row_number().over(
+        Window.partitionBy("age_band").orderBy(F.desc("total"), F.asc_nulls_first("country"))))
+    return ranked.where(F.col("rank") <= k).select("age_band", "rank", "country", "total")
+
+
+def _timed_clean(spark: SparkSession, base: str) -> DataFrame:
+    return clean(spark, base).where(F.col("taken_at").isNotNull())
+
+
+def monthly_rate_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Screenings and positive rate by family history per UTC month the test was taken."""
+    monthly = _timed_clean(spark, base).withColumn("month", utc_month_start("taken_at"))
+    return rate_by(monthly, ["month", "family_history"], columns=["total", "pct_positive"],
+                   order_by=[F.asc("month"), F.asc_nulls_first("family_history")])
+
+
+def daily_screening_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Screenings and positives per UTC day the test was taken."""
+    daily = _timed_clean(spark, base).withColumn("day", utc_date("taken_at"))
+    return rate_by(daily, ["day"], order_by=[F.asc("day")])
+
+
+def score_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per (score, outcome) and each pair's share of its outcome's rows."""
+    counts = clean(spark, base).groupBy("score", "is_positive").agg(F.count(F.lit(1)).alias("rows"))
+    # The window runs over the aggregated pairs (scores x outcomes), not over rows.
+    per_outcome = F.sum("rows").over(Window.partitionBy("is_positive"))
+    return counts.select("score", "is_positive", "rows",
+                         (F.lit(100.0) * F.col("rows") / per_outcome).alias("share_of_outcome"))
+
+
+RATE_CUBE_SQL = with_clean_sql(
+    f"SELECT CAST(GROUPING(age_band, gender, family_history, jaundice) AS INTEGER) AS grouping_id, "
+    f"age_band, gender, family_history, jaundice, count(*) AS total, {_POS} AS positives, {_PCT} AS pct_positive "
+    f"FROM (SELECT *, {AGE_BAND_SQL} AS age_band FROM clean) "
+    f"GROUP BY CUBE (age_band, gender, family_history, jaundice)")
+
+TOP_COUNTRIES_PER_AGE_BAND_SQL = with_clean_sql(f"""
+SELECT age_band, CAST(rank AS INTEGER) AS rank, country, total FROM (
+  SELECT age_band, country, total,
+         row_number() OVER (PARTITION BY age_band ORDER BY total DESC, country ASC NULLS FIRST) AS rank
+  FROM (SELECT {AGE_BAND_SQL} AS age_band, country, count(*) AS total FROM clean GROUP BY ALL))
+WHERE rank <= 3""")
+
+MONTHLY_RATE_TREND_SQL = with_clean_sql(
+    f"SELECT CAST(date_trunc('month', taken_at AT TIME ZONE 'UTC') AS DATE) AS month, family_history, "
+    f"count(*) AS total, {_PCT} AS pct_positive FROM clean WHERE taken_at IS NOT NULL GROUP BY ALL")
+
+DAILY_SCREENING_COUNTS_SQL = with_clean_sql(
+    f"SELECT CAST(taken_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS total, {_POS} AS positives, "
+    f"{_PCT} AS pct_positive FROM clean WHERE taken_at IS NOT NULL GROUP BY ALL")
+
+SCORE_HISTOGRAM_SQL = with_clean_sql(
+    "SELECT score, is_positive, rows, 100.0::DOUBLE * rows / sum(rows) OVER (PARTITION BY is_positive) "
+    "AS share_of_outcome FROM (SELECT score, is_positive, count(*) AS rows FROM clean GROUP BY ALL)")
