@@ -99,7 +99,7 @@ def clean_screenings(raw: DataFrame) -> DataFrame:
 # The clean rows in DuckDB SQL over a view named ``screenings``: a second, independent
 # statement of the rules above, used to check the Spark plan.  ``trim(x, ' ')`` trims
 # spaces only, as Spark's ``trim`` does.
-CLEAN_SCREENINGS_SQL = """
+CLEAN_SQL_TEMPLATE = """
 WITH unmarked AS (
   SELECT a1_score, a2_score, a3_score, a4_score, a5_score,
          a6_score, a7_score, a8_score, a9_score, a10_score, result, taken_at,
@@ -113,7 +113,7 @@ WITH unmarked AS (
          CASE WHEN trim(age_desc, ' ') = '?' THEN NULL ELSE age_desc END AS age_desc,
          CASE WHEN trim(relation, ' ') = '?' THEN NULL ELSE relation END AS relation,
          CASE WHEN trim(class_asd, ' ') = '?' THEN NULL ELSE class_asd END AS class_asd
-  FROM screenings
+  FROM {source}
 ), unquoted AS (
   SELECT *,
          trim(regexp_replace(ethnicity, '^''|''$', '', 'g'), ' ') AS eth1,
@@ -162,6 +162,14 @@ CASE WHEN age IS NULL THEN 'Unknown' ELSE (
 """
 
 
+CLEAN_SCREENINGS_SQL = CLEAN_SQL_TEMPLATE.format(source="screenings")
+
+
+def clean_sql(source: str) -> str:
+    """The clean rows of ``source`` (a table name or parenthesized subquery) in DuckDB SQL."""
+    return CLEAN_SQL_TEMPLATE.format(source=source)
+
+
 def with_clean_sql(body: str) -> str:
     """A DuckDB statement whose ``clean`` CTE holds the clean rows."""
     return f"WITH clean AS ({CLEAN_SCREENINGS_SQL})\n{body}"
