@@ -17,9 +17,7 @@ from pyspark.sql import types as T
 # Missing-value marker written by the questionnaire exports.
 MISSING_MARKERS = ("?",)
 
-# One single quote at the very start, or one at the very end of the text (\z: end of input,
-# so a trailing newline does not hide the quote).
-_EDGE_QUOTE = r"^'|'\z"
+_MAX_LEN = 2**31 - 1
 # An optionally signed run of digits, nothing else.
 _INTEGER = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal number: digits with an optional fraction, or a bare fraction.
@@ -36,8 +34,16 @@ def space_trim(c: str | Column) -> Column:
 
 
 def is_sentinel(c: str | Column, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
-    """True when the space-trimmed text is a missing-value marker (NULL stays NULL)."""
-    return F.trim(_col(c)).isin(*markers)
+    """True when the space-trimmed text is a missing-value marker (NULL stays NULL).
+
+    A cheap substring test guards the trim, so values without a marker are not copied.
+    """
+    col = _col(c)
+    tests = [col.contains(m) & (F.trim(col) == F.lit(m)) for m in markers]
+    out = tests[0]
+    for t in tests[1:]:
+        out = out | t
+    return out
 
 
 def null_if_sentinel(c: str | Column, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
@@ -52,8 +58,11 @@ def edge_quotes_stripped(c: str | Column, quote: str = "'") -> Column:
     Each end is handled on its own, inner quotes stay, and a quote with a space
     outside it is not at the edge, so it stays too.
     """
-    pattern = _EDGE_QUOTE if quote == "'" else rf"^{_escape(quote)}|{_escape(quote)}\z"
-    return F.trim(F.regexp_replace(_col(c), pattern, ""))
+    col = _col(c)
+    head_off = F.when(col.startswith(quote), F.substring(col, len(quote) + 1, _MAX_LEN)).otherwise(col)
+    tail_off = F.when(head_off.endswith(quote),
+                      F.left(head_off, F.length(head_off) - F.lit(len(quote)))).otherwise(head_off)
+    return F.trim(tail_off)
 
 
 def integer_text(c: str | Column) -> Column:
@@ -83,9 +92,3 @@ def collapse_for_match(c: str | Column) -> Column:
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode canonical composition (NFC) of each string; NULL stays NULL."""
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
-
-
-def _escape(s: str) -> str:
-    import re
-
-    return re.escape(s)

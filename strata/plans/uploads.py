@@ -10,7 +10,7 @@ from strata.plans.bronze import run_start, stamp
 from strata.plans.screening import CLEAN_COLUMNS, clean_rows, dedup_clean
 from strata.sources.storage import Workspace
 from strata.sources.tables import ITEM_COLUMNS, InputTables, SCREENING_ANSWER_COLUMNS
-from strata.sources.upload_text import header_profile, parse_lines
+from strata.sources.upload_text import header_profile, parse_lines, parsed_rows, rejected_lines
 
 # The export header as the sites write it, in the standard order.
 STANDARD_HEADER = [f"A{i}_Score" for i in range(1, 11)] + [
@@ -29,16 +29,23 @@ def upload_header_check(spark: SparkSession, base: str) -> DataFrame:
                           {"Class_ASD": "Class/ASD"}, OUTCOME_HEADERS)
 
 
-def parse_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Uploaded lines to raw screening rows (by each file's header) and rejected lines."""
-    return parse_lines(lines, SCREENING_ANSWER_COLUMNS, INT_ANSWERS)
+def parse_uploads(lines: DataFrame, ws: Workspace | None = None) -> tuple[DataFrame, DataFrame]:
+    """Uploaded lines to raw screening rows (by each file's header) and rejected lines.
+
+    With a workspace, the parsed lines are staged there first, so each line is split once
+    and both outputs read the staged table.
+    """
+    parsed = parse_lines(lines, SCREENING_ANSWER_COLUMNS, INT_ANSWERS)
+    if ws is not None:
+        parsed = ws.write(parsed, "parsed_upload_lines")
+    return parsed_rows(parsed, SCREENING_ANSWER_COLUMNS), rejected_lines(parsed)
 
 
 def upload_text_ingest(spark: SparkSession, base: str, ws: Workspace | None = None) -> DataFrame:
     """Parse uploaded CSV text into raw rows: quarantine lines that do not parse, append the
     parsed rows (stamped with the ingest time) to the raw upload table, return the rows."""
     ws = ws or Workspace.fresh(spark, "uploads")
-    rows, rejects = parse_uploads(InputTables(spark, base).upload_lines)
+    rows, rejects = parse_uploads(InputTables(spark, base).upload_lines, ws)
     ws.write(rejects, "upload_quarantine", mode="append")
     stored = ws.write(stamp(rows, "_ingested_at", run_start()), "raw_uploads", mode="append")
     return stored.select(UPLOAD_ROW_COLUMNS)
@@ -48,7 +55,7 @@ def all_channels_clean(spark: SparkSession, base: str, ws: Workspace | None = No
     """Clean export rows and parsed upload rows together into one deduplicated clean table."""
     ws = ws or Workspace.fresh(spark, "channels")
     t = InputTables(spark, base)
-    parsed, rejects = parse_uploads(t.upload_lines)
+    parsed, rejects = parse_uploads(t.upload_lines, ws)
     ws.write(rejects, "upload_quarantine", mode="append")
     uploads = parsed.withColumn("taken_at", F.lit(None).cast("timestamp"))
     answers = ["taken_at", *SCREENING_ANSWER_COLUMNS]

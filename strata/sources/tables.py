@@ -94,6 +94,20 @@ def _path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A Parquet row group is the smallest split, so a large file written as one row group
+    scans in a single task and every per-row step after it runs there too.  Such a scan
+    is spread round-robin before any work; a scan with enough splits (the normal case
+    for many files) is returned as it is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class InputTables:
     """The delivered tables below one base folder, read with their declared schemas."""
@@ -109,7 +123,7 @@ class InputTables:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return balanced(reader.parquet(self.path(name)))
 
     @property
     def screenings(self) -> DataFrame:

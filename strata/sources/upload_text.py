@@ -21,26 +21,33 @@ BOM = "﻿"
 # One field: a wholly double-quoted field (inner quotes doubled) that ends at a comma or
 # the end of the line, or else any run of non-comma characters.  Every match starts at the
 # beginning of the line or at a comma, so matches are exactly the comma-separated fields.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
-_QUOTED = r'^"(.*)"\z'
+# Group 1 is a quoted field's inside, group 2 an unquoted field.
+_FIELD = r'(?:^|,)(?:"((?:[^"]|"")*)"(?=,|\z)|([^,]*))'
 _INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def strip_line(line: Column) -> Column:
     """Remove a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^" + BOM, ""), r"\r\z", "")
+    head = F.when(line.startswith(BOM), F.substring(line, 2, 2**31 - 1)).otherwise(line)
+    return F.when(head.endswith("\r"), F.left(head, F.length(head) - 1)).otherwise(head)
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields as an array of strings, quotes removed from wholly quoted fields."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
-    return F.transform(raw, unquote)
+def field_arrays(line: Column) -> tuple[Column, Column]:
+    """Per field of the line: the inside of a quoted field ('' otherwise) and the text of an
+    unquoted field ('' otherwise), as two aligned arrays."""
+    return (F.regexp_extract_all(line, F.lit(_FIELD), 1), F.regexp_extract_all(line, F.lit(_FIELD), 2))
+
 
+def field_value(quoted: Column, plain: Column, pos: Column) -> Column:
+    """The text of field ``pos`` (1-based) with quotes undone; '' for an empty field."""
+    inside = F.try_element_at(quoted, pos)
+    return F.when(inside != "", F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(F.try_element_at(plain, pos))
 
-def unquote(field: Column) -> Column:
-    return F.when(field.rlike(r'(?s)^".*"\z'),
-                  F.replace(F.regexp_extract(field, r'(?s)^"(.*)"\z', 1), F.lit('""'), F.lit('"'))
-                  ).otherwise(field)
+
+def split_fields(line: Column) -> Column:
+    """The line's fields as an array of strings, quotes removed from wholly quoted fields."""
+    quoted, plain = field_arrays(line)
+    return F.zip_with(quoted, plain, lambda q, p: F.when(q != "", F.replace(q, F.lit('""'), F.lit('"'))).otherwise(p))
 
 
 def header_name(field: Column) -> Column:
@@ -50,41 +57,55 @@ def header_name(field: Column) -> Column:
 
 def parse_lines(lines: DataFrame, columns: Sequence[str], int_columns: Sequence[str],
                 file_col: str = "source_file", line_no_col: str = "line_no",
-                text_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Parse uploaded lines into rows by each file's header.
-
-    Returns ``(rows, rejects)``.  ``rows`` has ``file_col, line_no_col`` and ``columns``
-    (``int_columns`` as int, the rest as untrimmed text; an empty field is NULL).
-    ``rejects`` has ``file_col, line_no_col, reason`` for every non-header line that
-    gave no row: ``empty_line``, ``comment``, ``no_header``, ``field_count`` or
-    ``bad_integer``.
+                text_col: str = "line") -> DataFrame:
+    """Parse uploaded lines by each file's header into one row per non-header line:
+    ``file_col, line_no_col, reason`` and ``columns`` (``int_columns`` as int, the rest as
+    untrimmed text; an empty field is NULL).  ``reason`` is NULL for a line that parses,
+    else ``empty_line``, ``comment``, ``no_header``, ``field_count`` or ``bad_integer``.
+
+    Header names are resolved to field positions once per file; each data line is split
+    by one regular expression into aligned arrays and its values are picked by position,
+    with no per-row lambda, so the whole projection is compiled.  Stage the result
+    before taking :func:`parsed_rows` and :func:`rejected_lines` from it, so lines are
+    split once.
     """
     prepared = lines.select(F.col(file_col), F.col(line_no_col), strip_line(F.col(text_col)).alias("_text"))
+    names = F.transform(split_fields(F.col("_text")), header_name)
     headers = (prepared.where(F.col(line_no_col) == 1)
-               .select(F.col(file_col), F.transform(split_fields(F.col("_text")), header_name).alias("_names")))
-    data = prepared.where(F.col(line_no_col) > 1)
-    joined = data.join(headers, file_col, "left").withColumn("_fields", split_fields(F.col("_text")))
-
-    def field(name: str) -> Column:
-        pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
-        value = F.when(pos > 0, F.element_at(F.col("_fields"), F.greatest(pos, F.lit(1))))
-        return F.when(value != "", value)
-
+               .select(F.col(file_col), names.alias("_names"))
+               .select(F.col(file_col), F.size("_names").alias("_width"),
+                       *[F.array_position(F.col("_names"), F.lit(c)).cast("int").alias(f"_at_{c}") for c in columns]))
+    data = prepared.where(F.col(line_no_col) > 1).join(headers, file_col, "left")
+    quoted, plain = field_arrays(F.col("_text"))
+    split = data.select(F.col(file_col), F.col(line_no_col), "_text", "_width",
+                        *[F.col(f"_at_{c}") for c in columns],
+                        quoted.alias("_quoted"), plain.alias("_plain"))
+    values = {c: F.when(F.col(f"_at_{c}") > 0, field_value(F.col("_quoted"), F.col("_plain"), F.col(f"_at_{c}")))
+              for c in columns}
+    texts = split.select(F.col(file_col), F.col(line_no_col), "_text", "_width",
+                         F.size("_quoted").alias("_count"),
+                         *[F.when(v != "", v).alias(c) for c, v in values.items()])
     ints_ok = F.lit(True)
     for c in int_columns:
-        ints_ok = ints_ok & F.coalesce(field(c).rlike(_INTEGER), F.lit(True))
+        ints_ok = ints_ok & F.coalesce(F.col(c).rlike(_INTEGER), F.lit(True))
     reason = (F.when(F.col("_text") == "", "empty_line")
               .when(F.col("_text").startswith("#"), "comment")
-              .when(F.col("_names").isNull(), "no_header")
-              .when(F.size("_fields") != F.size("_names"), "field_count")
+              .when(F.col("_width").isNull(), "no_header")
+              .when(F.col("_count") != F.col("_width"), "field_count")
               .when(~ints_ok, "bad_integer"))
-    checked = joined.withColumn("_reason", reason)
-    rows = checked.where(F.col("_reason").isNull()).select(
-        F.col(file_col), F.col(line_no_col),
-        *[(field(c).cast("int") if c in int_columns else field(c)).alias(c) for c in columns])
-    rejects = checked.where(F.col("_reason").isNotNull()).select(
-        F.col(file_col), F.col(line_no_col), F.col("_reason").alias("reason"))
-    return rows, rejects
+    return texts.select(F.col(file_col), F.col(line_no_col), reason.alias("reason"),
+                        *[(F.col(c).try_cast("int") if c in int_columns else F.col(c)).alias(c) for c in columns])
+
+
+def parsed_rows(parsed: DataFrame, columns: Sequence[str], file_col: str = "source_file",
+                line_no_col: str = "line_no") -> DataFrame:
+    """The lines that parsed, as rows."""
+    return parsed.where(F.col("reason").isNull()).select(file_col, line_no_col, *columns)
+
+
+def rejected_lines(parsed: DataFrame, file_col: str = "source_file", line_no_col: str = "line_no") -> DataFrame:
+    """The lines that gave no row, with the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select(file_col, line_no_col, "reason")
 
 
 def header_profile(lines: DataFrame, expected: Sequence[str], aliases: dict[str, str],

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from strata.plans import uploads
 from strata.plans.screening import CLEAN_SQL_TEMPLATE
 from strata.sources.tables import ITEM_COLUMNS, SCREENING_ANSWER_COLUMNS
-from strata.sources.upload_text import parse_lines
+from strata.sources.upload_text import parse_lines, parsed_rows, rejected_lines
 from tests.helpers import data_dir, normalized
 
 _INT = re.compile(r"[+-]?[0-9]+")
@@ -125,6 +125,7 @@ def test_parse_lines_reads_columns_by_header_order(spark):
     # Made-up upload with swapped columns, a byte-order mark and CRLF endings.
     lines = [("u.csv", 1, "﻿b,a\r"), ("u.csv", 2, "x,1\r"), ("u.csv", 3, "y\r"), ("u.csv", 4, "#note")]
     df = spark.createDataFrame(lines, "source_file string, line_no int, line string")
-    rows, rejects = parse_lines(df, ["a", "b"], ["a"])
+    parsed = parse_lines(df, ["a", "b"], ["a"])
+    rows, rejects = parsed_rows(parsed, ["a", "b"]), rejected_lines(parsed)
     assert [tuple(r) for r in rows.collect()] == [("u.csv", 2, 1, "x")]
     assert sorted(tuple(r) for r in rejects.collect()) == [("u.csv", 3, "field_count"), ("u.csv", 4, "comment")]
