@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.banding import band_expression
 from strata.operators.keys import add_row_id
-from strata.operators.star import build_dimension, lookup_key, star_join
+from strata.operators.star import BROADCAST_MAX_ROWS, build_dimension, lookup_key, star_join
 from strata.plans.common import clean
 from strata.plans.screening import AGE_BAND_SQL, ITEMS, with_clean_sql
 from strata.sources.storage import Workspace
@@ -59,15 +59,25 @@ def dimension(clean_rows: DataFrame, spec: DimensionSpec, age_bands: DataFrame |
 def write_dimension(clean_rows: DataFrame, spec: DimensionSpec, ws: Workspace,
                     age_bands: DataFrame | None = None) -> DataFrame:
     """Build a dimension, write it (replacing the previous one) and return it from storage."""
-    return ws.write(dimension(clean_rows, spec, age_bands), spec.name)
+    return write_counted(ws, dimension(clean_rows, spec, age_bands), spec.name)[0]
 
 
-def assemble_fact(clean_rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def write_counted(ws: Workspace, df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Write a table and return it from storage with its row count (read from file footers)."""
+    stored = ws.write(df, name)
+    return stored, stored.count()
+
+
+def assemble_fact(clean_rows: DataFrame, dims: dict[str, DataFrame],
+                  sizes: dict[str, int] | None = None) -> DataFrame:
     """One fact row per clean row: a unique id, the four member ids (NULL matching NULL,
-    so never NULL) and the measures."""
+    so never NULL) and the measures.  A dimension whose counted size is within the
+    broadcast bound is broadcast; a larger one is joined by shuffle."""
     fact = clean_rows
     for spec in DIMENSIONS:
-        fact = lookup_key(fact, dims[spec.name], list(spec.keys), spec.id_col)
+        size = (sizes or {}).get(spec.name)
+        broadcast = None if size is None else size <= BROADCAST_MAX_ROWS
+        fact = lookup_key(fact, dims[spec.name], list(spec.keys), spec.id_col, broadcast=broadcast)
     return add_row_id(fact, "screening_id").select(FACT_COLUMNS)
 
 
@@ -81,10 +91,13 @@ def write_star(clean_rows: DataFrame, ws: Workspace, age_bands: DataFrame) -> St
     """Write the four dimensions, then the fact (replacing each); all returned from storage.
 
     ``clean_rows`` should be a stored table: it is read once per dimension (pruned to
-    that dimension's columns) and once for the fact.
+    that dimension's columns) and once for the fact.  Dimension sizes are counted while
+    they are written and decide how each joins the fact.
     """
-    dims = {spec.name: write_dimension(clean_rows, spec, ws, age_bands) for spec in DIMENSIONS}
-    fact = ws.write(assemble_fact(clean_rows, dims), FACT_TABLE)
+    dims, sizes = {}, {}
+    for spec in DIMENSIONS:
+        dims[spec.name], sizes[spec.name] = write_counted(ws, dimension(clean_rows, spec, age_bands), spec.name)
+    fact = ws.write(assemble_fact(clean_rows, dims, sizes), FACT_TABLE)
     return Star(dims, fact)
 
 

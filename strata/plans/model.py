@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.common import clean, inputs, with_age_band
+from strata.sources.storage import Workspace
 
 FEATURES = ["age_band", "gender", "jaundice", "family_history", "respondent", "used_app_before", "country"]
 TRAIN_BEFORE = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -44,8 +45,12 @@ def risk_pipeline(features: list[str] = FEATURES, reg: float = 0.01) -> Pipeline
 
 def train_and_score(rows: DataFrame, cutoff: dt.datetime = TRAIN_BEFORE,
                     features: list[str] = FEATURES) -> DataFrame:
-    """Fit on rows taken before ``cutoff``; return rows taken from then on with ``probability``."""
-    prepared = rows.withColumns({f"_{c}_cat": _as_category(c) for c in features})
+    """Fit on rows taken before ``cutoff``; return rows taken from then on with ``probability``.
+
+    ``rows`` should be stored or cached: fitting reads it once per pipeline stage.
+    """
+    prepared = rows.select("taken_at", "is_positive", *features)
+    prepared = prepared.withColumns({f"_{c}_cat": _as_category(c) for c in features})
     prepared = prepared.withColumn("label", F.col("is_positive").cast("double"))
     boundary = F.lit(cutoff).cast("timestamp")
     model = risk_pipeline(features).fit(prepared.where(F.col("taken_at") < boundary))
@@ -54,8 +59,14 @@ def train_and_score(rows: DataFrame, cutoff: dt.datetime = TRAIN_BEFORE,
                          vector_to_array("probability")[1].alias("probability"))
 
 
-def positive_risk_model(spark: SparkSession, base: str) -> DataFrame:
-    """Learn P(positive) from the profile on earlier tests and score the later ones."""
+def positive_risk_model(spark: SparkSession, base: str, ws: Workspace | None = None) -> DataFrame:
+    """Learn P(positive) from the profile on earlier tests and score the later ones.
+
+    The labelled profile rows are staged once in the workspace, so the clean plan runs
+    once rather than once per pipeline stage; the scored rows are written beside them.
+    """
+    ws = ws or Workspace.fresh(spark, "risk-model")
     rows = with_age_band(clean(spark, base), inputs(spark, base).age_bands)
     rows = rows.where(F.col("is_positive").isNotNull() & F.col("taken_at").isNotNull())
-    return train_and_score(rows)
+    staged = ws.write(rows.select("taken_at", "is_positive", *FEATURES), "labelled_profiles")
+    return ws.write(train_and_score(staged), "risk_scores")

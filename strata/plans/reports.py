@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import MISSING_MARKERS, decimal_text
 from strata.operators import quality as Q
-from strata.operators.rates import rate_by
+from strata.operators.rates import finish_rates, rate_aggregates
 from strata.plans.bronze import run_start
 from strata.plans.gold import denormalize, write_star
 from strata.plans.quality import CLEAN_CATEGORIES, RAW_CATEGORIES, RAW_PROFILED
@@ -39,17 +39,27 @@ def _segment(keys: list[str]) -> Column:
 
 def answer_questions(wide: DataFrame) -> DataFrame:
     """Every question over the denormalized star as rows of
-    ``question, segment, total, positives, mean_score, pct_positive``."""
+    ``question, segment, total, positives, mean_score, pct_positive``.
+
+    All questions come from one grouping-sets aggregate (one scan, one shuffle); the
+    grouping id then tells the questions apart, and the top-k runs on aggregated rows.
+    """
+    cols = list(dict.fromkeys(k for _, keys, _, _ in QUESTIONS for k in keys))
+    sets = [keys for _, keys, _, _ in QUESTIONS]
+    grouped = wide.groupingSets(sets, *cols).agg(
+        F.grouping_id(*cols).alias("_gid"),
+        *rate_aggregates("is_positive", "score"))
     answers = []
     for name, keys, with_mean, top in QUESTIONS:
-        order = [F.desc("total"), *[F.asc_nulls_first(k) for k in keys]] if top else None
-        rates = rate_by(wide, keys, mean_of="score" if with_mean else None,
-                        columns=["total", "positives", "pct_positive"] + (["mean_score"] if with_mean else []),
-                        order_by=order, top=top)
+        gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
+        part = finish_rates(grouped.where(F.col("_gid") == gid), keys, "score",
+                            ["total", "positives", "mean_score", "pct_positive"])
         if not with_mean:
-            rates = rates.withColumn("mean_score", F.lit(None).cast("double"))
-        answers.append(rates.select(F.lit(name).alias("question"), _segment(keys).alias("segment"),
-                                    "total", "positives", "mean_score", "pct_positive"))
+            part = part.withColumn("mean_score", F.lit(None).cast("double"))
+        if top:
+            part = part.orderBy(F.desc("total"), *[F.asc_nulls_first(k) for k in keys]).limit(top)
+        answers.append(part.select(F.lit(name).alias("question"), _segment(keys).alias("segment"),
+                                   "total", "positives", "mean_score", "pct_positive"))
     return reduce(DataFrame.unionByName, answers)
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import integer_text, is_sentinel
@@ -32,18 +32,15 @@ def write_clean(raw: DataFrame, ws: Workspace, processed_at: dt.datetime,
                 table: str = CLEAN_TABLE) -> tuple[DataFrame, CleanReport]:
     """Clean ``raw`` into the clean table (replacing it), stamped with ``_processed_at``.
 
-    Input rows and ages that are not integers are observed during the write itself,
-    so the raw rows are read once.
+    The report's input figures come from one aggregate over the raw ``age`` column alone
+    (a pruned scan); the clean row count comes from the written files.
     """
-    obs = Observation("clean_input")
+    stored = ws.write(stamp(clean_screenings(raw), "_processed_at", processed_at), table)
     age = F.col("age")
-    observed = raw.observe(
-        obs,
+    metrics = raw.agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(age.isNotNull() & ~is_sentinel(age) & integer_text(age).isNull()).alias("age_not_integer"),
-    )
-    stored = ws.write(stamp(clean_screenings(observed), "_processed_at", processed_at), table)
-    metrics = obs.get
+    ).first()
     clean_rows = stored.count()
     report = CleanReport(
         input_rows=metrics["input_rows"],
