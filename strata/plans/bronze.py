@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources.csv import read_csv, sanitize_names
 from strata.sources.storage import Workspace
 from strata.sources.tables import InputTables, SCREENING_COLUMNS
 
@@ -37,7 +38,23 @@ def land_raw(screenings: DataFrame, ws: Workspace, ingested_at: dt.datetime,
              table: str = RAW_TABLE) -> tuple[DataFrame, LandingReport]:
     """Write the delivered rows, repeats and values untouched, plus ``_ingested_at``;
     the previous raw table is replaced, rows and schema.  Returns the stored table."""
-    stored = ws.write(stamp(screenings.select(SCREENING_COLUMNS), "_ingested_at", ingested_at), table)
+    return land_raw_columns(screenings.select(SCREENING_COLUMNS), ws, ingested_at, table)
+
+
+def land_csv(spark: SparkSession, path: str, ws: Workspace, table: str = RAW_TABLE,
+             null_value: str = "") -> DataFrame:
+    """Land headed CSV exports in the raw table: types inferred, header names made storable
+    (``Class/ASD`` becomes ``class_asd``), values untouched, each row stamped with the run's
+    ingest time and the name of the file it came from.  Returns the stored table."""
+    rows = sanitize_names(read_csv(spark, path, null_value=null_value))
+    rows = rows.withColumn("_source_file", F.col("_metadata.file_name"))
+    stored, _ = land_raw_columns(rows, ws, run_start(), table)
+    return stored
+
+
+def land_raw_columns(rows: DataFrame, ws: Workspace, ingested_at: dt.datetime,
+                     table: str = RAW_TABLE) -> tuple[DataFrame, LandingReport]:
+    stored = ws.write(stamp(rows, "_ingested_at", ingested_at), table)
     report = LandingReport(rows=stored.count(), schema=stored.schema.simpleString())
     log.info("raw table %s: %d rows, schema %s", ws.path(table), report.rows, report.schema)
     return stored, report
