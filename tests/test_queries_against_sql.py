@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import analysis, deliveries, gold, incremental, pipeline, quality, silver, uploads
+from strata.plans import analysis, deliveries, gold, incremental, pipeline, quality, silver, steps, uploads
 from strata.streaming import jobs as streaming
 from tests.helpers import assert_same_rows, data_dir
 
@@ -60,6 +60,11 @@ CHECKED = {
     "streaming_hourly_screenings": (streaming.streaming_hourly_screenings,
                                     streaming.STREAMING_HOURLY_SCREENINGS_SQL),
     "daily_quality_monitor": (streaming.daily_quality_monitor, streaming.DAILY_QUALITY_MONITOR_SQL),
+    "sentinel_to_null": (steps.sentinel_to_null, steps.SENTINEL_TO_NULL_SQL),
+    "strip_quotes": (steps.strip_quotes, steps.STRIP_QUOTES_SQL),
+    "band_numeric": (steps.band_numeric, steps.BAND_NUMERIC_SQL),
+    "surrogate_keys": (steps.surrogate_keys, steps.SURROGATE_KEYS_SQL),
+    "null_safe_key_lookup": (steps.null_safe_key_lookup, steps.NULL_SAFE_KEY_LOOKUP_SQL),
 }
 
 # Checked on the copy with NULLs, repeated rows and repeated keys as well.
