@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,54 +79,50 @@ def star_denormalize(spark: SparkSession, base: str, ws: Workspace | None = None
 
 
 def integrity_checks(clean: DataFrame, star: Star) -> DataFrame:
-    """Violations per check of a written star (0 everywhere for a correct build)."""
-    spark = clean.sparkSession
+    """Violations per check of a written star (0 everywhere for a correct build).
+
+    One lazy plan: a union of one-row aggregates, with row counts shared through scalar
+    subqueries, so the checks run as a single job and nothing passes through the driver.
+    """
     fact = star.fact
     ids = [d.id_col for d in DIMENSIONS]
-    any_null = F.lit(False)
-    for c in ids:
-        any_null = any_null | F.col(c).isNull()
 
-    fact_stats = fact.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(any_null).alias("null_keys"),
-        F.count_distinct("screening_id").alias("distinct_ids"),
-    ).first()
-    clean_rows = clean.count()
+    def check(name: str, df: DataFrame, value) -> DataFrame:
+        return df.select(F.lit(name).alias("check"), value.cast("long").alias("violations"))
 
+    fact_rows = fact.agg(F.count(F.lit(1)).alias("n"))
+    clean_rows = clean.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    parts = [
+        check("fact_vs_clean_rows", fact_rows, F.abs(F.col("n") - clean_rows)),
+        check("null_foreign_keys", fact.agg(F.count_if(_any([F.col(c).isNull() for c in ids])).alias("n")),
+              F.col("n")),
+    ]
     dangling = fact
     flags = []
     for spec in DIMENSIONS:
-        present = star.dims[spec.name].select(F.col(spec.id_col).alias(f"_seen_{spec.id_col}"),
-                                              F.lit(True).alias(f"_has_{spec.id_col}")).distinct()
+        present = star.dims[spec.name].select(F.col(spec.id_col).alias(f"_seen_{spec.id_col}")).distinct()
         dangling = dangling.join(present, dangling[spec.id_col] == present[f"_seen_{spec.id_col}"], "left")
-        flags.append(F.col(spec.id_col).isNotNull() & F.col(f"_has_{spec.id_col}").isNull())
-    dangling_rows = dangling.agg(F.count_if(_any(flags)).alias("n")).first()["n"]
+        flags.append(F.col(spec.id_col).isNotNull() & F.col(f"_seen_{spec.id_col}").isNull())
+    parts.append(check("dangling_foreign_keys", dangling.agg(F.count_if(_any(flags)).alias("n")), F.col("n")))
 
-    duplicate_members = 0
-    id_gaps = 0
+    member_dups, gaps = [], []
     for spec in DIMENSIONS:
         dim = star.dims[spec.name]
+        n = dim.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
         stats = dim.agg(
-            F.count(F.lit(1)).alias("n"),
+            F.count(F.lit(1)).alias("rows"),
             F.count_distinct(F.struct(*[F.col(k) for k in spec.keys])).alias("members"),
-        ).first()
-        n = stats["n"]
-        in_range = dim.where(F.col(spec.id_col).between(1, n)).agg(
-            F.count_distinct(spec.id_col).alias("d")).first()["d"]
-        duplicate_members += n - stats["members"]
-        id_gaps += n - in_range
-
-    rows = [
-        ("fact_vs_clean_rows", abs(fact_stats["rows"] - clean_rows)),
-        ("null_foreign_keys", fact_stats["null_keys"]),
-        ("dangling_foreign_keys", dangling_rows),
-        ("duplicate_members", duplicate_members),
-        ("id_gaps", id_gaps),
-        ("duplicate_fact_ids", fact_stats["rows"] - fact_stats["distinct_ids"]),
-    ]
-    schema = T.StructType([T.StructField("check", T.StringType()), T.StructField("violations", T.LongType())])
-    return spark.createDataFrame(rows, schema)
+            F.count_distinct(F.when(F.col(spec.id_col).between(F.lit(1), n), F.col(spec.id_col))).alias("in_range"),
+        )
+        member_dups.append(stats.select((F.col("rows") - F.col("members")).alias("v")))
+        gaps.append(stats.select((F.col("rows") - F.col("in_range")).alias("v")))
+    for name, frames in (("duplicate_members", member_dups), ("id_gaps", gaps)):
+        total = reduce(DataFrame.unionByName, frames).agg(F.coalesce(F.sum("v"), F.lit(0)).alias("n"))
+        parts.append(check(name, total, F.col("n")))
+    parts.append(check("duplicate_fact_ids",
+                       fact.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("screening_id").alias("ids")),
+                       F.col("rows") - F.col("ids")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _any(flags):

@@ -20,6 +20,37 @@ _LOCAL_DEFAULTS = {
 }
 
 
+# Settings the jobs are designed around on a large cluster.  Adaptive execution coalesces
+# the many shuffle partitions of small stages, splits skewed join partitions (a country or
+# delivery holding a third of the rows), and turns joins whose measured side is small into
+# broadcasts.  Shuffle partitions are sized for the largest stage (about 128-256 MB each
+# after compression at 100 TB input) and coalesced where stages are smaller.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def apply_cluster_settings(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Apply :data:`CLUSTER_SETTINGS` (and ``overrides``) to a session's SQL configuration.
+
+    Settings that only take effect at context start (checkpoint cleaning) are skipped
+    when the context is already running; pass them to the session builder instead.
+    """
+    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        if spark.conf.isModifiable(key):
+            spark.conf.set(key, value)
+
+
 def local_session(cores: int | str = "*", app_name: str = "strata", **conf: str) -> SparkSession:
     """Build (or reuse) a local session with settings suited to one machine."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)

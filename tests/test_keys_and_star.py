@@ -102,3 +102,29 @@ def test_incremental_star_keeps_first_load_ids(spark):
     cols = [c for c in CLEAN_COLUMNS if c not in ("item_sum", "score_mismatch", "taken_at")]
     assert wide.select(cols).exceptAll(clean_rows.select(cols)).count() == 0
     assert clean_rows.select(cols).exceptAll(wide.select(cols)).count() == 0
+
+
+def test_integrity_checks_catch_broken_stars(spark):
+    # A made-up, deliberately broken star: a gap and a repeated member in one dimension,
+    # a dangling and a NULL key and a repeated id in the fact, one clean row too many.
+    def dim(rows, ddl):
+        return spark.createDataFrame(rows, ddl)
+
+    dims = {
+        "dim_demographics": dim([(1, 20, "m", "18-24"), (3, 20, "m", "18-24")],
+                                "demographics_id long, age int, gender string, age_band string"),
+        "dim_health": dim([(1, False, False)], "health_id long, jaundice boolean, family_history boolean"),
+        "dim_location": dim([(1, "A", "Peru")], "location_id long, ethnicity string, country string"),
+        "dim_context": dim([(1, "Self", False, "18 and more")],
+                           "context_id long, respondent string, used_app_before boolean, age_desc string"),
+    }
+    items = ", ".join(f"a{i} int" for i in range(1, 11))
+    fact = spark.createDataFrame(
+        [(1, 1, 1, 1, 1, *[0] * 10, 0, False), (1, 9, 1, 1, 1, *[0] * 10, 0, False),
+         (2, None, 1, 1, 1, *[0] * 10, 0, True)],
+        f"screening_id long, demographics_id long, health_id long, location_id long, context_id long, "
+        f"{items}, score int, is_positive boolean")
+    clean_rows = spark.range(4)
+    got = dict(tuple(r) for r in pipeline.integrity_checks(clean_rows, gold.Star(dims, fact)).collect())
+    assert got == {"fact_vs_clean_rows": 1, "null_foreign_keys": 1, "dangling_foreign_keys": 1,
+                   "duplicate_members": 1, "id_gaps": 1, "duplicate_fact_ids": 1}
