@@ -91,45 +91,51 @@ def box_stats(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
 
     Quartiles are exact and linearly interpolated at position ``(n - 1) * p``; fences
     lie ``k`` inter-quartile ranges beyond them; whiskers are the furthest values
-    within the fences; outliers lie strictly outside.  The data is first reduced to
-    a histogram of distinct values (a distributed aggregate); quartiles come from
-    the weighted histogram, so the exact step holds each distinct value once - right
-    for bounded domains such as age.  Use an approximate quantile for wide domains.
-    The fences reach the second pass as scalar subqueries, so nothing is joined.
+    within the fences; outliers lie strictly outside.  The data is read once, into a
+    histogram of distinct values (a distributed aggregate) that is checkpointed; the
+    quartiles come from the weighted histogram as one row, and the whiskers from a
+    second pass over the histogram only.  The exact step holds each distinct value
+    once - right for bounded domains such as age; use an approximate quantile for
+    wide domains.
 
     Columns: ``q1, median, q3, lower_fence, upper_fence, lower_whisker, upper_whisker, outlier_rows``.
     """
-    hist = histogram(df, col)
-    fences = _fences(hist, k)
-    lo = fences.select("lower_fence").scalar()
-    hi = fences.select("upper_fence").scalar()
-    inside = (F.col("value") >= lo) & (F.col("value") <= hi)
+    hist = _checkpointed_histogram(df, col)
+    q1, median, q3, lo, hi = _fences(hist, k)
+    inside = (F.col("value") >= F.lit(lo)) & (F.col("value") <= F.lit(hi))
     whiskers = hist.agg(
         F.min(F.when(inside, F.col("value"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("value"))).alias("upper_whisker"),
         F.coalesce(F.sum(F.when(~inside, F.col("rows"))), F.lit(0)).cast("long").alias("outlier_rows"),
     )
-    return whiskers.select(
-        *[fences.select(c).scalar().alias(c) for c in ("q1", "median", "q3", "lower_fence", "upper_fence")],
-        "lower_whisker", "upper_whisker", "outlier_rows",
-    )
+    figures = {"q1": q1, "median": median, "q3": q3, "lower_fence": lo, "upper_fence": hi}
+    return whiskers.select(*[F.lit(v).cast("double").alias(name) for name, v in figures.items()],
+                           "lower_whisker", "upper_whisker", "outlier_rows")
+
+
+def _checkpointed_histogram(df: DataFrame, col: str) -> DataFrame:
+    from strata.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return histogram(df, col).checkpoint(eager=True)
 
 
-def _fences(hist: DataFrame, k: float) -> DataFrame:
-    quart = hist.agg(F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
-                                  F.col("rows")).alias("_q"))
-    q = quart.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
-    return q.withColumns({"lower_fence": F.col("q1") - F.lit(k) * iqr, "upper_fence": F.col("q3") + F.lit(k) * iqr})
+def _fences(hist: DataFrame, k: float) -> tuple:
+    """Quartiles and fences of a weighted histogram, as Python numbers (one aggregate row)."""
+    row = hist.agg(F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
+                                F.col("rows")).alias("q")).first()
+    if row is None or row["q"] is None:
+        return None, None, None, None, None
+    q1, median, q3 = row["q"]
+    iqr = q3 - q1
+    return q1, median, q3, q1 - k * iqr, q3 + k * iqr
 
 
 def outlier_values(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     """Each distinct value strictly outside the box-plot fences with its row count: ``value, rows``."""
-    hist = histogram(df, col)
-    fences = _fences(hist, k)
-    lo = fences.select("lower_fence").scalar()
-    hi = fences.select("upper_fence").scalar()
-    return hist.where((F.col("value") < lo) | (F.col("value") > hi)).select("value", "rows")
+    hist = _checkpointed_histogram(df, col)
+    _, _, _, lo, hi = _fences(hist, k)
+    return hist.where((F.col("value") < F.lit(lo)) | (F.col("value") > F.lit(hi))).select("value", "rows")
 
 
 def rule_failures(df: DataFrame, keys: Sequence[str], rules: Mapping[str, Column],

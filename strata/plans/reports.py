@@ -37,7 +37,7 @@ def _segment(keys: list[str]) -> Column:
     return F.concat_ws(", ", *parts) if parts else F.lit("all")
 
 
-def answer_questions(wide: DataFrame) -> DataFrame:
+def answer_questions(wide: DataFrame, ws: Workspace | None = None) -> DataFrame:
     """Every question over the denormalized star as rows of
     ``question, segment, total, positives, mean_score, pct_positive``.
 
@@ -49,6 +49,9 @@ def answer_questions(wide: DataFrame) -> DataFrame:
     grouped = wide.groupingSets(sets, *cols).agg(
         F.grouping_id(*cols).alias("_gid"),
         *rate_aggregates("is_positive", "score"))
+    if ws is not None:
+        # One row per segment: staged so the questions below read it instead of the star.
+        grouped = ws.write(grouped, "question_segments")
     answers = []
     for name, keys, with_mean, top in QUESTIONS:
         gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
@@ -70,7 +73,7 @@ def screening_questions_report(spark: SparkSession, base: str, ws: Workspace | N
     t = InputTables(spark, base)
     clean, _ = write_clean(t.screenings, ws, run_start())
     star = write_star(clean, ws, t.age_bands)
-    return ws.write(answer_questions(denormalize(star)), "screening_questions")
+    return ws.write(answer_questions(denormalize(star), ws), "screening_questions")
 
 
 def _figures(df: DataFrame, layer: str, dimension: str, check: str, subject: Column, value: Column) -> DataFrame:
