@@ -128,43 +128,72 @@ def incremental_ingest(spark: SparkSession, base: str, ws: Workspace | None = No
     return committed.select(SCREENING_COLUMNS)
 
 
-class VersionedState:
-    """A table replaced as a whole on each merge: every version is a new folder, and a
-    one-file-per-version ledger names the current one."""
+class BucketedState:
+    """Current state of keyed rows, stored in hash buckets of ``bucket_col``.
+
+    Choose ``buckets`` so one bucket's state is about a shuffle partition or more (at
+    100 TB of state, thousands).  A merge rewrites only the buckets its new rows fall
+    into: it writes them as a new
+    version folder (partitioned by bucket), then commits by adding one ledger file that
+    names the version of each touched bucket.  Readers take, per bucket, the newest
+    committed version, so a merge stopped before its commit changes nothing.
+    """
 
-    def __init__(self, ws: Workspace, name: str):
+    def __init__(self, ws: Workspace, name: str, bucket_col: str, buckets: int = 16):
         self.ws = ws
         self.name = name
+        self.bucket_col = bucket_col
+        self.buckets = buckets
         self.ledger_name = f"{name}_versions"
 
-    def current(self) -> DataFrame | None:
+    def bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_col)), F.lit(self.buckets)).cast("int")
+
+    def _latest(self) -> list:
         if not self.ws.exists(self.ledger_name):
+            return []
+        ledger = self.ws.read(self.ledger_name)
+        # One row per bucket: bounded by the bucket count.
+        return ledger.groupBy("state_bucket").agg(F.max_by("folder", "version").alias("folder")).collect()
+
+    def _read(self, latest: list) -> DataFrame | None:
+        if not latest:
             return None
-        latest = self.ws.read(self.ledger_name).orderBy(F.desc("version")).first()
-        return self.ws.read(f"{self.name}/{latest['folder']}")
+        root = self.ws.path(self.name)
+        paths = [f"{root}/{r['folder']}/state_bucket={r['state_bucket']}" for r in latest]
+        return self.ws.spark.read.parquet(*paths)
 
-    def next_version(self) -> int:
+    def current(self) -> DataFrame | None:
+        return self._read(self._latest())
+
+    def merge(self, rows: DataFrame, merge_fn) -> DataFrame:
+        """Merge ``rows`` into the touched buckets with ``merge_fn(old_and_new) -> merged``."""
+        tagged = rows.withColumn("state_bucket", self.bucket())
+        touched = {r[0] for r in tagged.select("state_bucket").distinct().collect()}
+        latest = [r for r in self._latest() if r["state_bucket"] in touched]
+        old = self._read(latest)
+        combined = rows if old is None else old.unionByName(rows)
+        # Rows of a bucket are written together, so a bucket is one set of files per version.
+        merged = merge_fn(combined).withColumn("state_bucket", self.bucket()).repartition("state_bucket")
+        version = self._next_version()
+        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        self.ws.write(merged, f"{self.name}/{folder}", partition_by=["state_bucket"])
+        entries = self.ws.spark.createDataFrame(
+            [(version, b, folder) for b in sorted(touched)], "version INT, state_bucket INT, folder STRING")
+        self.ws.write(entries.withColumn("committed_at", F.current_timestamp()).coalesce(1),
+                      self.ledger_name, mode="append")
+        return self.current()
+
+    def _next_version(self) -> int:
         if not self.ws.exists(self.ledger_name):
             return 1
         return int(self.ws.read(self.ledger_name).agg(F.max("version")).first()[0]) + 1
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        version = self.next_version()
-        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        stored = self.ws.write(df, f"{self.name}/{folder}")
-        entry = self.ws.spark.createDataFrame(
-            [(version, folder, run_start())],
-            "version INT, folder STRING, committed_at TIMESTAMP")
-        self.ws.write(entry.coalesce(1), self.ledger_name, mode="append")
-        return stored
-
 
-def merge_corrections(state: VersionedState, deliveries: DataFrame) -> DataFrame:
+def merge_corrections(state: BucketedState, deliveries: DataFrame) -> DataFrame:
     """Merge delivered rows into the current state: each (file, line) keeps its most recently
     delivered values; lines absent from the new rows keep their state."""
-    current = state.current()
-    combined = deliveries if current is None else current.unionByName(deliveries)
-    return state.replace(latest_per_key(combined, ["source_file", "line_no"], "received_at"))
+    return state.merge(deliveries, lambda rows: latest_per_key(rows, ["source_file", "line_no"], "received_at"))
 
 
 def correction_upsert(spark: SparkSession, base: str, ws: Workspace | None = None) -> DataFrame:
@@ -172,10 +201,10 @@ def correction_upsert(spark: SparkSession, base: str, ws: Workspace | None = Non
     deliveries received before the second-load boundary, then the rest."""
     ws = ws or Workspace.fresh(spark, "corrections")
     rows = InputTables(spark, base).screenings.select(SCREENING_COLUMNS)
-    state = VersionedState(ws, "line_state")
+    state = BucketedState(ws, "line_state", "source_file")
     boundary = F.lit(SECOND_LOAD_FROM).cast("timestamp")
     merge_corrections(state, rows.where(F.col("received_at") < boundary))
-    return merge_corrections(state, rows.where(F.col("received_at") >= boundary))
+    return merge_corrections(state, rows.where(F.col("received_at") >= boundary)).select(SCREENING_COLUMNS)
 
 
 def _loads(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:

@@ -50,10 +50,10 @@ def test_corrections_merge_in_any_order(spark):
     early = rows.where("received_at < '2025-07-01'")
     results = []
     for order in ((early, late), (late, early), (early, late, late)):
-        state = incremental.VersionedState(Workspace.fresh(spark, "test-merge"), "lines")
+        state = incremental.BucketedState(Workspace.fresh(spark, "test-merge"), "lines", "source_file", buckets=4)
         for part in order:
             out = incremental.merge_corrections(state, part)
-        results.append(_multiset(out))
+        results.append(_multiset(out.select(*SCREENING_COLUMNS)))
     assert results[0] == results[1] == results[2]
 
 
