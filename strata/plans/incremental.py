@@ -24,7 +24,7 @@ from strata.operators.keys import add_row_id, assign_dense_keys
 from strata.operators.merge import anti_join_null_safe, append_members, latest_per_key
 from strata.operators.star import lookup_key
 from strata.plans.bronze import run_start, stamp
-from strata.plans.gold import DIMENSIONS, FACT_COLUMNS, LOCATION, DimensionSpec, dimension
+from strata.plans.gold import DIMENSIONS, FACT_COLUMNS, LOCATION, dimension
 from strata.plans.screening import CLEAN_COLUMNS, clean_screenings, clean_sql
 from strata.sources.storage import Workspace
 from strata.sources.tables import InputTables, SCREENING_COLUMNS, SCREENING_SCHEMA

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.functions.booleans import FALSY, TRUTHY, parse_yes_no
 from strata.functions.text import MISSING_MARKERS, collapse_for_match, decimal_text, is_sentinel, space_trim

@@ -5,7 +5,6 @@ step, in the order the clean layer applies them."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators import cleaning as C
 from strata.operators.banding import band
