@@ -34,8 +34,10 @@ def assign_dense_keys(df: DataFrame, order_by: Sequence[str | Column], id_col: s
     spark = df.sparkSession
     checkpoint_dir(spark)
     orders = _sort_orders(order_by)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *orders).sortWithinPartitions(*orders).checkpoint(eager=True)
+    # Without an explicit count, adaptive execution may merge neighbouring ranges of a small
+    # input; merged ranges stay contiguous, so positions within them are still in order.
+    ranged = df.repartitionByRange(partitions, *orders) if partitions else df.repartitionByRange(*orders)
+    ranged = ranged.sortWithinPartitions(*orders).checkpoint(eager=True)
     tagged = ranged.withColumn("_row_tag", F.monotonically_increasing_id())
     tagged = tagged.withColumns({
         "_part": F.shiftright(F.col("_row_tag"), _POSITION_BITS),
