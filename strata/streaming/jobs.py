@@ -35,18 +35,30 @@ LATE_AFTER = dt.timedelta(days=7)
 
 
 def dedup_landing(spark: SparkSession, base: str, ws: Workspace, table: str = "landed",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, retention: str | None = None) -> DataFrame:
     """Stream screening rows into ``table``, dropping rows equal in every column (NULL equal to
-    NULL) to a row already kept; the kept rows' identities are the streaming state."""
+    NULL) to a row already kept; the kept rows' identities are the streaming state.
+
+    By default the state keeps every identity, which is exact whatever the arrival order.
+    With ``retention`` (such as ``"7 days"``) identities are dropped once the landing-time
+    watermark has passed them by that much, bounding the state; that stays exact as long as
+    a row and its copies land within the retention of each other, which holds for landing
+    repeats (they share their landing time).
+    """
     use_disk_state(spark)
     stream = screening_stream(spark, base, max_files_per_trigger=max_files_per_trigger)
-    return append_to_table(stream.dropDuplicates(SCREENING_COLUMNS), ws, table, f"{table}_checkpoint")
+    if retention:
+        kept = stream.withWatermark("received_at", retention).dropDuplicatesWithinWatermark(SCREENING_COLUMNS)
+    else:
+        kept = stream.dropDuplicates(SCREENING_COLUMNS)
+    return append_to_table(kept, ws, table, f"{table}_checkpoint")
 
 
-def stream_landing_dedup(spark: SparkSession, base: str, ws: Workspace | None = None) -> DataFrame:
+def stream_landing_dedup(spark: SparkSession, base: str, ws: Workspace | None = None,
+                         retention: str | None = None) -> DataFrame:
     """Drop rows the at-least-once landing delivered more than once, as a stream."""
     ws = ws or Workspace.fresh(spark, "landing")
-    return dedup_landing(spark, base, ws).select(SCREENING_COLUMNS)
+    return dedup_landing(spark, base, ws, retention=retention).select(SCREENING_COLUMNS)
 
 
 def clean_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -100,3 +100,12 @@ def test_streaming_aggregates_match_batch_over_several_batches(spark):
     assert_same_rows(daily, jobs.DAILY_QUALITY_MONITOR_SQL, base)
     landed = jobs.stream_landing_dedup(spark, folder)
     assert_same_rows(landed, jobs.STREAM_LANDING_DEDUP_SQL, base)
+
+
+def test_landing_dedup_with_bounded_state(spark):
+    base = data_dir("sf0.001")
+    folder, files = _landing(base, parts=3)
+    for path, part in files:
+        pq.write_table(part, path)
+    landed = jobs.stream_landing_dedup(spark, folder, retention="30 days")
+    assert_same_rows(landed, jobs.STREAM_LANDING_DEDUP_SQL, base)
