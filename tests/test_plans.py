@@ -39,3 +39,31 @@ def test_pairs_join_is_an_equi_join(spark):
 def test_box_plot_uses_no_join(spark):
     plan = _plan(quality.age_boxplot_stats(spark, data_dir("sf0.001")))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_fact_lookups_are_broadcast_hash_joins(spark):
+    from strata.plans import gold
+    from strata.plans.bronze import run_start
+    from strata.plans.silver import write_clean
+    from strata.sources.storage import Workspace
+    from strata.sources.tables import InputTables
+
+    tables = InputTables(spark, data_dir("sf0.001"))
+    ws = Workspace.fresh(spark, "test-plan-fact")
+    stored, _ = write_clean(tables.screenings, ws, run_start())
+    dims, sizes = {}, {}
+    for spec in gold.DIMENSIONS:
+        dims[spec.name], sizes[spec.name] = gold.write_counted(ws, gold.dimension(stored, spec, tables.age_bands),
+                                                               spec.name)
+    plan = _plan(gold.assemble_fact(stored, dims, sizes))
+    assert plan.count("BroadcastHashJoin") == 4
+    assert "SortMergeJoin" not in plan and "NestedLoopJoin" not in plan
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_dense_keys_avoid_a_single_partition_window(spark):
+    from strata.operators.keys import assign_dense_keys
+
+    df = spark.range(1000).selectExpr("id % 97 AS x").distinct()
+    plan = _plan(assign_dense_keys(df, ["x"], "id"))
+    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
