@@ -63,8 +63,11 @@ def name_by_sorting(df: DataFrame, values: list[str], keep: list[str], stage: St
             edge = [*([None] * len(keep)), part, None, run + 1, *first, *last]
             yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(edge, arrow)], schema=arrow)
 
-    ordered = df.select(*dict.fromkeys([*values, *keep]))
-    ordered = ordered.repartitionByRange(*values, *keep).sortWithinPartitions(*values)
+    # Ranges are drawn over two short hashes, so that their bounds, which pass through the driver,
+    # stay small; the values themselves decide what is equal.
+    hashes = [F.xxhash64(F.lit(seed), *values) for seed in (0, 1)]
+    ordered = df.select(*dict.fromkeys([*values, *keep]), hashes[0].alias("hash_0"), hashes[1].alias("hash_1"))
+    ordered = ordered.repartitionByRange("hash_0", "hash_1", *keep).sortWithinPartitions("hash_0", "hash_1", *values)
     numbered = stage.write(ordered.mapInArrow(number_runs, schema), "runs")
     # One row per task: does its first run continue the last run of the task before?
     in_order = Window.orderBy("part")
