@@ -5,9 +5,11 @@ and a second one, shifted round by a fixed step for each coordinate, gives all c
 signature.  Bands of the signature put similar documents into common buckets.  Candidates are
 confirmed on their whole texts, and linked documents form components.
 
-Documents with equal sets are one node from the start.  A bucket is not expanded into all its pairs:
-first every document is tried against bucket leaders, which joins large groups into components;
-then only pairs of bucket mates that are still in different components are compared.
+Documents with equal sets are one node from the start.  A large bucket is not expanded into all its
+pairs.  In each round every document is tried against the leader of each of its buckets, unless both are
+in one component already.  Leaders are the documents that share most buckets with others: the copies of
+a text lie around it, so what links to any of them nearly always links to those in the middle.  Small
+buckets are compared pair by pair at the end.
 """
 
 from __future__ import annotations
@@ -26,10 +28,12 @@ from strata.llm.common import Stage, read_input, whole_text
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-#: With bands of 4 coordinates a pair at the threshold misses all 32 bands 5 times in a million.
-BANDS, ROWS = 32, 4
+#: With bands of 5 coordinates a pair at the threshold misses all 44 bands 7 times in a million.
+BANDS, ROWS = 44, 5
 #: Rounds in which documents are tried against leaders, and how many leaders each document tries.
-LEADER_ROUNDS, LEADERS = 3, 2
+LEADER_ROUNDS, LEADERS = 4, 6
+#: Members of a bucket that is compared pair by pair.
+SMALL_BUCKET = 12
 #: Signature agreement below which a pair is not compared: four standard deviations under the threshold.
 LEAST_AGREEMENT = 0.75 - 4 * (0.75 * 0.25 / (BANDS * ROWS)) ** 0.5
 
@@ -149,8 +153,11 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     nodes = sketches.join(classes.where("first_id IS NOT NULL").select(
         "set_key", F.col("first_id").alias("doc_id")), ["set_key", "doc_id"], "left_semi")
     posted = nodes.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = posted.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    members = stage.write(posted.join(shared.where("low < high").select("bucket"), "bucket").distinct(), "members")
+    shared = posted.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                          F.count(F.lit(1)).alias("size"))
+    members = stage.write(posted.join(shared.where("low < high").select("bucket", "size"), "bucket").distinct(), "members")
+    mates = members.groupBy("doc_id").agg(F.sum("size").alias("mates"))
+    members = stage.write(members.join(mates, "doc_id"), "members")
     active = members.select("doc_id").distinct()
     wanted = stage.write(texts.join(active, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
     marks = stage.write(nodes.join(active, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
@@ -162,13 +169,15 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         placed = members if roots is None else members.join(
             roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         label = F.col("doc_id") if roots is None else F.coalesce("root", "doc_id")
-        placed = placed.select("bucket", "doc_id", label.alias("label"))
-        leader = F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "label"))
+        placed = placed.select("bucket", "size", "mates", "doc_id", label.alias("label"))
+        # A little chance in the order gives a document other leaders in each bucket and round.
+        chance = 1 + F.pmod(F.xxhash64("doc_id", "bucket", F.lit(turn)), F.lit(1000)) / 5000
+        leader = F.max(F.struct((F.col("mates") * chance).alias("order"), "doc_id", "label"))
         leads = placed.groupBy("bucket").agg(leader.alias("lead"), F.min("label").alias("low"), F.max("label").alias("high"))
         leads = leads.where("low < high").select("bucket", F.col("lead.doc_id").alias("other"),
                                                  F.col("lead.label").alias("other_label"))
         if turn == LEADER_ROUNDS:
-            open_ = placed.join(leads.select("bucket"), "bucket")
+            open_ = placed.where(F.col("size") <= SMALL_BUCKET).join(leads.select("bucket"), "bucket")
             leads = open_.select("bucket", F.col("doc_id").alias("other"), F.col("label").alias("other_label"))
             placed, apart = open_, F.col("label") < F.col("other_label")
         else:

@@ -69,9 +69,7 @@ class Pieces:
                 byte_ids[int(piece[1:-1], 16)] = i
                 texts[i] = bytes([int(piece[1:-1], 16)])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                # Scores are often whole numbers.  A small share of its own for each piece leaves no
-                # ties, so that the best path does not depend on where a text is cut.
-                scores[piece] = (model.get_score(i) + i * 0.6180339887498949 % 1 * 1e-3, i)
+                scores[piece] = (model.get_score(i), i)
                 texts[i] = piece.replace(MARK, " ").encode()
         if any(MARK in p.lstrip(MARK) for p in scores):
             raise ValueError("pieces that run from one word into the next are not supported")
@@ -219,7 +217,8 @@ def _marked(text: str) -> str:
 def encode_texts(docs: DataFrame, pieces: Pieces, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """``doc_id, ids`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    NULL and empty texts have no ids.  Repeated rows are encoded each; NULL ids are passed through.
+    NULL and empty texts have no ids.  Of paths with the same total score any one may be taken, but the
+    same text and ``chunk_chars`` always give the same ids.  Repeated rows are encoded each; NULL ids are passed through.
     Other columns are ignored.
     """
     spark = docs.sparkSession
