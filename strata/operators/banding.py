@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A band table is a lookup, not data: refuse to inline one larger than this.
-MAX_BANDS = 1000
-
 
 def band_expression(bands: DataFrame, value: Column, label_col: str = "band_label",
                     lo_col: str = "min_age", hi_col: str = "max_age_exclusive",
@@ -16,12 +13,10 @@ def band_expression(bands: DataFrame, value: Column, label_col: str = "band_labe
 
     Bands are ``[lo, hi)``; a NULL ``lo`` is open below and a NULL ``hi`` open above.
     NULL values get ``null_label``; values in no band get NULL.  The band table is
-    read once (its size is checked) and inlined, so labelling is a projection inside
+    read once and inlined, so labelling is a projection inside
     code generation rather than a non-equi join.
     """
-    rows = bands.select(label_col, lo_col, hi_col).limit(MAX_BANDS + 1).collect()
-    if len(rows) > MAX_BANDS:
-        raise ValueError(f"band table has more than {MAX_BANDS} rows")
+    rows = bands.select(label_col, lo_col, hi_col).collect()
     ordered = sorted(rows, key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0))
     expr = F.when(value.isNull(), F.lit(null_label))
     for label, lo, hi in ordered:

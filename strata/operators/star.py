@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from strata.operators.keys import assign_dense_keys
 
-# A dimension is broadcast to the fact only when its row count is at most this.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def members(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct combinations of ``keys`` (NULL a value of its own)."""
@@ -35,29 +32,17 @@ def build_dimension(df: DataFrame, keys: Sequence[str], id_col: str,
     return dim
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when its counted size is within ``max_rows``; otherwise
-    leave the join strategy to Spark (a shuffled join, with adaptive skew handling).
-    Call this on a stored table, where the count reads file metadata only."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
 def null_safe_match(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     return reduce(lambda a, b: a & b, [left[lc].eqNullSafe(right[rc]) for lc, rc in pairs])
 
 
-def lookup_key(df: DataFrame, dim: DataFrame, keys: Sequence[str], id_col: str,
-               broadcast: bool | None = None) -> DataFrame:
+def lookup_key(df: DataFrame, dim: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
     """Add ``id_col`` from ``dim`` by a left join on ``keys`` where NULL matches NULL.
 
     Spark plans the null-safe equality as a hash join on (is-null, value) pairs, not a
-    nested loop.  Dimension members must be unique or rows would multiply.
+    nested loop, and broadcasts the dimension only if its measured bytes allow.  Dimension members must be unique or rows would multiply.
     """
     renamed = dim.select(F.col(id_col), *[F.col(k).alias(f"_dim_{k}") for k in keys])
-    if broadcast is None:
-        renamed = broadcast_if_small(renamed)
-    elif broadcast:
-        renamed = F.broadcast(renamed)
     cond = null_safe_match(df, renamed, [(k, f"_dim_{k}") for k in keys])
     return df.join(renamed, cond, "left").drop(*[f"_dim_{k}" for k in keys])
 

@@ -43,12 +43,16 @@ _LEDGER_SCHEMA = T.StructType([
 ])
 
 
+RAW_SCHEMA = T.StructType([*SCREENING_SCHEMA, T.StructField("_ingested_at", T.TimestampType())])
+
+
 class LedgeredTable:
     """An append-only table made of committed batches listed in a ledger."""
 
-    def __init__(self, ws: Workspace, name: str):
+    def __init__(self, ws: Workspace, name: str, schema: T.StructType):
         self.ws = ws
         self.name = name
+        self.schema = T.StructType([*schema, T.StructField("batch_id", T.StringType())])
         self.ledger_name = f"{name}_ledger"
         self.data_name = name
 
@@ -57,13 +61,13 @@ class LedgeredTable:
             return self.ws.spark.createDataFrame([], _LEDGER_SCHEMA)
         return self.ws.read(self.ledger_name)
 
-    def committed(self) -> DataFrame:
+    def committed(self) -> DataFrame | None:
         batches = self.ledger().select("batch_id").distinct()
         if not self.ws.exists(self.data_name):
             return None
-        data = self.ws.read(self.data_name)
+        data = self.ws.read(self.data_name, self.schema)
         # Partition pruning keeps uncommitted batch folders out of the scan.
-        return data.join(F.broadcast(batches), "batch_id", "left_semi")
+        return data.join(batches, "batch_id", "left_semi")
 
     def write_batch(self, rows: DataFrame, batch_id: str) -> None:
         self.ws.write(rows.withColumn("batch_id", F.lit(batch_id)), self.data_name, mode="append",
@@ -72,7 +76,7 @@ class LedgeredTable:
     def commit(self, deliveries: DataFrame, batch_id: str, ingested_at: dt.datetime) -> None:
         entries = deliveries.select(F.lit(batch_id).alias("batch_id"), *DELIVERY,
                                     F.lit(ingested_at).cast("timestamp").alias("ingested_at"))
-        self.ws.write(entries.coalesce(1), self.ledger_name, mode="append")
+        self.ws.write(entries, self.ledger_name, mode="append")
 
 
 def ingest_new_deliveries(spark: SparkSession, base: str, ws: Workspace, deliveries_per_batch: int | None = None,
@@ -84,7 +88,7 @@ def ingest_new_deliveries(spark: SparkSession, base: str, ws: Workspace, deliver
     batch's data write and its commit (a stop there must not lose or double rows).
     """
     t = InputTables(spark, base)
-    raw = LedgeredTable(ws, "raw")
+    raw = LedgeredTable(ws, "raw", RAW_SCHEMA)
     listed = t.upload_files.where(F.col("channel") == "export").select(*DELIVERY).distinct()
     pending = anti_join_null_safe(listed, raw.ledger().select(*DELIVERY), DELIVERY)
     if deliveries_per_batch:
@@ -99,11 +103,11 @@ def ingest_new_deliveries(spark: SparkSession, base: str, ws: Workspace, deliver
         return 0
     for batch in range(int(last) + 1):
         chunk = staged.where(F.col("_batch") == batch).select(*DELIVERY)
-        earliest = chunk.agg(F.min("received_at")).first()[0]
+        earliest, latest = chunk.agg(F.min("received_at"), F.max("received_at")).first()
         batch_id = f"{run_start():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         ingested_at = run_start()
-        # The lower bound on received_at reaches the scan and skips older row groups.
-        rows = (t.screenings.where(F.col("received_at") >= F.lit(earliest))
+        # The bounds on received_at reach the scan and skip older and newer row groups.
+        rows = (t.screenings.where(F.col("received_at").between(F.lit(earliest), F.lit(latest)))
                 .join(chunk, DELIVERY, "left_semi"))
         raw.write_batch(stamp(rows.select(SCREENING_COLUMNS), "_ingested_at", ingested_at), batch_id)
         if on_batch_written is not None:
@@ -121,8 +125,7 @@ def incremental_ingest(spark: SparkSession, base: str, ws: Workspace | None = No
     """
     ws = ws or Workspace.fresh(spark, "incremental")
     ingest_new_deliveries(spark, base, ws, deliveries_per_batch)
-    ingest_new_deliveries(spark, base, ws, deliveries_per_batch)
-    committed = LedgeredTable(ws, "raw").committed()
+    committed = LedgeredTable(ws, "raw", RAW_SCHEMA).committed()
     if committed is None:
         return spark.createDataFrame([], SCREENING_SCHEMA)
     return committed.select(SCREENING_COLUMNS)
@@ -170,6 +173,9 @@ class BucketedState:
         """Merge ``rows`` into the touched buckets with ``merge_fn(old_and_new) -> merged``."""
         tagged = rows.withColumn("state_bucket", self.bucket())
         touched = {r[0] for r in tagged.select("state_bucket").distinct().collect()}
+        if not touched:
+            current = self.current()
+            return rows if current is None else current
         latest = [r for r in self._latest() if r["state_bucket"] in touched]
         old = self._read(latest)
         combined = rows if old is None else old.unionByName(rows)

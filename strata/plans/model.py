@@ -1,6 +1,6 @@
 """Probability of a positive screening from the respondent profile alone.
 
-A logistic regression over one-hot encoded profile attributes (age band, gender,
+A logistic regression over hashed profile attributes (age band, gender,
 jaundice, family history, respondent, prior app use, country), trained on tests taken
 before a cut-off and applied to tests taken from then on.  Items, score and item sum
 are never features: the outcome is read from them, so they would leak it.  NULL is a
@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from strata.sources.storage import Workspace
 
 FEATURES = ["age_band", "gender", "jaundice", "family_history", "respondent", "used_app_before", "country"]
 TRAIN_BEFORE = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+HASHED_FEATURES = 1 << 14
 _NULL_TOKEN = "\u0000null"
 
 
@@ -31,14 +32,10 @@ def _as_category(col: str):
 
 
 def risk_pipeline(features: list[str] = FEATURES, reg: float = 0.01) -> Pipeline:
-    """Index and one-hot encode each feature (unseen values get their own slot), then fit
-    a regularized logistic regression on ``label``."""
-    indexed = [f"_{c}_idx" for c in features]
-    encoded = [f"_{c}_vec" for c in features]
+    """Hash each feature's categories into a vector of fixed width, so no list of values is gathered,
+    then fit a regularized logistic regression on ``label``."""
     return Pipeline(stages=[
-        StringIndexer(inputCols=[f"_{c}_cat" for c in features], outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded, outputCol="_features"),
+        FeatureHasher(inputCols=[f"_{c}_cat" for c in features], outputCol="_features", numFeatures=HASHED_FEATURES),
         LogisticRegression(featuresCol="_features", labelCol="label", regParam=reg, maxIter=100),
     ])
 

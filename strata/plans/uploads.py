@@ -3,10 +3,14 @@ export and upload rows together."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.plans.bronze import run_start, stamp
+from strata.plans.incremental import LedgeredTable
 from strata.plans.screening import CLEAN_COLUMNS, clean_rows, dedup_clean
 from strata.sources.storage import Workspace
 from strata.sources.tables import ITEM_COLUMNS, InputTables, SCREENING_ANSWER_COLUMNS
@@ -42,13 +46,27 @@ def parse_uploads(lines: DataFrame, ws: Workspace | None = None) -> tuple[DataFr
 
 
 def upload_text_ingest(spark: SparkSession, base: str, ws: Workspace | None = None) -> DataFrame:
-    """Parse uploaded CSV text into raw rows: quarantine lines that do not parse, append the
-    parsed rows (stamped with the ingest time) to the raw upload table, return the rows."""
+    """Parse uploaded CSV text into raw rows: quarantine lines that do not parse, add the
+    parsed rows (stamped with the ingest time) to the raw upload table, return its rows.
+
+    Files are committed to a ledger after their rows are written, so another run in the same
+    workspace takes only files that it has not loaded before."""
     ws = ws or Workspace.fresh(spark, "uploads")
-    rows, rejects = parse_uploads(InputTables(spark, base).upload_lines, ws)
-    ws.write(rejects, "upload_quarantine", mode="append")
-    stored = ws.write(stamp(rows, "_ingested_at", run_start()), "raw_uploads", mode="append")
-    return stored.select(UPLOAD_ROW_COLUMNS)
+    lines, started = InputTables(spark, base).upload_lines, run_start()
+    ledger = LedgeredTable(ws, "raw_uploads", T.StructType())
+    lines = ws.write(lines.join(ledger.ledger().select("source_file").distinct(), "source_file", "left_anti"),
+                     "new_upload_lines")
+    rows, rejects = parse_uploads(lines, ws)
+    rows = stamp(rows, "_ingested_at", started)
+    batch_id = f"{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    files = lines.select("source_file").distinct().withColumn("received_at", F.lit(None).cast("timestamp"))
+    rejected = LedgeredTable(ws, "upload_quarantine", rejects.schema)
+    rejected.write_batch(rejects, batch_id)
+    rejected.commit(files, batch_id, started)
+    loaded = LedgeredTable(ws, "raw_uploads", rows.schema)
+    loaded.write_batch(rows, batch_id)
+    loaded.commit(files, batch_id, started)
+    return loaded.committed().select(UPLOAD_ROW_COLUMNS)
 
 
 def all_channels_clean(spark: SparkSession, base: str, ws: Workspace | None = None) -> DataFrame:
@@ -56,7 +74,7 @@ def all_channels_clean(spark: SparkSession, base: str, ws: Workspace | None = No
     ws = ws or Workspace.fresh(spark, "channels")
     t = InputTables(spark, base)
     parsed, rejects = parse_uploads(t.upload_lines, ws)
-    ws.write(rejects, "upload_quarantine", mode="append")
+    ws.write(rejects, "upload_quarantine")
     uploads = parsed.withColumn("taken_at", F.lit(None).cast("timestamp"))
     answers = ["taken_at", *SCREENING_ANSWER_COLUMNS]
     both = t.screenings.select(*answers).unionByName(uploads.select(*answers))

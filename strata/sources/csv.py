@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 _OPTIONS = {
     "header": "true",
+    # A quote inside a quoted field is written twice.
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",

@@ -12,6 +12,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from strata.session import fresh_workspace_root
 
@@ -25,9 +26,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "p
     writer.save(path)
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table written by :func:`write_table`."""
-    return spark.read.format(fmt).load(path)
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """Read a table written by :func:`write_table`.  With its schema given, a table of which no
+    file was ever written, such as an empty partitioned one, reads as empty."""
+    reader = spark.read.format(fmt)
+    return (reader.schema(schema) if schema is not None else reader).load(path)
 
 
 @dataclass(frozen=True)
@@ -52,10 +55,10 @@ class Workspace:
               partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` and return the table read back from storage."""
         write_table(df, self.path(name), mode=mode, fmt=self.fmt, partition_by=partition_by)
-        return self.read(name)
+        return self.read(name, df.schema)
 
-    def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name), fmt=self.fmt)
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        return read_table(self.spark, self.path(name), fmt=self.fmt, schema=schema)
 
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm

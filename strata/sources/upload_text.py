@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 BOM = "﻿"
 
-# One field: a wholly double-quoted field (inner quotes doubled) that ends at a comma or
-# the end of the line, or else any run of non-comma characters.  Every match starts at the
-# beginning of the line or at a comma, so matches are exactly the comma-separated fields.
+# One field with the comma before it (the line gets one in front): a wholly double-quoted
+# field (inner quotes doubled) that ends at a comma or the end of the line, or else any run of
+# non-comma characters.  Nothing is given back once matched, so long fields need no deep stack.
 # Group 1 is a quoted field's inside, group 2 an unquoted field.
-_FIELD = r'(?:^|,)(?:"((?:[^"]|"")*)"(?=,|\z)|([^,]*))'
+_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 _INTEGER = r"^[+-]?[0-9]+\z"
 
 
@@ -35,7 +35,8 @@ def strip_line(line: Column) -> Column:
 def field_arrays(line: Column) -> tuple[Column, Column]:
     """Per field of the line: the inside of a quoted field ('' otherwise) and the text of an
     unquoted field ('' otherwise), as two aligned arrays."""
-    return (F.regexp_extract_all(line, F.lit(_FIELD), 1), F.regexp_extract_all(line, F.lit(_FIELD), 2))
+    led = F.concat(F.lit(","), line)
+    return (F.regexp_extract_all(led, F.lit(_FIELD), 1), F.regexp_extract_all(led, F.lit(_FIELD), 2))
 
 
 def field_value(quoted: Column, plain: Column, pos: Column) -> Column:

@@ -5,12 +5,9 @@ monitor."""
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.functions.booleans import TRUTHY
 from strata.functions.calendar import utc_date, utc_hour_start
@@ -30,35 +27,26 @@ from strata.streaming.common import (
     use_disk_state,
 )
 
-HOUR_MS = 3600 * 1000
+DELIVERED_LINE = ["source_file", "line_no", "received_at"]
 LATE_AFTER = dt.timedelta(days=7)
 
 
 def dedup_landing(spark: SparkSession, base: str, ws: Workspace, table: str = "landed",
-                  max_files_per_trigger: int | None = None, retention: str | None = None) -> DataFrame:
-    """Stream screening rows into ``table``, dropping rows equal in every column (NULL equal to
-    NULL) to a row already kept; the kept rows' identities are the streaming state.
-
-    By default the state keeps every identity, which is exact whatever the arrival order.
-    With ``retention`` (such as ``"7 days"``) identities are dropped once the landing-time
-    watermark has passed them by that much, bounding the state; that stays exact as long as
-    a row and its copies land within the retention of each other, which holds for landing
-    repeats (they share their landing time).
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream screening rows into ``table``, keeping one copy of each delivered line.
+
+    File, line and landing time identify a delivered line.  These three are the streaming state;
+    every one is kept, so the result is exact whatever the arrival order.
     """
     use_disk_state(spark)
     stream = screening_stream(spark, base, max_files_per_trigger=max_files_per_trigger)
-    if retention:
-        kept = stream.withWatermark("received_at", retention).dropDuplicatesWithinWatermark(SCREENING_COLUMNS)
-    else:
-        kept = stream.dropDuplicates(SCREENING_COLUMNS)
-    return append_to_table(kept, ws, table, f"{table}_checkpoint")
+    return append_to_table(stream.dropDuplicates(DELIVERED_LINE), ws, table, f"{table}_checkpoint")
 
 
-def stream_landing_dedup(spark: SparkSession, base: str, ws: Workspace | None = None,
-                         retention: str | None = None) -> DataFrame:
+def stream_landing_dedup(spark: SparkSession, base: str, ws: Workspace | None = None) -> DataFrame:
     """Drop rows the at-least-once landing delivered more than once, as a stream."""
     ws = ws or Workspace.fresh(spark, "landing")
-    return dedup_landing(spark, base, ws, retention=retention).select(SCREENING_COLUMNS)
+    return dedup_landing(spark, base, ws).select(SCREENING_COLUMNS)
 
 
 def clean_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -100,58 +88,19 @@ def _current_or_empty(spark: SparkSession, table: ResultTable, ddl: str) -> Data
     return current if current is not None else spark.createDataFrame([], ddl)
 
 
-_HOURLY_OUT = "window_start timestamp, kind string, on_time long, late long, positives_on_time long"
-_HOURLY_STATE = "on_time long, late long, positives long"
-
-
-def _hour_row(hour, kind: str, on_time: int, late: int, positives: int) -> pd.DataFrame:
-    return pd.DataFrame({"window_start": [hour], "kind": [kind], "on_time": [on_time], "late": [late],
-                         "positives_on_time": [positives]})
-
-
-def _hourly_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per hour of test time: keep on-time and late counts until no on-time row for the hour
-    can still land (the landing-time watermark passes the hour's end plus the lateness
-    limit), then emit them once as ``final``.  Until then each batch emits the running
-    totals as ``pending``; rows for an hour already final are emitted as ``increment``."""
-    (hour,) = key
-    hour_ms = int(pd.Timestamp(hour).value // 1_000_000)
-    deadline = hour_ms + HOUR_MS + int(LATE_AFTER.total_seconds() * 1000)
-    if state.hasTimedOut:
-        on_time, late, positives = state.get
-        state.remove()
-        yield _hour_row(hour, "final", on_time, late, positives)
-        return
-    on_time = late = positives = 0
-    for rows in batches:
-        late_rows = rows["late"].astype(bool)
-        late += int(late_rows.sum())
-        on_time += int((~late_rows).sum())
-        positives += int((~late_rows & rows["positive"].astype(bool)).sum())
-    if state.getCurrentWatermarkMs() >= deadline:
-        yield _hour_row(hour, "increment", on_time, late, positives)
-        return
-    if state.exists:
-        prev = state.get
-        on_time, late, positives = prev[0] + on_time, prev[1] + late, prev[2] + positives
-    state.update((on_time, late, positives))
-    state.setTimeoutTimestamp(deadline)
-    yield _hour_row(hour, "pending", on_time, late, positives)
-
-
-def hourly_result(emitted: DataFrame) -> DataFrame:
-    """Counts per hour from the emitted rows: the final row plus later increments, or, for an
-    hour still open, its latest running totals (which only grow, so the largest)."""
-    cols = ("on_time", "late", "positives_on_time")
-    closed = F.max(F.when(F.col("kind") == "final", F.lit(True))).isNotNull()
-    agg = emitted.groupBy("window_start").agg(
-        closed.alias("_closed"),
-        *[F.sum(F.when(F.col("kind") != "pending", F.col(c))).alias(f"_done_{c}") for c in cols],
-        *[F.max(F.when(F.col("kind") == "pending", F.col(c))).alias(f"_open_{c}") for c in cols])
-    return agg.select("window_start", *[
-        F.when(F.col("_closed"), F.col(f"_done_{c}"))
-         .otherwise(F.coalesce(F.col(f"_open_{c}"), F.lit(0)) + F.coalesce(F.col(f"_done_{c}"), F.lit(0)))
-         .cast("long").alias(c) for c in cols])
+def _hourly_table(ws: Workspace) -> ResultTable:
+    return ResultTable(ws, "hourly_counts")
+
+
+def hourly_counts(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """The stored counts per hour with ``is_final``: whether landing time has passed the hour's end by
+    the lateness limit, so that no on-time row for it can still arrive."""
+    counts = _current_or_empty(spark, _hourly_table(ws), "window_start timestamp, on_time bigint, late bigint, "
+                                                         "positives_on_time bigint, last_landing timestamp")
+    newest = counts.agg(F.max("last_landing").alias("newest"))
+    closes = F.col("window_start") + F.lit(dt.timedelta(hours=1) + LATE_AFTER)
+    # One row holds the newest landing time.
+    return counts.join(F.broadcast(newest)).withColumn("is_final", F.col("newest") >= closes).drop("newest", "last_landing")
 
 
 def streaming_hourly_screenings(spark: SparkSession, base: str, ws: Workspace | None = None,
@@ -159,22 +108,24 @@ def streaming_hourly_screenings(spark: SparkSession, base: str, ws: Workspace |
     """Screenings per UTC hour of test time, on time and late (landed more than seven days
     after the test), from the deduplicated landing stream.
 
-    The first stage deduplicates landed rows into a table; the second streams that table
-    and keeps per-hour counts in state, emitting each hour's counts once no on-time row for
-    it can still land.  Late rows are counted apart, never dropped.
+    The first stage deduplicates landed rows into a table; the second streams that table and keeps
+    running counts per hour, which every batch merges into the result.  No row is dropped for being
+    late, so the counts do not depend on how the rows were split into runs; :func:`hourly_counts` tells
+    which hours are final.
     """
     ws = ws or Workspace.fresh(spark, "stream-hourly")
     landed = dedup_landing(spark, base, ws, max_files_per_trigger=max_files_per_trigger)
-    use_disk_state(spark)
-    rows = (spark.readStream.schema(landed.schema).parquet(ws.path("landed"))
-            .where(F.col("taken_at").isNotNull())
-            .select("received_at", utc_hour_start("taken_at").alias("hour"),
-                    is_late().alias("late"),
-                    F.coalesce(F.lower(F.col("class_asd")).isin(*TRUTHY), F.lit(False)).alias("positive")))
-    hourly = (rows.withWatermark("received_at", "0 seconds").groupBy("hour")
-              .applyInPandasWithState(_hourly_counts, _HOURLY_OUT, _HOURLY_STATE, "append",
-                                      GroupStateTimeout.EventTimeTimeout))
-    return hourly_result(append_to_table(hourly, ws, "hourly_counts", "hourly_checkpoint"))
+    late = is_late()
+    positive = F.coalesce(F.lower(F.col("class_asd")).isin(*TRUTHY), F.lit(False))
+    hourly = (spark.readStream.schema(landed.schema).parquet(ws.path("landed"))
+              .where(F.col("taken_at").isNotNull())
+              .groupBy(utc_hour_start("taken_at").alias("window_start"))
+              .agg(F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"),
+                   F.count_if(~late & positive).alias("positives_on_time"), F.max("received_at").alias("last_landing")))
+    writer = hourly.writeStream.outputMode("update").foreachBatch(
+        upsert_each_batch(_hourly_table(ws), ["window_start"], lambda batch: batch))
+    run_available(writer, ws.path("hourly_checkpoint"))
+    return hourly_counts(spark, ws).drop("is_final")
 
 
 _DAILY_COUNTS = ["rows", "missing_age", "missing_ethnicity", "missing_relation", "unread_outcome"]

@@ -1,8 +1,11 @@
 """Resuming after a stop: the ledgered ingest, the correction merge and the streaming jobs."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -37,9 +40,9 @@ def test_ingest_resumes_after_a_stop_without_double_loading(spark):
         incremental.ingest_new_deliveries(spark, base, ws, deliveries_per_batch=3, on_batch_written=stop_on_second)
     incremental.ingest_new_deliveries(spark, base, ws, deliveries_per_batch=3)
     assert incremental.ingest_new_deliveries(spark, base, ws, deliveries_per_batch=3) == 0
-    table = incremental.LedgeredTable(ws, "raw").committed().select(SCREENING_COLUMNS)
+    table = incremental.LedgeredTable(ws, "raw", incremental.RAW_SCHEMA).committed().select(SCREENING_COLUMNS)
     assert_same_rows(table, incremental.INCREMENTAL_INGEST_SQL, base)
-    ledger = incremental.LedgeredTable(ws, "raw").ledger()
+    ledger = incremental.LedgeredTable(ws, "raw", incremental.RAW_SCHEMA).ledger()
     assert ledger.count() == ledger.select("source_file", "received_at").distinct().count()
 
 
@@ -102,10 +105,41 @@ def test_streaming_aggregates_match_batch_over_several_batches(spark):
     assert_same_rows(landed, jobs.STREAM_LANDING_DEDUP_SQL, base)
 
 
-def test_landing_dedup_with_bounded_state(spark):
+def test_landing_dedup_keeps_every_line_when_older_files_land_last(spark):
     base = data_dir("sf0.001")
-    folder, files = _landing(base, parts=3)
+    folder, files = _landing(base, parts=2)
+    ws = Workspace.fresh(spark, "test-late-landing")
+    for (path, _), (_, part) in zip(files, reversed(files)):
+        pq.write_table(part, path)
+        jobs.dedup_landing(spark, folder, ws)
+    assert_same_rows(ws.read("landed"), jobs.STREAM_LANDING_DEDUP_SQL, base)
+
+
+def test_hourly_counts_do_not_depend_on_runs_that_split_a_delivery(spark):
+    base = data_dir("sf0.001")
+    folder, files = _landing(base, parts=2)
+    ws = Workspace.fresh(spark, "test-hourly")
     for path, part in files:
         pq.write_table(part, path)
-    landed = jobs.stream_landing_dedup(spark, folder, retention="30 days")
-    assert_same_rows(landed, jobs.STREAM_LANDING_DEDUP_SQL, base)
+        hourly = jobs.streaming_hourly_screenings(spark, folder, ws)
+    assert_same_rows(hourly, jobs.STREAMING_HOURLY_SCREENINGS_SQL, base)
+    kinds = {r.is_final for r in jobs.hourly_counts(spark, ws).select("is_final").distinct().collect()}
+    assert kinds == {True, False}
+
+
+def test_loads_survive_an_empty_first_batch(spark):
+    # Made-up manifest: the first listed file never arrived.
+    folder = tempfile.mkdtemp(prefix="strata-empty-")
+    rows = pq.read_table(os.path.join(data_dir("sf0.001"), "screenings.parquet"))
+    files = pq.read_table(os.path.join(data_dir("sf0.001"), "upload_files.parquet")).to_pylist()
+    first = max((f for f in files if f["channel"] == "export"), key=lambda f: f["received_at"])
+    missing = {**first, "file_id": -1, "source_file": "never-arrived.csv",
+               "received_at": first["received_at"] - dt.timedelta(days=1)}
+    schema = pq.read_schema(os.path.join(data_dir("sf0.001"), "upload_files.parquet"))
+    late = pc.greater_equal(rows["received_at"], pa.scalar(incremental.SECOND_LOAD_FROM, rows["received_at"].type))
+    pq.write_table(rows.filter(late), os.path.join(folder, "screenings.parquet"))
+    pq.write_table(pa.Table.from_pylist([missing, first], schema), os.path.join(folder, "upload_files.parquet"))
+    loaded = incremental.incremental_ingest(spark, folder, deliveries_per_batch=1)
+    assert {(r.source_file, r.received_at.timestamp()) for r in loaded.select("source_file", "received_at").collect()} == {
+        (first["source_file"], first["received_at"].timestamp())}
+    assert_same_rows(incremental.correction_upsert(spark, folder), incremental.CORRECTION_UPSERT_SQL, folder)

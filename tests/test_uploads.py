@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 
 from strata.plans import uploads
 from strata.plans.screening import CLEAN_SQL_TEMPLATE
+from strata.sources.csv import read_csv
+from strata.sources.storage import Workspace
 from strata.sources.tables import ITEM_COLUMNS, SCREENING_ANSWER_COLUMNS
 from strata.sources.upload_text import parse_lines, parsed_rows, rejected_lines
 from tests.helpers import data_dir, normalized
@@ -129,3 +131,26 @@ def test_parse_lines_reads_columns_by_header_order(spark):
     rows, rejects = parsed_rows(parsed, ["a", "b"]), rejected_lines(parsed)
     assert [tuple(r) for r in rows.collect()] == [("u.csv", 2, 1, "x")]
     assert sorted(tuple(r) for r in rejects.collect()) == [("u.csv", 3, "field_count"), ("u.csv", 4, "comment")]
+
+
+def test_empty_first_field_and_long_quoted_fields(spark):
+    long_text = 'a,""b"" ' * 25_000
+    lines = [("u.csv", 1, "a,b"), ("u.csv", 2, ",1"), ("u.csv", 3, f'"{long_text}",2'), ("u.csv", 4, ","),
+             ("u.csv", 5, '"' + '""' * 5_000 + '",3')]
+    df = spark.createDataFrame(lines, "source_file string, line_no int, line string")
+    parsed = parse_lines(df, ["a", "b"], ["b"])
+    assert rejected_lines(parsed).count() == 0
+    assert sorted(tuple(r) for r in parsed_rows(parsed, ["a", "b"]).select("line_no", "a", "b").collect()) == [
+        (2, None, 1), (3, long_text.replace('""', '"'), 2), (4, None, None), (5, '"' * 5_000, 3)]
+
+
+def test_a_repeated_run_loads_no_file_twice(spark):
+    base, ws = data_dir("sf0.001"), Workspace.fresh(spark, "test-uploads")
+    first = uploads.upload_text_ingest(spark, base, ws).count()
+    again = uploads.upload_text_ingest(spark, base, ws)
+    assert first > 0 and again.count() == first == again.distinct().count()
+
+
+def test_csv_exports_double_their_quotes(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('country,age\n"Korea, ""South""",31\n')
+    assert [tuple(r) for r in read_csv(spark, str(tmp_path / "export.csv")).collect()] == [('Korea, "South"', 31)]
