@@ -102,7 +102,7 @@ def find_secrets(files: DataFrame, ledger: Workspace, rules: tuple[Rule, ...] =
     spans = spans.withColumn("found", F.array_sort(F.array_distinct(F.transform(F.filter(
         "found", lambda s: F.array_contains(keys, s["rule"])), lambda s: F.struct(
             s["start"].alias("start"), F.array_position(keys, s["rule"]).alias("kind"),
-            F.substring_index(s["rule"], "@", 1).alias("name"), s["stop"].alias("stop"))))))
+            F.substring_index(s["rule"], "@", 1).alias("name"), s["stop"].alias("stop")))))).where(F.size("found") > 0)
     return files.select("doc_id", F.sha2(whole_text(), 256).alias("blob")).join(spans, "blob", "left").select(
         "doc_id", "blob", "found")
 

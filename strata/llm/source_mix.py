@@ -26,12 +26,14 @@ CELLS = 1024
 FILL_PASSES = 4
 
 
-def source_targets(sizes: list[int], weights: list[float], limit: float = len(REPEAT_COSTS)) -> list[float]:
-    """Share out the words of all sources by weight; what exceeds ``limit`` times a source's own
+def source_targets(sizes: list[int], weights: list[float], words: int, limit: float = len(REPEAT_COSTS)) -> list[float]:
+    """Share out ``words`` among the sources by weight; what exceeds ``limit`` times a source's own
     size is shared out again among the others."""
-    targets, open_, left = [0.0] * len(sizes), set(range(len(sizes))), float(sum(sizes))
+    targets, open_, left = [0.0] * len(sizes), set(range(len(sizes))), float(words)
     while open_:
         total = sum(weights[i] for i in open_)
+        if not total:
+            break
         full = {i for i in open_ if left * weights[i] > limit * sizes[i] * total}
         if not full:
             for i in open_:
@@ -138,7 +140,7 @@ def mix_sources(docs: DataFrame, weight_of: dict[str | None, float] | None = Non
     at = {s: i for i, s in enumerate(names)}
     sizes = [sum(n for p, n in patterns if s in p) for s in names]
     weights = [float(weight_of.get(s, 0)) if weight_of else 1.0 + i % 3 for i, s in enumerate(names)]
-    targets = source_targets(sizes, weights)
+    targets = source_targets(sizes, weights, sum(n for _, n in patterns))
     flow = route_words([(frozenset(at[s] for s in p), n) for p, n in patterns], [round(t) for t in targets])
     plan = [(i, p, sizes[at[p[0]]], targets[at[p[0]]], f // n if n else 0, f % n if n else 0)
             for i, ((p, n), f) in enumerate(zip(patterns, flow))]
