@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from strata.llm.common import Stage, read_input, whole_text
 
@@ -31,7 +31,7 @@ PERCENT = 75
 #: With bands of 5 coordinates a pair at the threshold misses all 44 bands 7 times in a million.
 BANDS, ROWS = 44, 5
 #: Rounds in which documents are tried against leaders, and how many leaders each document tries.
-LEADER_ROUNDS, LEADERS = 4, 6
+LEADER_ROUNDS, LEADERS = 4, 4
 #: Members of a bucket that is compared pair by pair.
 SMALL_BUCKET = 12
 #: Signature agreement below which a pair is not compared: four standard deviations under the threshold.
@@ -164,7 +164,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         "doc_id", "sketch"), "marks")
     side = lambda df, name: df.select(F.col("doc_id").alias(name), F.col(df.columns[1]).alias(f"{df.columns[1]}_{name}"))
 
-    edges, roots = None, None
+    roots = None
     for turn in range(LEADER_ROUNDS + 1):
         placed = members if roots is None else members.join(
             roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -196,8 +196,9 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         links = stage.write(links.mapInArrow(_confirm, "a long, b long"), "links")
         if links.isEmpty():
             continue
-        edges = links if edges is None else edges.unionByName(links)
-        roots = connected(edges, stage)
+        # What earlier links have joined is one edge for each document, however many links it took.
+        known = [] if roots is None else [roots.select(F.col("node").alias("a"), F.col("root").alias("b"))]
+        roots = connected(reduce(DataFrame.unionByName, known, links), stage)
     first = F.col("first_id")
     if roots is not None:
         classes = classes.join(roots, first == roots.node, "left")
