@@ -87,11 +87,11 @@ def write_star(clean_rows: DataFrame, ws: Workspace, age_bands: DataFrame) -> St
     """Write the four dimensions, then the fact (replacing each); all returned from storage.
 
     ``clean_rows`` should be a stored table: it is read once per dimension (pruned to
-    that dimension's columns) and once for the fact.  
+    that dimension's columns) and once for the fact.
     """
-    dims, sizes = {}, {}
+    dims = {}
     for spec in DIMENSIONS:
-        dims[spec.name], sizes[spec.name] = write_counted(ws, dimension(clean_rows, spec, age_bands), spec.name)
+        dims[spec.name] = ws.write(dimension(clean_rows, spec, age_bands), spec.name)
     fact = ws.write(assemble_fact(clean_rows, dims), FACT_TABLE)
     return Star(dims, fact)
 

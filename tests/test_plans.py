@@ -51,14 +51,18 @@ def test_fact_lookups_are_broadcast_hash_joins(spark):
     tables = InputTables(spark, data_dir("sf0.001"))
     ws = Workspace.fresh(spark, "test-plan-fact")
     stored, _ = write_clean(tables.screenings, ws, run_start())
-    dims, sizes = {}, {}
-    for spec in gold.DIMENSIONS:
-        dims[spec.name], sizes[spec.name] = gold.write_counted(ws, gold.dimension(stored, spec, tables.age_bands),
-                                                               spec.name)
-    plan = _plan(gold.assemble_fact(stored, dims, sizes))
+    dims = {spec.name: ws.write(gold.dimension(stored, spec, tables.age_bands), spec.name) for spec in gold.DIMENSIONS}
+    plan = _plan(gold.assemble_fact(stored, dims))
     assert plan.count("BroadcastHashJoin") == 4
     assert "SortMergeJoin" not in plan and "NestedLoopJoin" not in plan
     assert "Exchange hashpartitioning" not in plan
+    # Nothing forces the broadcast: a dimension over Spark's byte limit is joined by shuffle.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in _plan(gold.assemble_fact(stored, dims))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_dense_keys_avoid_a_single_partition_window(spark):
