@@ -1,11 +1,14 @@
 """SentencePiece encoding and decoding by a max-plus parallel scan.
 
-A text is encoded as the pieces with the highest total score, found by dynamic programming.  That is a
-product of matrices in the max-plus algebra, and such products can be taken in any grouping.  So a
-giant document is cut into chunks.  Each chunk yields a small matrix: the best score from every state
-at its beginning to every state at its end, where a state says how many characters the piece across
-the boundary reaches into the next chunk.  The matrices are combined by a parallel scan, which fixes
-the state at each boundary, and every chunk is then traced back on its own.
+A SentencePiece BPE model joins the best-scoring neighbours first.  Its result is also a path: a row of
+pieces is the encoding of a text exactly if each two neighbours fit, that is, if the model leaves the two
+as they are when it encodes them alone.  A step between pieces that fit scores 0 and any other minus
+infinity, so the encoding is the one path with the highest score.
+
+Such paths are products of matrices in the max-plus algebra, and these can be taken in any grouping.  So a
+giant document is cut into chunks.  Each chunk yields a small matrix from the pieces that may lie across
+its beginning to those that may lie across its end.  The matrices are combined by a parallel scan, which
+fixes the piece at each boundary, and every chunk is then traced back on its own.
 
 Spaces are written as a mark at the start of a word, as SentencePiece does, and characters without a
 piece are written as bytes.  Decoding gives back the exact text.
@@ -17,6 +20,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,31 +34,31 @@ from strata.llm.common import Stage, read_input, whole_text
 CHUNK_CHARS = 65_536
 #: Words in each half of a worker's table of words already encoded.
 MAX_WORDS = 500_000
-#: The score of a character without a piece, below the worst piece.
-BYTE_PENALTY = 10.0
-#: Models give pieces that are not to be used a score below this.
-NEVER = -1e8
+#: Pairs of neighbours whose fit a worker remembers.
+MAX_PAIRS = 2_000_000
 MARK = "▁"
 #: Stands for a mark that is part of the text itself; no valid text holds it.
 _LITERAL_MARK = "\ud800"
 _UNIT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+#: Where a word begins; no piece runs over such a place.
+_BREAK = re.compile(f"(?<=[^{MARK}]){MARK}")
 
 
 @dataclass
 class Pieces:
-    """The pieces of a SentencePiece model, and tables of what has been encoded with them."""
+    """The pieces of a SentencePiece BPE model, and tables of what has been encoded with them."""
 
     scores: dict[str, tuple[float, int]]
     byte_ids: list[int]
     texts: list[bytes]
     table: dict = field(default_factory=dict)
     older: dict = field(default_factory=dict)
+    pairs: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.scores))
-        self.unknown = min(s for s, _ in self.scores.values() if s > NEVER) - BYTE_PENALTY
         # Beginnings of pieces too, so that a search stops where no piece goes on.
-        self.starts = {p[:n]: None for p in self.scores for n in range(1, len(p))} | self.scores
+        self.starts = {p[:n] for p in self.scores for n in range(1, len(p) + 1)}
 
     @classmethod
     def load(cls, path: str) -> "Pieces":
@@ -75,52 +79,71 @@ class Pieces:
             raise ValueError("pieces that run from one word into the next are not supported")
         return cls(scores, byte_ids, texts)
 
-    def best_paths(self, text: str, start: int, end: int) -> tuple[list[float], list[int]]:
-        """Best score from ``start`` to every later place, and where the last piece of that path starts.
-
-        Pieces start before ``end`` and may reach beyond it."""
-        low = float("-inf")
-        best, back = [low] * (len(text) + 1), [-1] * (len(text) + 1)
-        best[start] = 0.0
-        starts, size = self.starts, len(text)
-        for a in range(start, end):
-            here = best[a]
-            if here == low:
+    def merged(self, text: str) -> list[str]:
+        """The pieces of a short text, by joining the best neighbours first."""
+        parts = list(text)
+        while True:
+            joins = [(self.scores[a + b][0], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
+            if not joins:
+                return parts
+            at = -max(joins)[1]
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+
+    def fit(self, left: str, right: str) -> bool:
+        """Whether ``right`` may follow ``left``, which is empty at the start of a word."""
+        known = self.pairs.get((left, right))
+        if known is None:
+            if len(self.pairs) >= MAX_PAIRS:
+                self.pairs.clear()
+            known = self.pairs[left, right] = self.merged(left + right) == [p for p in (left, right) if p]
+        return known
+
+    def paths(self, text: str, entries: list[tuple[int, str]], end: int) -> list[dict[str, int]]:
+        """For each place, the last pieces of the paths that lead there, with the set of their entries as bits.
+
+        An entry is a place and the piece before it.  Pieces start before ``end`` and may reach beyond it."""
+        found: list[dict[str, int]] = [{} for _ in range(len(text) + 1)]
+        for bit, (at, piece) in enumerate(entries):
+            found[at][piece] = 1 << bit
+        for a in range(min((at for at, _ in entries), default=end), end):
+            if not found[a]:
                 continue
-            b = a + 1
-            while b <= size:
-                part = text[a:b]
-                if part not in starts:
+            for b in range(a + 1, len(text) + 1):
+                piece = text[a:b]
+                if b > a + 1 and piece not in self.starts:
                     break
-                piece = starts[part]
-                if piece is not None and here + piece[0] > best[b]:
-                    best[b], back[b] = here + piece[0], a
-                b += 1
-            if text[a] not in self.scores and here + self.unknown > best[a + 1]:
-                best[a + 1], back[a + 1] = here + self.unknown, a
-        return best, back
-
-    def trace(self, text: str, back: list[int], start: int, stop: int) -> list[int]:
+                if b == a + 1 or piece in self.scores:
+                    sources = 0
+                    for before, bits in found[a].items():
+                        if self.fit(before, piece):
+                            sources |= bits
+                    if sources:
+                        found[b][piece] = sources
+        return found
+
+    def trace(self, text: str, entry: tuple[int, str], leave: tuple[int, str] | None = None) -> list[int]:
+        """The ids of the path from ``entry`` to the piece ``leave``, or to the one path's last piece."""
+        stop = leave[0] if leave else len(text)
+        found = self.paths(text[:stop], [entry], stop)
+        piece = leave[1] if leave else next(iter(found[stop]))
         ids: list[int] = []
-        while stop > start:
-            a = back[stop]
-            piece = self.scores.get(text[a:stop])
-            if piece is not None:
-                ids.append(piece[1])
+        while (stop, piece) != entry:
+            if piece in self.scores:
+                ids.append(self.scores[piece][1])
             else:
-                char = MARK if text[a] == _LITERAL_MARK else text[a]
+                char = MARK if piece == _LITERAL_MARK else piece
                 ids += [self.byte_ids[b] for b in reversed(char.encode())]
-            stop = a
+            stop -= len(piece)
+            piece = next(before for before in found[stop] if self.fit(before, piece))
         return ids[::-1]
 
-    def unit(self, text: str) -> tuple[float, np.ndarray]:
-        """Score and ids of one word with the marks before it; no piece runs over its ends."""
+    def unit(self, text: str) -> bytes:
+        """The packed ids of one word with the marks before it; no piece runs over its ends."""
         known = self.table.get(text)
         if known is None:
             known = self.older.get(text)
             if known is None:
-                best, back = self.best_paths(text, 0, len(text))
-                known = best[-1], np.array(self.trace(text, back, 0, len(text)), np.int32).tobytes()
+                known = np.array(self.trace(text, (0, "")), np.int32).tobytes()
             if len(self.table) >= MAX_WORDS:
                 self.table, self.older = {}, self.table
             self.table[text] = known
@@ -128,54 +151,40 @@ class Pieces:
 
     def encode(self, marked: str) -> np.ndarray:
         table = self.table
-        ids = [(table.get(u) or self.unit(u))[1] for u in _UNIT.findall(marked)]
-        return np.frombuffer(b"".join(ids), np.int32)
-
-    def _first_break(self, text: str, end: int) -> int | None:
-        """The first place that no piece runs over and that every entry state lies before."""
-        m = re.compile(f"(?<=[^{MARK}]){MARK}").search(text, min(self.longest, end), end)
-        return m.start() if m else None
-
-    def transfer(self, text: str, end: int) -> np.ndarray:
-        """The chunk's matrix: best scores from each entry state to each exit state.
-
-        ``text`` is the chunk, which ends at ``end``, and what follows it as far as a piece can reach."""
-        states = self.longest
-        matrix = np.full((states, states), -np.inf)
-        reach = range(min(states, len(text) - end + 1))
-        meet = self._first_break(text, end)
-        if meet is None:
-            for i in range(min(states, end)):
-                best, _ = self.best_paths(text, i, end)
-                matrix[i, :len(reach)] = [best[end + j] for j in reach]
+        return np.frombuffer(b"".join([table.get(u) or self.unit(u) for u in _UNIT.findall(marked)]), np.int32)
+
+    def across(self, text: str, at: int) -> list[tuple[int, str]]:
+        """The pieces that may hold the character before ``at``, each with its end; at the start of a text, none."""
+        if at == 0:
+            return [(0, "")]
+        return [(b, text[a:b]) for a in range(max(0, at - self.longest), at)
+                for b in range(at, min(len(text), a + self.longest) + 1) if b == a + 1 or text[a:b] in self.scores]
+
+    def transfer(self, text: str, start: int, end: int) -> np.ndarray:
+        """The chunk's matrix: 0 where a path leads from a piece across ``start`` to one across ``end``.
+
+        ``text`` is the chunk with what lies around it as far as a piece can reach."""
+        entries, exits = self.across(text, start), self.across(text, end)
+        breaks = [m.start() for m in _BREAK.finditer(text, start, end)]
+        if breaks:  # All paths meet where a word begins, so only the two ends of the chunk differ.
+            head = self.paths(text[:breaks[0]], entries, breaks[0])[breaks[0]]
+            arrived = reduce(int.__or__, head.values(), 0)
+            tail = self.paths(text, [(breaks[-1], "")], end)
+            reached = [arrived if piece in tail[b] else 0 for b, piece in exits]
         else:
-            # All paths meet at the break, and again at the last one: only the ends differ.
-            last = max(meet, *(m.start() for m in re.finditer(f"(?<=[^{MARK}]){MARK}", text[:end])))
-            middle = sum(self.unit(u)[0] for u in _UNIT.findall(text[meet:last]))
-            tail, _ = self.best_paths(text[last:], 0, end - last)
-            for i in range(states):
-                head, _ = self.best_paths(text[:meet], i, meet)
-                matrix[i, :len(reach)] = [head[meet] + middle + tail[end - last + j] for j in reach]
-        if end < states:  # a piece may run over the whole chunk
-            for i in range(end, states):
-                matrix[i, i - end] = max(matrix[i, i - end], 0.0)
-        return matrix
-
-    def between(self, text: str, end: int, entry: int, leave: int) -> np.ndarray:
-        """The ids of a chunk whose boundary states are known."""
-        stop = end + leave
-        if entry >= stop:
-            return np.empty(0, np.int32)
-        return self.encode(text[entry:stop]) if self._clean(text, entry, stop) else self._direct(text, entry, end, stop)
-
-    def _clean(self, text: str, entry: int, stop: int) -> bool:
-        """Whether the stretch starts and ends where words do."""
-        breaks = lambda at: at == len(text) or text[at] == MARK and text[at - 1] != MARK
-        return (entry == 0 or breaks(entry)) and breaks(stop)
-
-    def _direct(self, text: str, entry: int, end: int, stop: int) -> np.ndarray:
-        _, back = self.best_paths(text[:stop], entry, end)
-        return np.array(self.trace(text, back, entry, stop), np.int32)
+            found = self.paths(text, entries, end)
+            reached = [found[b].get(piece, 0) for b, piece in exits]
+        return np.array([[0.0 if bits >> i & 1 else -np.inf for bits in reached] for i in range(len(entries))])
+
+    def between(self, text: str, start: int, end: int, entry: int, leave: int) -> np.ndarray:
+        """The ids of the pieces that start in a chunk whose boundary pieces are known."""
+        first, last = self.across(text, start)[entry], self.across(text, end)[leave]
+        breaks = [m.start() for m in _BREAK.finditer(text, start, end)]
+        if not breaks:
+            return np.array(self.trace(text, first, last), np.int32)
+        return np.concatenate([np.array(self.trace(text[:breaks[0]], first), np.int32),
+                               self.encode(text[breaks[0]:breaks[-1]]),
+                               np.array(self.trace(text, (breaks[-1], ""), last), np.int32)])
 
 
 def max_plus(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -193,9 +202,9 @@ def prefix_products(matrices: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def boundary_states(matrices: list[np.ndarray]) -> list[int]:
-    """The state at the start of each chunk and at the end of the last, on the best path."""
+    """Which of the possible pieces lies across each boundary on the best path, the text's two ends included."""
     scores = [m[0] for m in prefix_products(matrices)]
-    states = [0]
+    states = [int(np.argmax(scores[-1]))] if matrices else []
     for i in range(len(matrices) - 1, 0, -1):
         states.append(int(np.argmax(scores[i - 1] + matrices[i][:, states[-1]])))
     return [0, *states[::-1]] if matrices else [0]
@@ -207,7 +216,7 @@ _loaded: dict[int, Pieces] = {}
 def _worker_copy(shared) -> Pieces:
     """One copy for the life of the Python worker, with its tables."""
     pieces = shared.value
-    return _loaded.setdefault(hash((len(pieces.scores), pieces.unknown, pieces.longest)), pieces)
+    return _loaded.setdefault(hash(frozenset(pieces.scores.items())), pieces)
 
 
 def _marked(text: str) -> str:
@@ -217,9 +226,9 @@ def _marked(text: str) -> str:
 def encode_texts(docs: DataFrame, pieces: Pieces, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """``doc_id, ids`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    NULL and empty texts have no ids.  Of paths with the same total score any one may be taken, but the
-    same text and ``chunk_chars`` always give the same ids.  Repeated rows are encoded each; NULL ids are passed through.
-    Other columns are ignored.
+    The ids are those of the SentencePiece library, except that a mark ``▁`` in the text itself is kept as
+    bytes instead of turning into a space.  NULL and empty texts have no ids.  Repeated rows are encoded
+    each; NULL ``doc_id`` values are passed through.  Other columns are ignored.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(pieces)
@@ -234,8 +243,8 @@ def encode_texts(docs: DataFrame, pieces: Pieces, chunk_chars: int = CHUNK_CHARS
 
     short = texts.where(F.char_length("text") <= chunk_chars).mapInArrow(whole, f"doc_id {id_type}, ids array<int>")
 
-    layout = pa.schema([("text_key", pa.string()), ("chunk", pa.int32()), ("size", pa.int32()), ("part", pa.binary()),
-                        ("matrix", pa.list_(pa.float64()))])
+    layout = pa.schema([("text_key", pa.string()), ("chunk", pa.int32()), ("start", pa.int32()), ("stop", pa.int32()),
+                        ("part", pa.binary()), ("matrix", pa.list_(pa.list_(pa.float64())))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _worker_copy(shared)
@@ -243,30 +252,33 @@ def encode_texts(docs: DataFrame, pieces: Pieces, chunk_chars: int = CHUNK_CHARS
             for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text")):
                 text = _marked(text.as_py())
                 for n, at in enumerate(range(0, len(text), chunk_chars)):
-                    end = min(chunk_chars, len(text) - at)
-                    part = text[at:at + end + codec.longest - 1]
+                    start = min(at, codec.longest)
+                    stop = start + min(chunk_chars, len(text) - at)
+                    part = text[at - start:at - start + stop + codec.longest]
                     yield pa.RecordBatch.from_pylist([{
-                        "text_key": key, "chunk": n, "size": end, "part": part.encode("utf-8", "surrogatepass"),
-                        "matrix": codec.transfer(part, end).ravel().tolist()}], schema=layout)
+                        "text_key": key, "chunk": n, "start": start, "stop": stop,
+                        "part": part.encode("utf-8", "surrogatepass"),
+                        "matrix": codec.transfer(part, start, stop).tolist()}], schema=layout)
 
     def scan(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("chunk")
-        side = shared.value.longest
-        states = boundary_states([np.array(m).reshape(side, side) for m in group["matrix"]])
+        states = boundary_states([np.array(m.tolist()) for m in group["matrix"]])
         return pd.DataFrame({"text_key": group["text_key"], "chunk": group["chunk"], "entry": states[:-1], "leave": states[1:]})
 
+    places = ["start", "stop", "entry", "leave"]
+
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _worker_copy(shared)
         for batch in batches:
-            ids = [codec.between(r["part"].decode("utf-8", "surrogatepass"), r["size"], r["entry"], r["leave"])
-                   for r in batch.select(["part", "size", "entry", "leave"]).to_pylist()]
+            ids = [codec.between(r["part"].decode("utf-8", "surrogatepass"), *(r[c] for c in places))
+                   for r in batch.select(["part", *places]).to_pylist()]
             yield pa.record_batch([batch.column("text_key"), batch.column("chunk"), pa.array(ids, pa.list_(pa.int32()))],
                                   ["text_key", "chunk", "ids"])
 
     stage = Stage(spark, "piece-codec")
     giant = texts.where(F.char_length("text") > chunk_chars).withColumn("text_key", F.sha2("text", 256))
     chunks = stage.write(giant.select("text_key", "text").dropDuplicates(["text_key"]).mapInArrow(
-        cut, "text_key string, chunk int, size int, part binary, matrix array<double>"), "chunks")
+        cut, "text_key string, chunk int, start int, stop int, part binary, matrix array<array<double>>"), "chunks")
     # A document has one small matrix per chunk, so its group is thousands of times smaller than its text.
     states = chunks.select("text_key", "chunk", "matrix").groupBy("text_key").applyInPandas(
         scan, "text_key string, chunk int, entry int, leave int")

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from strata.llm import (exact_dedup, language_id, near_copies, nearest_vectors, page_text, personal_data, piece_codec,
                         secret_ledger, source_mix, token_files)
@@ -133,17 +134,27 @@ def test_source_mix_meets_its_targets(spark, empty):
     assert source_mix.mix_sources(empty.withColumn("sources", F.array("source"))).count() == 0
 
 
-def test_pieces_round_trip_and_cut_texts_score_the_same(docs, empty):
+@pytest.mark.parametrize("chunk", [piece_codec.CHUNK_CHARS, 700, 5])
+def test_piece_ids_are_those_of_the_library_however_texts_are_cut(docs, empty, chunk):
+    library = SentencePieceProcessor(model_file=model_path("piece_bpe_32k.model"))
     pieces = piece_codec.Pieces.load(model_path("piece_bpe_32k.model"))
-    score = lambda ids: sum(pieces.scores.get(pieces.texts[i].decode("utf-8", "replace").replace(" ", piece_codec.MARK),
-                                              (pieces.unknown,))[0] for i in ids)
-    whole = by_id(piece_codec.encode_texts(docs, pieces))
-    for chunk in (7, 1000):
-        cut = piece_codec.encode_texts(docs, pieces, chunk)
-        assert cut.count() == len(TEXTS) + 1
-        for i, row in by_id(piece_codec.decode_ids(cut, pieces)).items():
-            assert row.text == (TEXTS[i] or "") and score(row.ids) == score(whole[i].ids)
-    assert piece_codec.encode_texts(empty, pieces).count() == 0
+    rows = docs if chunk > 5 else docs.where("coalesce(length(text), 0) < 2000")
+    encoded = piece_codec.encode_texts(rows, pieces, chunk)
+    assert encoded.count() == rows.count()
+    found = by_id(piece_codec.decode_ids(encoded, pieces))
+    for i, row in found.items():
+        assert row.text == (TEXTS[i] or "")
+        if piece_codec.MARK not in row.text:  # the library turns this sign into a space
+            assert list(row.ids) == library.encode(row.text)
+    assert piece_codec.encode_texts(empty, pieces, chunk).count() == 0
+
+
+def test_one_endless_word_is_cut_between_pieces(spark):
+    library = SentencePieceProcessor(model_file=model_path("piece_bpe_32k.model"))
+    pieces = piece_codec.Pieces.load(model_path("piece_bpe_32k.model"))
+    text = hashlib.sha512(b"made up").hexdigest() * 40 + "a" * 500 + " " * 300
+    row, = piece_codec.encode_texts(spark.createDataFrame([(1, text)], "doc_id long, text string"), pieces, 333).collect()
+    assert list(row.ids) == library.encode(text)
 
 
 def test_languages_of_held_out_and_odd_texts(spark, docs, empty):
