@@ -34,6 +34,8 @@ from strata.llm.common import Stage, read_input, whole_text
 CHUNK_CHARS = 65_536
 #: Words in each half of a worker's table of words already encoded.
 MAX_WORDS = 500_000
+#: Characters of a word up to which joining neighbours is quicker than looking for the path; both give the same pieces.
+SHORT_WORD = 48
 #: Pairs of neighbours whose fit a worker remembers.
 MAX_PAIRS = 2_000_000
 MARK = "▁"
@@ -57,6 +59,7 @@ class Pieces:
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.scores))
+        self.joined = {piece: score for piece, (score, _) in self.scores.items()}
         # Beginnings of pieces too, so that a search stops where no piece goes on.
         self.starts = {p[:n] for p in self.scores for n in range(1, len(p) + 1)}
 
@@ -81,13 +84,17 @@ class Pieces:
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text, by joining the best neighbours first."""
-        parts = list(text)
-        while True:
-            joins = [(self.scores[a + b][0], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not joins:
-                return parts
-            at = -max(joins)[1]
+        parts, score = list(text), self.joined.get
+        joins = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while joins and (best := max(joins)) > -np.inf:
+            at = joins.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del joins[at]
+            if at:
+                joins[at - 1] = score(parts[at - 1] + parts[at], -np.inf)
+            if at < len(joins):
+                joins[at] = score(parts[at] + parts[at + 1], -np.inf)
+        return parts
 
     def fit(self, left: str, right: str) -> bool:
         """Whether ``right`` may follow ``left``, which is empty at the start of a word."""
@@ -126,16 +133,22 @@ class Pieces:
         stop = leave[0] if leave else len(text)
         found = self.paths(text[:stop], [entry], stop)
         piece = leave[1] if leave else next(iter(found[stop]))
-        ids: list[int] = []
+        pieces = []
         while (stop, piece) != entry:
+            pieces.append(piece)
+            stop -= len(piece)
+            piece = next(before for before in found[stop] if self.fit(before, piece))
+        return self.ids(pieces[::-1])
+
+    def ids(self, pieces: list[str]) -> list[int]:
+        """The ids of pieces; characters without a piece are written as bytes."""
+        ids: list[int] = []
+        for piece in pieces:
             if piece in self.scores:
                 ids.append(self.scores[piece][1])
             else:
-                char = MARK if piece == _LITERAL_MARK else piece
-                ids += [self.byte_ids[b] for b in reversed(char.encode())]
-            stop -= len(piece)
-            piece = next(before for before in found[stop] if self.fit(before, piece))
-        return ids[::-1]
+                ids += [self.byte_ids[b] for b in (MARK if piece == _LITERAL_MARK else piece).encode()]
+        return ids
 
     def unit(self, text: str) -> bytes:
         """The packed ids of one word with the marks before it; no piece runs over its ends."""
@@ -143,7 +156,8 @@ class Pieces:
         if known is None:
             known = self.older.get(text)
             if known is None:
-                known = np.array(self.trace(text, (0, "")), np.int32).tobytes()
+                ids = self.ids(self.merged(text)) if len(text) <= SHORT_WORD else self.trace(text, (0, ""))
+                known = np.array(ids, np.int32).tobytes()
             if len(self.table) >= MAX_WORDS:
                 self.table, self.older = {}, self.table
             self.table[text] = known
