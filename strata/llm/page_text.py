@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import read_input
 
+#: Shares into which the pages of each host are dealt.
+HOST_SHARES = 32
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|head)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>|<[a-z/!?][^>]*(?:>|\Z)",
@@ -149,7 +152,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     votes = pages.select("host", "html").mapInArrow(_vote, "host string, path string").where("path IS NOT NULL")
     votes = votes.groupBy("host", "path").count()
     winners = votes.groupBy("host").agg(F.min(F.struct((-F.col("count")).alias("votes"), "path")).alias("best"))
-    placed = pages.join(winners.select("host", "best.path"), "host", "left").select("page_id", "url", "html", "path")
+    # The pages of a busy host are dealt over many tasks, so its one short row of the winning path is repeated.
+    winners = winners.select("host", "best.path", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))).alias("share"))
+    dealt = pages.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_SHARES)).cast("int"))
+    placed = dealt.join(winners, ["host", "share"], "left").select("page_id", "url", "html", "path")
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
     texts = placed.mapInArrow(_extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
