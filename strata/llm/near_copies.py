@@ -8,8 +8,9 @@ confirmed on their whole texts, and linked documents form components.
 Documents with equal sets are one node from the start.  A large bucket is not expanded into all its
 pairs.  In each round every document is tried against the leader of each of its buckets, unless both are
 in one component already.  Leaders are the documents that share most buckets with others: the copies of
-a text lie around it, so what links to any of them nearly always links to those in the middle.  Small
-buckets are compared pair by pair at the end.
+a text lie around it, so what links to any of them nearly always links to those in the middle.  At the end
+small buckets are compared pair by pair.  In a large one the few documents still apart from its leader are
+held against all its members, block by block, and only the links found leave a task.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ BANDS, ROWS = 44, 5
 LEADER_ROUNDS, LEADERS = 4, 4
 #: Members of a bucket that is compared pair by pair.
 SMALL_BUCKET = 12
+#: Word runs in a block of a larger bucket.
+BLOCK_RUNS = 200_000
 #: Signature agreement below which a pair is not compared: four standard deviations under the threshold.
 LEAST_AGREEMENT = 0.75 - 4 * (0.75 * 0.25 / (BANDS * ROWS)) ** 0.5
 
@@ -118,6 +121,46 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _settle(rows: pd.DataFrame) -> pd.DataFrame:
+    """Link each asking document of a block to one similar member of every other component."""
+    members, asking = rows[~rows["asks"]], rows[rows["asks"]]
+    if members.empty or asking.empty:
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    sets = [shingles(text) for text in members["text"]]
+    sizes = np.array([len(runs) for runs in sets])
+    runs, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(runs, kind="stable")
+    runs, owner = runs[order], owner[order]
+    labels, ids = members["label"].to_numpy(), members["doc_id"].to_numpy()
+    found = []
+    for doc_id, label, text in zip(asking["doc_id"], asking["label"], asking["text"]):
+        own = shingles(text)
+        start, end = np.searchsorted(runs, own, "left"), np.searchsorted(runs, own, "right")
+        held = end - start
+        at = np.repeat(end - np.cumsum(held), held) + np.arange(held.sum())
+        common = np.bincount(owner[at], minlength=len(sets))
+        linked = np.flatnonzero((100 * common >= PERCENT * (len(own) + sizes - common)) & (labels != label))
+        found += [(doc_id, other) for other in ids[linked[np.unique(labels[linked], return_index=True)[1]]]]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def _links_in_large_buckets(placed: DataFrame, leads: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` of the members of large buckets that are not in the component of their leader.
+
+    A bucket is cut into blocks of bounded size, and every block of asking documents meets every block of
+    members, so no task holds more than two blocks.
+    """
+    blocks = F.ceil(F.col("runs") / BLOCK_RUNS).cast("int")
+    rows = placed.where(F.col("size") > SMALL_BUCKET).join(leads.select("bucket", "other_label"), "bucket").select(
+        "bucket", "doc_id", "label", (F.col("label") != F.col("other_label")).alias("apart"), blocks.alias("blocks"),
+        F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("own"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    asking = rows.where("apart").select("bucket", "doc_id", "label", F.lit(True).alias("asks"), "own", every.alias("met"))
+    members = rows.select("bucket", "doc_id", "label", F.lit(False).alias("asks"), every.alias("own"), F.col("own").alias("met"))
+    return asking.unionByName(members).join(texts, "doc_id").groupBy("bucket", "own", "met").applyInPandas(
+        _settle, "a long, b long")
+
+
 def connected(edges: DataFrame, stage: Stage) -> DataFrame:
     """``node, root``: the smallest node that each end of an edge ``(a, b)`` can reach."""
     both = stage.write(edges.select("a", "b").union(edges.select("b", "a")).where("a != b").distinct(), "edges")
@@ -152,10 +195,11 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_id")), "classes")
     nodes = sketches.join(classes.where("first_id IS NOT NULL").select(
         "set_key", F.col("first_id").alias("doc_id")), ["set_key", "doc_id"], "left_semi")
-    posted = nodes.select("doc_id", F.explode("buckets").alias("bucket"))
+    posted = nodes.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = posted.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                          F.count(F.lit(1)).alias("size"))
-    members = stage.write(posted.join(shared.where("low < high").select("bucket", "size"), "bucket").distinct(), "members")
+                                          F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("runs"))
+    members = stage.write(posted.select("doc_id", "bucket").join(
+        shared.where("low < high").select("bucket", "size", "runs"), "bucket").distinct(), "members")
     mates = members.groupBy("doc_id").agg(F.sum("size").alias("mates"))
     members = stage.write(members.join(mates, "doc_id"), "members")
     active = members.select("doc_id").distinct()
@@ -169,14 +213,16 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         placed = members if roots is None else members.join(
             roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         label = F.col("doc_id") if roots is None else F.coalesce("root", "doc_id")
-        placed = placed.select("bucket", "size", "mates", "doc_id", label.alias("label"))
+        placed = placed.select("bucket", "size", "runs", "mates", "doc_id", label.alias("label"))
         # A little chance in the order gives a document other leaders in each bucket and round.
         chance = 1 + F.pmod(F.xxhash64("doc_id", "bucket", F.lit(turn)), F.lit(1000)) / 5000
         leader = F.max(F.struct((F.col("mates") * chance).alias("order"), "doc_id", "label"))
         leads = placed.groupBy("bucket").agg(leader.alias("lead"), F.min("label").alias("low"), F.max("label").alias("high"))
         leads = leads.where("low < high").select("bucket", F.col("lead.doc_id").alias("other"),
                                                  F.col("lead.label").alias("other_label"))
+        more = []
         if turn == LEADER_ROUNDS:
+            more = [_links_in_large_buckets(placed, leads, wanted)]
             open_ = placed.where(F.col("size") <= SMALL_BUCKET).join(leads.select("bucket"), "bucket")
             leads = open_.select("bucket", F.col("doc_id").alias("other"), F.col("label").alias("other_label"))
             placed, apart = open_, F.col("label") < F.col("other_label")
@@ -193,7 +239,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
                 F.col("place") <= LEADERS).select("a", "b").distinct()
         close = stage.write(close.select("a", "b"), "candidates")
         links = close.join(side(wanted, "a"), "a").join(side(wanted, "b"), "b").select("a", "text_a", "b", "text_b")
-        links = stage.write(links.mapInArrow(_confirm, "a long, b long"), "links")
+        links = stage.write(reduce(DataFrame.union, more, links.mapInArrow(_confirm, "a long, b long")), "links")
         if links.isEmpty():
             continue
         # What earlier links have joined is one edge for each document, however many links it took.
