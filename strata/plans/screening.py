@@ -18,6 +18,8 @@ since streaming and batch jobs apply it differently.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,8 +69,9 @@ CLEAN_COLUMNS = ITEMS + [
 MARKED_COLUMNS = ["age", "gender", "ethnicity", "respondent"]
 
 
-def clean_rows(raw: DataFrame) -> DataFrame:
-    """Apply the cleaning rules to raw screening rows, one output row per input row."""
+def clean_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Apply the cleaning rules to raw screening rows, one output row per input row.  Columns
+    named in ``keep`` come first."""
     answers = raw.select(ITEM_COLUMNS + [c for c in raw.columns if c not in ITEM_COLUMNS])
     df = C.null_sentinels(answers, cols=[c for c in C.string_columns(answers)
                                          if c not in ("source_file",)])
@@ -83,7 +86,7 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     df = C.flag_mismatch(df, "item_sum", "score", "score_mismatch")
     if "taken_at" not in df.columns:
         df = df.withColumn("taken_at", F.lit(None).cast("timestamp"))
-    return df.select(CLEAN_COLUMNS)
+    return df.select(*keep, *CLEAN_COLUMNS)
 
 
 def dedup_clean(clean: DataFrame) -> DataFrame:
@@ -101,7 +104,7 @@ def clean_screenings(raw: DataFrame) -> DataFrame:
 # spaces only, as Spark's ``trim`` does.
 CLEAN_SQL_TEMPLATE = """
 WITH unmarked AS (
-  SELECT a1_score, a2_score, a3_score, a4_score, a5_score,
+  SELECT {keep}a1_score, a2_score, a3_score, a4_score, a5_score,
          a6_score, a7_score, a8_score, a9_score, a10_score, result, taken_at,
          CASE WHEN trim(age, ' ') = '?' THEN NULL ELSE age END AS age,
          CASE WHEN trim(gender, ' ') = '?' THEN NULL ELSE gender END AS gender,
@@ -125,7 +128,7 @@ WITH unmarked AS (
               THEN TRY_CAST(trim(age, ' ') AS INTEGER) END AS age1
   FROM unmarked
 ), typed AS (
-  SELECT a1_score AS a1, a2_score AS a2, a3_score AS a3, a4_score AS a4, a5_score AS a5,
+  SELECT {keep}a1_score AS a1, a2_score AS a2, a3_score AS a3, a4_score AS a4, a5_score AS a5,
          a6_score AS a6, a7_score AS a7, a8_score AS a8, a9_score AS a9, a10_score AS a10,
          CASE WHEN age1 BETWEEN 15 AND 100 THEN age1 END AS age,
          lower(gen1) AS gender,
@@ -147,7 +150,7 @@ WITH unmarked AS (
          taken_at
   FROM unquoted
 )
-SELECT DISTINCT a1, a2, a3, a4, a5, a6, a7, a8, a9, a10, age, gender, ethnicity, jaundice,
+SELECT DISTINCT {keep}a1, a2, a3, a4, a5, a6, a7, a8, a9, a10, age, gender, ethnicity, jaundice,
        family_history, country, used_app_before, score, age_desc, respondent, is_positive,
        CAST(item_sum AS INTEGER) AS item_sum, item_sum <> score AS score_mismatch, taken_at
 FROM typed
@@ -162,12 +165,13 @@ CASE WHEN age IS NULL THEN 'Unknown' ELSE (
 """
 
 
-CLEAN_SCREENINGS_SQL = CLEAN_SQL_TEMPLATE.format(source="screenings")
+CLEAN_SCREENINGS_SQL = CLEAN_SQL_TEMPLATE.format(source="screenings", keep="")
 
 
-def clean_sql(source: str) -> str:
-    """The clean rows of ``source`` (a table name or parenthesized subquery) in DuckDB SQL."""
-    return CLEAN_SQL_TEMPLATE.format(source=source)
+def clean_sql(source: str, keep: Sequence[str] = ()) -> str:
+    """The clean rows of ``source`` (a table name or parenthesized subquery) in DuckDB SQL,
+    after the raw columns named in ``keep``."""
+    return CLEAN_SQL_TEMPLATE.format(source=source, keep="".join(f"{c}, " for c in keep))
 
 
 def with_clean_sql(body: str) -> str:

@@ -66,3 +66,14 @@ class Workspace:
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = p.getFileSystem(jsc.hadoopConfiguration())
         return bool(fs.exists(p))
+
+
+def name_table(ws: Workspace, table: str, schema: str) -> DataFrame:
+    """Give a stored table the name ``schema.table`` in the session's catalog, creating the schema if
+    absent, and return it read by that name.  A table that had the name before keeps its files."""
+    spark, name = ws.spark, f"`{schema}`.`{table}`"
+    place = lambda folder: "LOCATION '" + ws.path(folder).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` {place(f'_{schema}')}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING {ws.fmt} {place(table)}")
+    return spark.table(name)

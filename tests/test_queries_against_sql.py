@@ -2,7 +2,8 @@
 
 import pytest
 
-from strata.plans import analysis, deliveries, gold, incremental, pipeline, quality, silver, steps, uploads
+from strata.plans import (analysis, corrections, deliveries, factors, gold, incremental, named, pipeline, quality, silver,
+                          steps, uploads)
 from strata.streaming import jobs as streaming
 from tests.helpers import assert_same_rows, data_dir
 
@@ -65,13 +66,22 @@ CHECKED = {
     "band_numeric": (steps.band_numeric, steps.BAND_NUMERIC_SQL),
     "surrogate_keys": (steps.surrogate_keys, steps.SURROGATE_KEYS_SQL),
     "null_safe_key_lookup": (steps.null_safe_key_lookup, steps.NULL_SAFE_KEY_LOOKUP_SQL),
+    "resent_file_changes": (corrections.resent_file_changes, corrections.RESENT_FILE_CHANGES_SQL),
+    "site_quality_trend": (corrections.site_quality_trend, corrections.SITE_QUALITY_TREND_SQL),
+    "tests_counted_once": (corrections.tests_counted_once, corrections.TESTS_COUNTED_ONCE_SQL),
+    "missing_answer_patterns": (factors.missing_answer_patterns, factors.MISSING_ANSWER_PATTERNS_SQL),
+    "country_case_mix": (factors.country_case_mix, factors.COUNTRY_CASE_MIX_SQL),
+    "item_analysis": (factors.item_analysis, factors.ITEM_ANALYSIS_SQL),
+    "star_time_dimension": (named.star_time_dimension, named.STAR_TIME_DIMENSION_SQL),
 }
 
 # Checked on the copy with NULLs, repeated rows and repeated keys as well.
 ON_ODD_ROWS = ["silver_clean", "rate_by_age_gender", "rate_by_respondent", "top_countries", "rate_cube",
                "dim_location", "completeness_raw", "duplicate_groups_raw", "age_boxplot_stats",
                "quarantine_invalid_rows", "country_spelling_variants", "rapid_resubmissions",
-               "file_reconciliation", "correction_upsert", "streaming_hourly_screenings"]
+               "file_reconciliation", "correction_upsert", "streaming_hourly_screenings",
+               "resent_file_changes", "site_quality_trend", "tests_counted_once", "missing_answer_patterns",
+               "country_case_mix", "item_analysis", "star_time_dimension"]
 
 
 @pytest.mark.parametrize("name", sorted(CHECKED))
