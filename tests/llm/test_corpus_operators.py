@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -77,6 +78,20 @@ def test_near_copies_match_brute_force(docs, empty):
     assert near_copies.link_near_copies(empty).count() == 0
 
 
+def test_links_to_outlying_members_of_a_large_bucket_are_found():
+    # A made-up bucket: 2 is like 1 only, and 1 alone among the others is far from their common text.
+    base = [f"w{i}" for i in range(200)]
+    outlier = base[:170] + [f"x{i}" for i in range(30)]
+    beyond = outlier[20:] + [f"y{i}" for i in range(12)]
+    texts = [base, outlier, beyond, *([*base, f"z{i}"] for i in range(20)), ["other", "words"]]
+    rows = pd.DataFrame([(i, 0, " ".join(t), False) for i, t in enumerate(texts)], columns=["doc_id", "label", "text", "asks"])
+    rows.loc[[2, 23], "label"] = [2, 23]
+    asking = rows.loc[[2, 23]].assign(asks=True)
+    found = near_copies._settle(pd.concat([rows, asking]))
+    assert found.to_numpy().tolist() == [[2, 1]]
+    assert near_copies._settle(rows).empty and near_copies._settle(asking).empty
+
+
 def test_token_files_give_back_the_ids(spark, docs, empty):
     from tokenizers import Tokenizer
 
