@@ -1,34 +1,29 @@
-"""Approximate nearest neighbours with a permutation index.
+"""Exact nearest neighbours by scanning all vectors against groups of queries.
 
-A vector is described by the order in which it sees a fixed set of pivots, nearest first.  Vectors
-close to each other see them in nearly the same order.  Each vector is posted in the inverted files of
-its nearest pivots; a query reads the files of its own nearest pivots, ranks what it finds there by
-the footrule distance (how far the pivots' places are apart in the two orders), and measures the
-exact distance to the best candidates only.
+The queries are few next to the vectors.  A group of them is sent to every task, which reads its share
+of the vectors once, in place, and keeps the nearest ones of each query.  The tasks' short lists are
+then merged.  No vector is passed over, so dense groups and near-ties come out right, and no vector
+is moved between tasks.
 
-Long inverted files are split into blocks, so no task holds more than a block of vectors and a block
-of queries.
+Distances are first taken from one matrix product.  Whatever its rounding leaves in doubt is measured
+again from the differences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.common import Stage, read_input
 
-#: Pivots, a seeded sample of the vectors (at most 256: a place in the order fits one byte).
-PIVOTS = 256
-#: Inverted files that a vector is posted in and a query reads.
-POSTED = 16
-#: Candidates per query whose exact distance is measured.
-CANDIDATES = 400
-BLOCK = 20_000
+#: Numbers in a group of queries that is sent to the tasks, and in a block of differences within a task.
+GROUP_NUMBERS = 1 << 21
+BLOCK_NUMBERS = 1 << 24
 NEIGHBOURS = 10
 
 
@@ -38,34 +33,52 @@ def _usable() -> Column:
                       & F.exists("embedding", lambda x: x != 0), F.lit(False))
 
 
-def _describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """``vec_id``, the place of every pivot in the vector's order, and its nearest pivots."""
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length = (pivots ** 2).sum(axis=1)
-        for batch in batches:
-            rows = batch.column("embedding").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-            order = np.argsort(length - 2 * rows @ pivots.T, axis=1, kind="stable")
-            places = np.empty(order.shape, np.uint8)
-            np.put_along_axis(places, order, np.arange(len(pivots), dtype=np.uint8)[None], axis=1)
-            yield pa.record_batch([batch.column("vec_id"), pa.array([p.tobytes() for p in places], pa.binary()),
-                                   pa.array(list(order[:, :POSTED].astype(np.int32)))], ["vec_id", "places", "near"])
-
-    return vectors.select("vec_id", "embedding").mapInArrow(describe, "vec_id long, places binary, near array<int>")
-
-
-def _rank(queries: pd.DataFrame, posted: pd.DataFrame) -> pd.DataFrame:
-    """The candidates of each query in one block of an inverted file, nearest footrule first."""
-    if not len(queries) or not len(posted):
-        return pd.DataFrame({"query_id": [], "vec_id": [], "footrule": []}).astype("int64")
-    places = np.frombuffer(b"".join(posted["places"]), np.uint8).reshape(len(posted), -1)
-    ids, found = posted["vec_id"].to_numpy(), []
-    for query, own in zip(queries["vec_id"], queries["places"]):
-        own = np.frombuffer(own, np.uint8)
-        apart = (np.maximum(places, own) - np.minimum(places, own)).sum(axis=1, dtype=np.int32)
-        best = np.argpartition(apart, CANDIDATES)[:CANDIDATES + 1] if len(ids) > CANDIDATES + 1 else np.arange(len(ids))
-        best = best[ids[best] != query]
-        found.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "footrule": apart[best].astype("int64")}))
-    return pd.concat(found)
+def closest(query_ids: np.ndarray, queries: np.ndarray, blocks: Iterator[tuple[np.ndarray, np.ndarray]],
+            neighbours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query id, vector id and distance of each query's nearest other vectors in ``blocks`` of ids and vectors."""
+    at, ids, apart = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    reach = np.full(len(queries), np.inf)  # squared distance within which a vector can still be an answer
+    lengths = (queries ** 2).sum(axis=1)
+    for names, rows in blocks:
+        sizes = (rows ** 2).sum(axis=1)
+        step = max(1, BLOCK_NUMBERS // max(1, rows.size))
+        found = [(at, ids, apart)]
+        for start in range(0, len(queries), step):
+            own = slice(start, start + step)
+            rough = lengths[own, None] + sizes - 2 * queries[own] @ rows.T
+            limit = reach[own]
+            if len(rows) > neighbours:  # one more, as the query may be among them
+                limit = np.minimum(limit, np.partition(rough, neighbours, axis=1)[:, neighbours])
+            doubt = 8 * rows.shape[1] * np.finfo(float).eps * (lengths[own] + sizes.max(initial=0))
+            query, row = np.nonzero(~(rough > (limit + doubt)[:, None]))
+            query += start
+            other = query_ids[query] != names[row]
+            query, row = query[other], row[other]
+            found.append((query, names[row], np.sqrt(((rows[row] - queries[query]) ** 2).sum(axis=1))))
+        at, ids, apart = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((ids, apart, at))
+        place = np.arange(len(order)) - np.searchsorted(at[order], at[order])
+        at, ids, apart = (x[order[place < neighbours]] for x in (at, ids, apart))
+        last = place[place < neighbours] == neighbours - 1
+        reach[at[last]] = apart[last] ** 2
+    return query_ids[at], ids, apart
+
+
+def _matrix(column: pa.Array, rows: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
+
+
+def _scan(vectors: DataFrame, queries: pa.Table, neighbours: int) -> DataFrame:
+    """Each task's nearest vectors of the ``queries``."""
+    wanted = queries.combine_chunks()
+    shared = vectors.sparkSession.sparkContext.broadcast((
+        wanted["vec_id"].to_numpy(), _matrix(wanted["embedding"].combine_chunks(), len(wanted))))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = ((b.column("vec_id").to_numpy(), _matrix(b.column("embedding"), b.num_rows)) for b in batches if b.num_rows)
+        yield pa.record_batch([pa.array(x) for x in closest(*shared.value, blocks, neighbours)], ["query_id", "vec_id", "score"])
+
+    return vectors.select("vec_id", "embedding").mapInArrow(scan, "query_id long, vec_id long, score double")
 
 
 def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -74,7 +87,7 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS)
     Distances are Euclidean, in double precision; ties go to the smaller ``vec_id``.  Vectors that are
     NULL, empty or zero, hold NULL or non-finite numbers, have no ``vec_id`` or another length than most
     take no part.  Of equal vectors only the first few ids can ever be an answer, so only those are
-    posted; this also holds for repeated rows.  Other columns are ignored.
+    searched; this also holds for repeated rows.  Other columns are ignored.
     """
     spark, stage = vectors.sparkSession, Stage(vectors.sparkSession, "nearest-vectors")
     usable = vectors.where(_usable()).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -86,38 +99,19 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS)
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     answers = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= neighbours + 1).drop("copy")
     answers = stage.write(answers, "answers")
-    sample = answers.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    pivots = np.array([r.embedding for r in sample])
-
-    index = stage.write(_describe(answers, pivots), "index")
     asked = stage.write(usable.where(is_query), "queries")
-    queries = _describe(asked, pivots)
-    posted = index.select("vec_id", "places", F.explode("near").alias("pivot"))
-    asking = queries.select("vec_id", "places", F.explode("near").alias("pivot"))
-    # One row per pivot.
-    sizes = posted.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    groups = asking.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("groups"))
-    layout = F.broadcast(stage.write(sizes.join(groups, "pivot"), "layout"))
-    spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    posted = posted.join(layout, "pivot").withColumn("block", F.pmod(F.hash("vec_id"), "blocks")).withColumn(
-        "group", spread("groups"))
-    asking = asking.join(layout, "pivot").withColumn("group", F.pmod(F.hash("vec_id"), "groups")).withColumn(
-        "block", spread("blocks"))
-    cell = ["pivot", "block", "group"]
-    found = asking.select(*cell, "vec_id", "places").groupBy(*cell).cogroup(
-        posted.select(*cell, "vec_id", "places").groupBy(*cell)).applyInPandas(
-            _rank, "query_id long, vec_id long, footrule long")
-    found = found.groupBy("query_id", "vec_id").agg(F.min("footrule").alias("footrule"))
-    best = Window.partitionBy("query_id").orderBy("footrule", "vec_id")
-    found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= CANDIDATES)
-
-    exact = found.join(answers, "vec_id").join(
-        asked.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("wanted")), "query_id")
-    squares = F.zip_with("embedding", "wanted", lambda a, b: (a - b) * (a - b))
-    exact = exact.select("query_id", "vec_id", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)).alias("score"))
+    groups = -(-asked.count() * usual.n // GROUP_NUMBERS)
+    if not groups:
+        return spark.createDataFrame([], schema)
+    group = F.pmod(F.xxhash64("vec_id"), F.lit(groups))
+    found = []
+    for i in range(groups):
+        queries = asked.where(group == i).toArrow()
+        if len(queries):
+            found.append(stage.write(_scan(answers, queries, neighbours), "found"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return exact.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select(
-        "query_id", "rank", "vec_id", "score")
+    return reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order)).where(
+        F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:

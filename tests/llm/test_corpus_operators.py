@@ -217,6 +217,21 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest_vectors.nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("spread", [1e-3, 1e-7])
+def test_nearest_vectors_in_a_dense_group_are_exact(spark, spread):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 16))
+    x[:1000] = x[0] + spread * rng.normal(size=(1000, 16))  # near each other, but unequal
+    vectors = spark.createDataFrame([*enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_vectors.nearest(vectors, F.col("vec_id") % 100 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    for q in range(0, 3000, 100):
+        apart = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        apart[q] = np.inf
+        assert found[q] == np.lexsort((range(3000), apart))[:10].tolist()
+
+
 def test_page_text_leaves_the_template_out(spark):
     page = ('<html><head><title>T</title></head><body><header><a href="/">Home</a></header><div class="cookie-notice">OK?</div>'
             '<div class="content-3"><h1>Tea &amp; rain</h1><p>First <b>line</b>.<br>More.<p>Second&nbsp;line.<script>x("</p>")'
