@@ -5,7 +5,8 @@ network over patterns and sources is small and is solved on the driver: each pat
 words once for free, a second time at a cost and a third time at a higher one (convex repetition
 costs); each source takes words up to its target.  The flow says how many words each pattern
 gives.  Whole passes over a pattern go to all its documents, and the rest goes to documents in
-seeded order.
+seeded order.  What large documents leave open there is filled by length: unused documents first, then
+repeated ones, and at last one document beyond the need if that comes nearer to it.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ REPEAT_COSTS = (0, 1, 3)
 SEED = 17
 #: Cells that the seeded order of a pattern is summed up in.
 CELLS = 1024
-#: Each pass fills what the one before left open with documents that still fit.
-FILL_PASSES = 4
 
 
 def source_targets(sizes: list[int], weights: list[float], words: int, limit: float = len(REPEAT_COSTS)) -> list[float]:
@@ -91,24 +90,45 @@ def route_words(patterns: list[tuple[frozenset[int], int]], targets: list[int],
     return [sum(arcs[i][1] for i in out[p] if arcs[i][0] == 0) for p in range(1, n + 1)]
 
 
+def top_up(lengths: list[tuple[int, int, int]], need: int) -> dict[tuple[int, int], int]:
+    """Further uses of documents that bring a pattern as near to ``need`` more words as single documents can.
+
+    ``lengths`` holds ``(size, uses, documents)``, and so the result says how many uses the documents of
+    each ``(size, uses)`` get together.  Those used least come first, among them the longest that fit."""
+    most, more = len(REPEAT_COSTS), {(size, uses): 0 for size, uses, _ in lengths}
+    longest_first = sorted(lengths, reverse=True)
+    for turn in range(most):
+        for size, uses, documents in longest_first:
+            # A group takes part again only after all its documents have been taken.
+            if size and uses <= turn and more[size, uses] == (turn - uses) * documents:
+                taken = min(documents, max(0, need) // size)
+                more[size, uses] += taken
+                need -= taken * size
+    left = [(size, uses) for size, uses, documents in lengths if size and more[size, uses] < (most - uses) * documents]
+    if left and (nearest := min(left))[0] < 2 * need:
+        more[nearest] += 1
+    return {group: n for group, n in more.items() if n}
+
+
 def _fill(rows: DataFrame, need: DataFrame) -> DataFrame:
-    """Use documents once more, in seeded order, while they fit into their pattern's ``need``."""
-    rows = rows.join(need, "pattern", "left").withColumns({
-        "fits": (F.col("extra") == 0) & (F.col("size") > 0) & (F.col("size") <= F.col("need")),
+    """Use documents once more, in seeded order, while they fit into their ``group``'s ``need``."""
+    rows = rows.join(F.broadcast(need), "group", "left").withColumns({
+        "fits": (F.col("size") > 0) & (F.col("size") <= F.col("need")),
         "cell": F.pmod("place", F.lit(CELLS))})
     rows = rows.withColumn("fits", F.coalesce("fits", F.lit(False)))
-    cells = rows.where("fits").groupBy("pattern", "cell").agg(F.sum("size").alias("in_cell"))
-    upto = Window.partitionBy("pattern").orderBy("cell")
+    cells = rows.where("fits").groupBy("group", "cell").agg(F.sum("size").alias("in_cell"))
+    upto = Window.partitionBy("group").orderBy("cell")
     cells = cells.withColumn("upto", F.sum("in_cell").over(upto))
-    rows = rows.join(cells, ["pattern", "cell"], "left")
+    # A row per cell, for a few groups in each pattern.
+    rows = rows.join(F.broadcast(cells), ["group", "cell"], "left")
     crossed = F.col("fits") & (F.col("upto") > F.col("need")) & (F.col("upto") - F.col("in_cell") < F.col("need"))
     kept = [c for c in rows.columns if c not in ("need", "fits", "cell", "in_cell", "upto")]
     whole = rows.where(~F.coalesce(crossed, F.lit(False))).withColumn(
-        "extra", F.when(F.col("fits") & (F.col("upto") <= F.col("need")), 1).otherwise(F.col("extra")))
-    # The one cell per pattern in which the need is met is summed up document by document.
-    order = Window.partitionBy("pattern").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+        "uses", F.col("uses") + F.coalesce(F.col("fits") & (F.col("upto") <= F.col("need")), F.lit(False)).cast("int"))
+    # The one cell per group in which the need is met is summed up document by document.
+    order = Window.partitionBy("group").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     reached = F.col("upto") - F.col("in_cell") + F.sum("size").over(order)
-    partly = rows.where(crossed).withColumn("extra", F.when(reached <= F.col("need"), 1).otherwise(0))
+    partly = rows.where(crossed).withColumn("uses", F.col("uses") + (reached <= F.col("need")).cast("int"))
     return whole.select(kept).unionByName(partly.select(kept))
 
 
@@ -148,14 +168,28 @@ def mix_sources(docs: DataFrame, weight_of: dict[str | None, float] | None = Non
                                        "passes long, rest long")
     key = F.transform("sources", lambda s: F.struct(s.isNull(), F.coalesce(s, F.lit(""))))
     rows = sized.withColumn("key", key).join(F.broadcast(plan.withColumn("key", key).drop("sources")), "key")
-    rows = stage.write(rows.select("doc_id", "size", "place", "pattern", F.lit(0).alias("extra")), "open")
-    for _ in range(FILL_PASSES):
-        given = rows.groupBy("pattern").agg(F.sum(F.col("extra") * F.col("size")).alias("given"))
-        need = plan.join(given, "pattern").select("pattern", (F.col("rest") - F.col("given")).alias("need"))
-        rows = stage.write(_fill(rows, need), "filled")
-    copies = F.col("passes") + F.col("extra")
+    rows = rows.select("doc_id", "size", "place", "pattern", F.col("pattern").alias("group"),
+                       F.col("passes").cast("int").alias("uses"))
+    rows = stage.write(_fill(rows, plan.select(F.col("pattern").alias("group"), F.col("rest").alias("need"))), "filled")
+    # One row per length that occurs in a pattern.
+    lengths: dict[int, list[tuple[int, int, int]]] = {}
+    for r in rows.groupBy("pattern", "size", "uses").count().collect():
+        lengths.setdefault(r.pattern, []).append((r.size, r.uses, r["count"]))
+    more = []
+    for pattern, found in lengths.items():
+        documents = {(size, uses): n for size, uses, n in found}
+        need = flow[pattern] - sum(size * uses * n for size, uses, n in found)
+        for (size, uses), n in top_up(found, need).items():
+            each, some = divmod(n, documents[size, uses])
+            more.append((len(more), pattern, size, uses, each, some * size))
+    if more:
+        more = spark.createDataFrame(more, "group int, pattern int, size long, uses int, each int, need long")
+        rows = rows.drop("group").join(F.broadcast(more.drop("need")), ["pattern", "size", "uses"], "left").withColumn(
+            "uses", F.col("uses") + F.coalesce("each", F.lit(0))).drop("each")
+        rows = _fill(rows, more.where("need > 0").select("group", "need"))
     return rows.join(F.broadcast(plan), "pattern").select(
-        "doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+        "doc_id", "size", "source_size", "target", F.col("uses").cast("long").alias("copies"),
+        (F.col("uses") * F.col("size")).alias("taken"))
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:

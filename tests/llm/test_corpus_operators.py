@@ -149,6 +149,21 @@ def test_source_mix_meets_its_targets(spark, empty):
     assert source_mix.mix_sources(empty.withColumn("sources", F.array("source"))).count() == 0
 
 
+def test_source_mix_repeats_documents_and_passes_a_target_where_that_is_nearer(spark):
+    def taken(sizes, words):
+        rows = [(i, "w " * n, [s]) for i, (s, n) in enumerate(sizes)]
+        mix = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, sources array<string>"), words)
+        return {r.doc_id: r.copies for r in mix.collect()}
+
+    # One document too long for the target of 600 words, and 30 of 10 words that must be used twice.
+    found = taken([("a", 700), *[("a", 10)] * 30, ("b", 200)], {"a": 1, "b": 1})
+    assert found == {0: 0, **dict.fromkeys(range(1, 31), 2), 31: 3}
+    # Targets of 600 and 400 words for single documents of 1,000 words, of which one is nearer when taken.
+    assert source_mix.top_up([(1000, 0, 1)], 600) == {(1000, 0): 1} and source_mix.top_up([(1000, 0, 1)], 400) == {}
+    assert source_mix.top_up([(7, 1, 2), (5, 0, 3), (90, 0, 1)], 36) == {(5, 0): 4, (7, 1): 2}
+    assert taken([("a", 100), ("b", 60)], {"a": 3, "b": 5}) == {0: 1, 1: 2}
+
+
 @pytest.mark.parametrize("chunk", [piece_codec.CHUNK_CHARS, 700, 5])
 def test_piece_ids_are_those_of_the_library_however_texts_are_cut(docs, empty, chunk):
     library = SentencePieceProcessor(model_file=model_path("piece_bpe_32k.model"))
