@@ -23,11 +23,16 @@ from strata.llm.common import read_input
 HOST_SHARES = 32
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|head)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>|<[a-z/!?][^>]*(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>|<[a-z/!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
+_SELF_CLOSED = re.compile(r"(?:^|[\s\"'])/\s*\Z")
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
+#: Elements whose content is no text of the page, with their end tags.  Without an end tag, only those in
+#: ``ENDLESS`` run to the end of the page; of the others just the start tag is left out.
+HIDDEN = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in
+          "script style noscript template textarea select svg iframe title".split()}
+ENDLESS = frozenset("script style textarea".split())
 #: Elements that hold other blocks, and so can hold an article.
 CONTAINERS = frozenset("html body main article section div td nav header footer aside form".split())
 #: Elements that stand apart from the text around them.
@@ -58,6 +63,7 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     stack: list[tuple[str, str, bool]] = []  # tag, its step in a path, whether it is aside from the article
     text: list[str] = []
     linked, in_link, heading, at = 0, False, False, 0
+    unended: set[str] = set()  # hidden elements without any further end tag
 
     def end_block() -> None:
         nonlocal linked
@@ -71,21 +77,33 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                 found.append((path, line, linked))
         linked = 0
 
-    for m in _TOKEN.finditer(page):
+    while m := _TOKEN.search(page, at):
         if m.start() > at:
             text.append(page[at:m.start()])
             linked += (m.start() - at) * in_link
         at = m.end()
         tag = (m["tag"] or "").lower()
-        if tag == "br":
+        empty = bool(tag) and not m["close"] and bool(_SELF_CLOSED.search(m["more"]))
+        if tag in HIDDEN:
+            if not m["close"] and not empty and tag not in unended:
+                end = HIDDEN[tag].search(page, at)
+                if end:
+                    at = end.end()
+                elif tag in ENDLESS:
+                    at = len(page)
+                else:
+                    unended.add(tag)
+        elif tag == "br":
             text.append(" ")
         elif tag == "a":
-            in_link = not m["close"]
+            in_link = not m["close"] and not empty
         elif tag in BLOCKS:
             end_block()
             heading = tag in _HEADINGS and not m["close"]
             if tag in CONTAINERS:
                 if not m["close"]:
+                    if empty:
+                        continue
                     names = _names(m["more"])
                     step = ".".join([tag, *sorted({re.sub(r"\d+", "0", n) for n in names})])
                     stack.append((tag, step, _is_side(tag, names)))

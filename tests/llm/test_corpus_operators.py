@@ -259,3 +259,13 @@ def test_page_text_leaves_the_template_out(spark):
     assert texts == [(1, article, len(article)), (2, article, len(article)), (3, "", 0), (4, "", 0), (5, "", 0),
                      (5, "plain <text>", 12)]
     assert page_text.extract_pages(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>T</title><body><article><p>Text</article>", "Text"),
+    ("<title>T</title><p>One<svg width='1'/><p>Two<svg><text>x</text></svg><p>Three", "One\nTwo\nThree"),
+    ("<p>One<select><p>Two<iframe src=x><p>Three<script>var x;<p>", "One\nTwo\nThree"),
+])
+def test_page_text_is_whole(page, text):
+    blocks = page_text.read_blocks(page)
+    assert page_text.main_text(blocks, page_text.article_path(blocks)) == text
