@@ -45,6 +45,10 @@ SIDE_WORDS = frozenset(
     "contentinfo cookie cookies disqus footer form header login masthead menu modal nav navbar navigation newsletter "
     "notice pagination popup promo related replies respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split())
+#: Words that make a known compound with one of those, as in ``site-footer`` or ``related-posts``.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box btn button buttons container fixed icons inner item items left links list "
+    "main outer panel posts primary right secondary site slot sticky thread top wrap wrapper".split())
 _WHOLE = frozenset("html body main article".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -53,8 +57,15 @@ def _names(more: str) -> list[str]:
     return [w.lower() for m in _NAMES.finditer(more) for w in (m[2] or m[3] or m[4] or "").split()]
 
 
+def _is_side_name(name: str) -> bool:
+    """Whether a class or id is a side word or a compound of side and layout words only: ``related-posts``
+    is, ``related-work`` is not."""
+    words = [w for w in re.split(r"[-_\d]+", name) if w]
+    return not SIDE_WORDS.isdisjoint(words) and all(w in SIDE_WORDS or w in LAYOUT_WORDS for w in words)
+
+
 def _is_side(tag: str, names: list[str]) -> bool:
-    return tag in SIDE_TAGS or tag not in _WHOLE and any(w in SIDE_WORDS for n in names for w in re.split(r"[-_]+", n))
+    return tag in SIDE_TAGS or tag not in _WHOLE and any(map(_is_side_name, names))
 
 
 def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
@@ -118,19 +129,19 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
 
 
 def article_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None:
-    """The container that holds the article, as a path: the innermost one with nearly all the text
-    that is not links, or else the best ``article`` or ``main`` element."""
-    weights: dict[tuple[str, ...], float] = {}
+    """The container that holds the article, as a path: the best ``article`` or ``main`` element, or else the
+    innermost container with all the text that is not links, headings and short paragraphs too."""
+    weights: dict[tuple[str, ...], int] = {}
+    total = 0
     for path, line, linked in blocks:
+        weight = max(0, len(line) - 2 * linked)
+        total += weight
         for depth in range(1, len(path) + 1):
-            weights[path[:depth]] = weights.get(path[:depth], 0) + max(0, len(line) - 2 * linked)
-    if not weights:
-        return None
-    total = max(weights.values())
+            weights[path[:depth]] = weights.get(path[:depth], 0) + weight
     named = [p for p in weights if p[-1].split(".")[0] in ("article", "main") and weights[p] >= total / 2]
     best = max(named, key=lambda p: (weights[p], -len(p))) if named else \
-        max((p for p in weights if weights[p] >= 0.98 * total), key=len)
-    return ">".join(best)
+        max((p for p in weights if weights[p] == total), key=len, default=())
+    return ">".join(best) or None
 
 
 def main_text(blocks: list[tuple[tuple[str, ...], str, int]], path: str | None) -> str:

@@ -265,6 +265,8 @@ def test_page_text_leaves_the_template_out(spark):
     ("<html><head><title>T</title><body><article><p>Text</article>", "Text"),
     ("<title>T</title><p>One<svg width='1'/><p>Two<svg><text>x</text></svg><p>Three", "One\nTwo\nThree"),
     ("<p>One<select><p>Two<iframe src=x><p>Three<script>var x;<p>", "One\nTwo\nThree"),
+    ("<div class=content><h1>Title</h1><div class=body>" + "long text " * 99 + "</div></div>", "Title\n" + ("long text " * 99).strip()),
+    ("<body><section id='related-work'><p>Chapter</section><div class='related-posts'>More</div><div id='site-footer'>End</div>", "Chapter"),
 ])
 def test_page_text_is_whole(page, text):
     blocks = page_text.read_blocks(page)
