@@ -29,13 +29,14 @@ TRAIN_WORDS = 120
 SEQUENCE_WORDS = 60
 PIECE_WORDS = 20
 FEATURE_BITS = 17
-#: Characters looked at within a word: long words count by their beginning and their end.
+#: Letters of a word at most.  Longer runs of letters, such as sentences in scripts without spaces, are cut
+#: into consecutive words of this length.
 WORD_CHARS = 16
 #: Characters handled at once within a task.
 CHARS_AT_ONCE = 4_000_000
 UNKNOWN = "und"
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(rf"[^\W\d_]{{1,{WORD_CHARS}}}")
 
 
 @dataclass(frozen=True)
@@ -47,8 +48,7 @@ class Model:
 
 def word_features(words: np.ndarray) -> np.ndarray:
     """Hashed features of lower-case words: one row per word, with feature 0 for those it lacks."""
-    short = [w if len(w) <= WORD_CHARS else w[:WORD_CHARS - 6] + w[-6:] for w in words]
-    codes = np.array(short, f"<U{WORD_CHARS}").view(np.uint32).reshape(len(short), WORD_CHARS).astype(np.uint64)
+    codes = np.array(words, f"<U{WORD_CHARS}").view(np.uint32).reshape(len(words), WORD_CHARS).astype(np.uint64)
     size = (codes > 0).sum(axis=1)
     back = np.take_along_axis(codes, np.clip(size[:, None] - 1 - np.arange(WORD_CHARS), 0, None), axis=1)
     prime = np.uint64(0x9E3779B97F4A7C15)
@@ -60,18 +60,18 @@ def word_features(words: np.ndarray) -> np.ndarray:
         hashed = (hashed * prime) >> np.uint64(64 - FEATURE_BITS)
         columns.append(np.where(present, np.maximum(hashed, 1), 0).astype(np.int32))
 
-    whole = np.zeros(len(short), np.uint64)
+    whole = np.zeros(len(words), np.uint64)
     for i in range(WORD_CHARS):
         whole = whole * np.uint64(1000003) + codes[:, i]
     add(1, whole, size > 0)
     for kind, side in ((2, codes), (3, back)):  # beginnings and ends of one to four letters
-        run = np.zeros(len(short), np.uint64)
+        run = np.zeros(len(words), np.uint64)
         for n in range(4):
             run = run * np.uint64(1000003) + side[:, n]
             add(kind + 10 * (n + 1), run, size > n)
     for n in (1, 2, 3):  # letters, pairs and triples anywhere
         for i in range(WORD_CHARS - n + 1):
-            run = np.zeros(len(short), np.uint64)
+            run = np.zeros(len(words), np.uint64)
             for j in range(n):
                 run = run * np.uint64(1000003) + codes[:, i + j]
             add(5 + 100 * n, run, size >= i + n)

@@ -200,6 +200,16 @@ def test_languages_of_held_out_and_odd_texts(spark, docs, empty):
     assert {r.lang_pred for r in language_id.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_all_letters_of_texts_without_spaces_are_read():
+    # Made-up strings of letters from two alphabets.
+    rng = np.random.default_rng(4)
+    write = lambda letters, n: "".join(rng.choice(list(letters), n))
+    one, two = "天地人山水火木金土日月年", "あいうえおかきくけこさし"
+    model = language_id.fit([write(x, 300) for x in (one, two) * 20], ["zh", "ja"] * 20)
+    labels, shares = language_id.label_texts([write(two, 16) + write(one, 400) + write(two, 16)], model)
+    assert labels == ["zh"] and 0.85 < shares[0] < 0.97
+
+
 def test_marginals_match_enumeration():
     from itertools import product
 
