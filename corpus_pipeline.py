@@ -15,13 +15,33 @@ from strata.llm import exact_dedup, language_id, near_copies, piece_codec, sourc
 from strata.llm.common import Stage, read_input
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents named in ``ids``; any further rows with the same ``doc_id`` are repeats and go."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+#: The key of a row; ``doc_id`` may be NULL or shared by different texts.
+ROW = "row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique key in every row, stored so that it stays the same however often it is read.
+
+    Keys ascend with ``doc_id``, NULL last, so the smallest ``doc_id`` still wins where copies are equally good.
+    """
+    if ROW in docs.columns:
+        return docs
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return Stage(docs.sparkSession, "row-keys").write(ordered.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents as an operator sees them: named by their row key."""
+    return docs.withColumn("doc_id", F.col(ROW)).drop(ROW)
+
+
+def _kept(docs: DataFrame, found: DataFrame) -> DataFrame:
+    return docs.join(found.where("kept").select(F.col("doc_id").alias(ROW)), ROW, "left_semi")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents without a language: those that hold no letters.  Missing labels are filled in."""
+    docs = with_row_keys(docs)
     model = language_id.train(docs, ~language_id.held_out())
     found = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
@@ -29,19 +49,25 @@ def keep_identified(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _with_ids(docs, exact_dedup.find_copies(docs).where("kept"))
+    keyed = with_row_keys(docs)
+    return _kept(keyed, exact_dedup.find_copies(_by_row(keyed))).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _with_ids(docs, near_copies.link_near_copies(docs).where("kept"))
+    keyed = with_row_keys(docs)
+    return _kept(keyed, near_copies.link_near_copies(_by_row(keyed))).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources have their target weights."""
-    copies = source_mix.mix_sources(docs.withColumn("sources", F.array("source"))).where("copies > 0")
-    mixed = docs.join(copies.select("doc_id", "copies"), "doc_id")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    """Repeat or leave out documents so that the sources have their target weights.
+
+    Repeated documents share their row key, so it is left out from here on."""
+    keyed = with_row_keys(docs)
+    copies = source_mix.mix_sources(_by_row(keyed).withColumn("sources", F.array("source"))).where("copies > 0")
+    mixed = keyed.join(copies.select(F.col("doc_id").alias(ROW), "copies"), ROW)
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
+        [c for c in docs.columns if c != ROW])
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
