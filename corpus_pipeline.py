@@ -40,11 +40,12 @@ def _kept(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without a language: those that hold no letters.  Missing labels are filled in."""
+    """Drop documents that hold no letters.  Missing labels are filled in, if any document names its language."""
     docs = with_row_keys(docs)
     model = language_id.train(docs, ~language_id.held_out())
-    found = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language_id.identify(docs.where(F.col("text").rlike(r"\p{L}")), model)
+    known = F.nullif("lang_pred", F.lit(language_id.UNKNOWN))
+    return found.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

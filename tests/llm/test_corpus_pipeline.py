@@ -26,3 +26,9 @@ def test_rows_without_an_id_or_with_a_shared_one_are_told_apart(spark, stage):
 def test_the_mix_uses_each_row_by_itself(spark):
     rows = [(None, "one two three", "en", "a"), (1, "four five six", "en", "a"), (1, "seven eight nine", "en", "a")]
     assert texts(corpus_pipeline.mix(spark, spark.createDataFrame(rows, SCHEMA), "")) == sorted(r[1] for r in rows)
+
+
+def test_texts_stay_when_no_document_names_its_language(spark):
+    rows = [(1, "some text", None, "a"), (None, "\u6f22\u5b57", None, "a"), (3, "123 !", None, "a"), (4, None, None, "a")]
+    found = corpus_pipeline.keep_identified(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert {(r.doc_id, r.lang) for r in found} == {(1, None), (None, None)}
