@@ -26,6 +26,7 @@ WORDS_PER_CALL = 256
 #: opens a special token.
 _SIMPLE = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9 \n!\"#$%&()*+,./:;=>?@\[\\\]^_`{|}~-]*")
 _RUN = re.compile(r"[a-zß-öø-ÿ]+|[^a-zß-öø-ÿ \n]+")
+_LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
 _WORD = re.compile(r"[^ \n]+")
 
 _workers: dict[int, "WordIds"] = {}
@@ -79,7 +80,7 @@ class WordIds:
             known = self.older.get(run)
             if known is not None:
                 new[run] = known
-            elif self.by_words and run.isalpha() and _RUN.fullmatch(run):
+            elif self.by_words and _LETTERS.fullmatch(run):
                 words.append(run)
             else:
                 new[run] = np.array(self.tokenizer.encode(run, add_special_tokens=False).ids, self.dtype).tobytes()
