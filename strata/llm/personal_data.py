@@ -14,7 +14,9 @@ Votes and features are small codes, so what reaches the driver is one row per co
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from strata.llm.common import Stage, read_input, whole_text
 KINDS = ("email", "ip", "card", "phone")
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -35,9 +37,14 @@ _LOOSE_PHONE = re.compile(r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3
 _WRITTEN_AT = re.compile(r" ?(?:\[at\]|\(at\)) ?")
 _WRITTEN_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?: ?(?:\.|\[dot\]|\(dot\)) ?[A-Za-z0-9-]+)+")
 
-#: Gazetteer: common top-level domains, and calling codes of large countries.
-TOP_LEVEL_DOMAINS = frozenset("com org net edu gov info io de fr es it nl uk us ca au eu ch at be br in jp cn".split())
-CALLING_CODES = ("1", "7", "20", "27", "30", "31", "32", "33", "34", "39", "41", "43", "44", "49", "55", "61", "81", "86", "91")
+#: Gazetteer.  Top-level domains: the two-letter ones of countries, and the common general ones.
+TOP_LEVEL_DOMAIN = re.compile(r"[a-z]{2}|com|org|net|edu|gov|mil|int|info|biz|name|pro|app|dev|online|shop|site|xyz")
+#: Calling codes in use: one digit, two digits, and the ranges of those with three.
+CALLING_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|"
+                          r"2[1-69]\d|3[578]\d|42\d|5[09]\d|6[789]\d|8[058]\d|9[67]\d|99[2-68]")
+#: National numbers: with the prefix 0 that most countries use, or area code and exchange of North America,
+#: which both start at 2 and do not end in 11.
+NATIONAL_NUMBER = re.compile(r"0[1-9]\d{8}|[2-9](?!11)[0-8]\d[2-9](?!11)\d{6}")
 _NEAR = re.compile(r"\b(?:e-?mail|mail|contact|write|call|phone|tel|mobile|fax|reach|card|visa|pay|ip|address|host|"
                    r"login|kontakt|telefon|adresse|correo|llame|courriel|appelez)\b", re.IGNORECASE)
 CONTEXT_CHARS = 40
@@ -68,7 +75,7 @@ def sure_spans(text: str) -> list[tuple[int, int, int]]:
     """``(kind, start, stop)`` of the certain patterns, by kind and start."""
     found = [(0, a, b) for a, b in _emails(text)]
     found += [(1, m.start(), m.end()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+              if all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 13:
             digits = m[0].replace(" ", "").replace("-", "")
@@ -87,20 +94,25 @@ def _candidates(text: str, sure: list[tuple[int, int, int]]) -> list[tuple[int,
         domain = _WRITTEN_DOMAIN.match(text, m.end())
         if domain and start < m.start():
             found.append((0, start, domain.end()))
-    return [c for c in found if not any(a < c[2] and c[1] < b for _, a, b in sure)]
+    ordered = sorted((a, b) for _, a, b in sure)
+    starts, reach = [a for a, _ in ordered], list(accumulate((b for _, b in ordered), max))
+    before = lambda stop: bisect_left(starts, stop)
+    return [c for c in found if not before(c[2]) or reach[before(c[2]) - 1] <= c[1]]
 
 
 def _describe(text: str, kind: int, start: int, stop: int, sure: bool) -> tuple[int, int]:
     """Votes (pattern, gazetteer, context; one bit each) and features (one bit each) of a span."""
     span = text[start:stop]
     digits = "".join(filter(str.isdigit, span))
-    known = span.rsplit(".", 1)[-1].strip().lower() in TOP_LEVEL_DOMAINS if kind == 0 else \
-        digits.startswith(CALLING_CODES) and span[0] == "+" or kind == 3 and digits[3:6] == "555"
+    if kind == 0:
+        known = TOP_LEVEL_DOMAIN.fullmatch(span.rsplit(".", 1)[-1].strip().lower())
+    else:
+        known = kind == 3 and (CALLING_CODE.match(digits) if span[0] == "+" else NATIONAL_NUMBER.fullmatch(digits))
     near = bool(_NEAR.search(text, max(0, start - CONTEXT_CHARS), start))
     bits = [kind == k for k in range(4)] + [
         "(" in span or "[" in span, span.count("-") + span.count(".") > 1, " " in span, len(digits) >= 10,
         stop < len(text) and text[stop].isalnum(), start > 0 and not text[start - 1].isspace()]
-    return sure | known << 1 | near << 2, sum(b << i for i, b in enumerate(bits))
+    return sure | bool(known) << 1 | near << 2, sum(b << i for i, b in enumerate(bits))
 
 
 def _annotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
