@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,16 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of at most ``most`` bytes, or single rows, so that a worker's memory stays bounded."""
+    for batch in batches:
+        if batch.num_rows < 2 or batch.nbytes <= most:
+            yield batch
+        else:
+            half = batch.num_rows // 2
+            yield from small_batches((batch.slice(0, half), batch.slice(half)), most)
+
+
 class Stage:
     """A fresh folder on shared storage for the tables that one run writes between its steps.
 

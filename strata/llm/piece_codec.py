@@ -16,6 +16,7 @@ piece are written as bytes.  Decoding gives back the exact text.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -28,16 +29,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import Stage, read_input, whole_text
+from strata.llm.common import Stage, read_input, small_batches, whole_text
 
 #: Characters of a chunk; longer documents are cut.
 CHUNK_CHARS = 65_536
-#: Words in each half of a worker's table of words already encoded.
-MAX_WORDS = 500_000
+#: Words in each half of a worker's table of words already encoded, at roughly 200 bytes each.
+MAX_WORDS = 150_000
 #: Characters of a word up to which joining neighbours is quicker than looking for the path; both give the same pieces.
 SHORT_WORD = 48
-#: Pairs of neighbours whose fit a worker remembers.
-MAX_PAIRS = 2_000_000
+#: Pairs of neighbours whose fit a worker remembers, at roughly 200 bytes each.
+MAX_PAIRS = 200_000
 MARK = "▁"
 #: Stands for a mark that is part of the text itself; no valid text holds it.
 _LITERAL_MARK = "\ud800"
@@ -167,6 +168,10 @@ class Pieces:
         table = self.table
         return np.frombuffer(b"".join([table.get(u) or self.unit(u) for u in _UNIT.findall(marked)]), np.int32)
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The text that ids stand for, in UTF-8."""
+        return b"".join(map(self.texts.__getitem__, ids.tolist()))[1:]
+
     def across(self, text: str, at: int) -> list[tuple[int, str]]:
         """The pieces that may hold the character before ``at``, each with its end; at the start of a text, none."""
         if at == 0:
@@ -238,9 +243,9 @@ def _marked(text: str) -> str:
 
 
 def encode_texts(docs: DataFrame, pieces: Pieces, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """``doc_id, ids`` for every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id, ids, text_sha256`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    The ids are those of the SentencePiece library, except that a mark ``▁`` in the text itself is kept as
+    ``text_sha256`` is a digest of the text decoded from the ids.  The ids are those of the SentencePiece library, except that a mark ``▁`` in the text itself is kept as
     bytes instead of turning into a space.  NULL and empty texts have no ids.  Repeated rows are encoded
     each; NULL ``doc_id`` values are passed through.  Other columns are ignored.
     """
@@ -251,11 +256,14 @@ def encode_texts(docs: DataFrame, pieces: Pieces, chunk_chars: int = CHUNK_CHARS
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _worker_copy(shared)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [codec.encode(_marked(t.as_py())) for t in batch.column("text")]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            digests = [hashlib.sha256(codec.decode(i)).hexdigest() for i in ids]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(digests, pa.string())],
+                                  ["doc_id", "ids", "text_sha256"])
 
-    short = texts.where(F.char_length("text") <= chunk_chars).mapInArrow(whole, f"doc_id {id_type}, ids array<int>")
+    short = texts.where(F.char_length("text") <= chunk_chars).mapInArrow(
+        whole, f"doc_id {id_type}, ids array<int>, text_sha256 string")
 
     layout = pa.schema([("text_key", pa.string()), ("chunk", pa.int32()), ("start", pa.int32()), ("stop", pa.int32()),
                         ("part", pa.binary()), ("matrix", pa.list_(pa.list_(pa.float64())))])
@@ -300,17 +308,17 @@ def encode_texts(docs: DataFrame, pieces: Pieces, chunk_chars: int = CHUNK_CHARS
         trace, "text_key string, chunk int, ids array<int>")
     joined = traced.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
     long = giant.select("doc_id", "text_key").join(joined, "text_key").select("doc_id", F.flatten("parts.ids").alias("ids"))
-    return short.unionByName(long)
+    return short.unionByName(decode_ids(long, pieces).select("doc_id", "ids", F.sha2("text", 256).alias("text_sha256")))
 
 
 def decode_ids(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with the ``text`` that the ids stand for; NULL ids give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(pieces.texts)
+    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [b"".join(map(shared.value.__getitem__, ids or ()))[1:].decode("utf-8", "replace")
-                     for ids in (x.as_py() for x in batch.column("ids"))]
+        codec = _worker_copy(shared)
+        for batch in small_batches(batches):
+            texts = [codec.decode(np.array(ids.as_py() or (), np.int32)).decode("utf-8", "replace") for ids in batch.column("ids")]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
@@ -320,8 +328,7 @@ def decode_ids(encoded: DataFrame, pieces: Pieces) -> DataFrame:
 def encoded_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id, n_tokens, ids, text_sha256``: each text's pieces and a digest of the text decoded from them."""
     pieces = Pieces.load(model_path)
-    return decode_ids(encode_texts(docs, pieces), pieces).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("text_sha256"))
+    return encode_texts(docs, pieces).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "text_sha256")
 
 
 def piece_ids(spark: SparkSession, base: str) -> DataFrame:
