@@ -33,7 +33,7 @@ FEATURE_BITS = 17
 #: into consecutive words of this length.
 WORD_CHARS = 16
 #: Characters handled at once within a task.
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 1_000_000
 UNKNOWN = "und"
 
 _WORD = re.compile(rf"[^\W\d_]{{1,{WORD_CHARS}}}")
@@ -202,7 +202,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             yield pd.DataFrame({"lang_pred": labels, "score": shares})
 
     columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*columns, label("text").alias("_label")).select(*columns, "_label.lang_pred", "_label.score")
+    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+    return docs.select(*columns, label(lettered).alias("_label")).select(*columns, "_label.lang_pred", "_label.score")
 
 
 def held_out() -> Column:

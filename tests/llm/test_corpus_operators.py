@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from strata.llm import (exact_dedup, language_id, near_copies, nearest_vectors, page_text, personal_data, piece_codec,
-                        secret_ledger, source_mix, token_files)
+                        secret_ledger, source_mix, token_files, word_ids)
 from strata.llm.common import Stage
 from strata.sources.storage import Workspace
 
@@ -281,3 +281,63 @@ def test_page_text_leaves_the_template_out(spark):
 def test_page_text_is_whole(page, text):
     blocks = page_text.read_blocks(page)
     assert page_text.main_text(blocks, page_text.article_path(blocks)) == text
+
+
+def test_token_ids_equal_the_library_for_words_of_any_script():
+    import random
+
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    with open(model_path("word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = word_ids.WordIds(model := f.read())
+    draw = random.Random(5)
+    letters = "abzAZ\u00e9\u00c9\u00df\u0141\u00f3\u0179\u0391\u03b1\u03ae\u041c\u043e\u0451 \u6f22 09'-.!"
+    texts = ["\u041c\u043e\u0441\u043a\u0432\u0430", "\u0391\u03b8\u03ae\u03bd\u03b1 x", "\u0141\u00d3D\u0179, \u00c9CLAIR"]
+    texts += ["".join(draw.choices(letters, k=draw.randrange(30))) for _ in range(500)]
+    library = Tokenizer.from_str(model)
+    for text, ids in zip(texts, encoder.encode(pa.array(texts))):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_certain_personal_data_equals_plain_patterns():
+    def plain(text):
+        parts = lambda m: all(int(p[-9:]) < 256 and not p[:-9].strip("0") for p in m[0].split("."))
+        digits = lambda m: re.sub(r"\D", "", m[0])
+        luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+        rules = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True), (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", parts),
+                 (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+                 (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)]
+        return [(k, m.start(), m.end()) for k, (rule, holds) in enumerate(rules) for m in re.finditer(rule, text) if holds(m)]
+
+    import random
+
+    draw = random.Random(3)
+    texts = [t or "" for t in TEXTS] + ["".join(draw.choices("01234.+-@ ()ab", k=60)) for _ in range(3000)]
+    for text in texts + ["1.2.3.4.5.6.7.8", "0001.2.3.255", "a@b@c.d@e.f"]:
+        assert personal_data.sure_spans(text) == plain(text), text
+
+
+def test_personal_data_in_huge_texts_takes_seconds():
+    import time
+
+    start = time.monotonic()
+    assert personal_data.sure_spans("0" * 5000 + "10.2.3.4")[0] == (1, 0, 5008)
+    personal_data.sure_spans("7" * 1_000_000)
+    # Made-up numbers, a certain and a loose one in every line.
+    many = "+1 (212) 736-5000, 212-736-5000\n" * 20_000
+    sure = personal_data.sure_spans(many)
+    assert len(sure) == len(personal_data._candidates(many, sure)) == 20_000
+    assert time.monotonic() - start < 20
+
+
+def test_national_numbers_follow_number_plans():
+    votes = lambda text: personal_data._describe(text, 3, 0, len(text), False)[0] >> 1 & 1
+    assert [votes(n) for n in ("212-736-5000", "017-555-7713", "+49 30 1234567", "211-736-5000", "112-736-5000", "+999 123456")] == [
+        1, 1, 1, 0, 0, 0]
+
+
+def test_texts_without_letters_have_no_language(spark, docs):
+    model = language_id.fit(["the cat sat on the mat"] * 5 + ["le chat est sur le lit"] * 5, ["en"] * 5 + ["fr"] * 5)
+    rows = spark.createDataFrame([("\u00bd 3", 1), ("\u2461 7", 1), ("the cat", 1), ("", 1), (None, 1)], "text string, score int")
+    assert [r.lang_pred for r in language_id.identify(rows, model).collect()] == ["und", "und", "en", "und", "und"]

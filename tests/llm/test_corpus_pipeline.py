@@ -28,6 +28,19 @@ def test_the_mix_uses_each_row_by_itself(spark):
     assert texts(corpus_pipeline.mix(spark, spark.createDataFrame(rows, SCHEMA), "")) == sorted(r[1] for r in rows)
 
 
+def test_columns_named_like_helpers_do_not_matter(spark):
+    rows = [(i, t, "en", "a", 1, 1, 1) for i, t in enumerate([LONG, LONG + " ", "one two three"])]
+    docs = spark.createDataFrame(rows, SCHEMA + ", row_key int, copies int, use int")
+    assert corpus_pipeline.drop_copies(spark, docs, "").count() == 2
+    assert corpus_pipeline.mix(spark, docs, "").columns == docs.columns
+
+
+def test_every_stage_takes_an_empty_table(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, "").count() == 0
+
+
 def test_texts_stay_when_no_document_names_its_language(spark):
     rows = [(1, "some text", None, "a"), (None, "\u6f22\u5b57", None, "a"), (3, "123 !", None, "a"), (4, None, None, "a")]
     found = corpus_pipeline.keep_identified(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
