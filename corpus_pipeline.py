@@ -15,19 +15,16 @@ from strata.llm import exact_dedup, language_id, near_copies, piece_codec, sourc
 from strata.llm.common import Stage, read_input
 
 
-#: The key of a row; ``doc_id`` may be NULL or shared by different texts.
-ROW = "row_key"
+#: The key of a row, since ``doc_id`` may be NULL or shared by different texts.  The name is reserved.
+ROW = "_corpus_row"
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique key in every row, stored so that it stays the same however often it is read.
-
-    Keys ascend with ``doc_id``, NULL last, so the smallest ``doc_id`` still wins where copies are equally good.
-    """
+    """``docs`` with the row keys that the first stage gave them.  Documents from elsewhere get theirs here and are
+    stored, so that keys stay the same however often they are read."""
     if ROW in docs.columns:
         return docs
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return Stage(docs.sparkSession, "row-keys").write(ordered.withColumn(ROW, F.monotonically_increasing_id()))
+    return Stage(docs.sparkSession, "row-keys").write(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
@@ -40,12 +37,14 @@ def _kept(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that hold no letters.  Missing labels are filled in, if any document names its language."""
-    docs = with_row_keys(docs)
+    """Drop documents that hold no letters.  Missing labels are filled in, if any document names its language.
+
+    The kept rows get their keys, which hold from when the result is stored."""
     model = language_id.train(docs, ~language_id.held_out())
     found = language_id.identify(docs.where(F.col("text").rlike(r"\p{L}")), model)
     known = F.nullif("lang_pred", F.lit(language_id.UNKNOWN))
-    return found.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
+    columns = [c for c in docs.columns if c != ROW]
+    return found.withColumn("lang", F.coalesce("lang", known)).select(*columns, F.monotonically_increasing_id().alias(ROW))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -66,9 +65,8 @@ def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     Repeated documents share their row key, so it is left out from here on."""
     keyed = with_row_keys(docs)
     copies = source_mix.mix_sources(_by_row(keyed).withColumn("sources", F.array("source"))).where("copies > 0")
-    mixed = keyed.join(copies.select(F.col("doc_id").alias(ROW), "copies"), ROW)
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
-        [c for c in docs.columns if c != ROW])
+    uses = copies.select(F.col("doc_id").alias(ROW), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("use"))
+    return keyed.join(uses.select(ROW), ROW).select([c for c in docs.columns if c != ROW])
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
