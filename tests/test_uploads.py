@@ -7,7 +7,7 @@ import duckdb
 import pyarrow.parquet as pq
 
 from strata.plans import uploads
-from strata.plans.screening import CLEAN_SQL_TEMPLATE
+from strata.plans.screening import clean_sql
 from strata.sources.csv import read_csv
 from strata.sources.storage import Workspace
 from strata.sources.tables import ITEM_COLUMNS, SCREENING_ANSWER_COLUMNS
@@ -118,7 +118,7 @@ def test_all_channels_clean_matches_sql_over_both_channels(spark):
     answers = ", ".join(SCREENING_ANSWER_COLUMNS)
     source = (f"(SELECT taken_at, {answers} FROM screenings UNION ALL "
               f"SELECT CAST(NULL AS TIMESTAMPTZ) AS taken_at, {answers} FROM parsed)")
-    expected = con.execute(CLEAN_SQL_TEMPLATE.format(source=source)).fetchall()
+    expected = con.execute(clean_sql(source)).fetchall()
     got = uploads.all_channels_clean(spark, base)
     assert normalized(tuple(r) for r in got.collect()) == normalized(expected)
 
