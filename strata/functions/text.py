@@ -20,8 +20,8 @@ MISSING_MARKERS = ("?",)
 _MAX_LEN = 2**31 - 1
 # An optionally signed run of digits, nothing else.
 _INTEGER = r"^[+-]?[0-9]+\z"
-# An optionally signed decimal number: digits with an optional fraction, or a bare fraction.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# An optionally signed decimal number: digits, and a fraction with digits of its own if there is a point.
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -72,7 +72,8 @@ def integer_text(c: str | Column) -> Column:
 
 
 def decimal_text(c: str | Column) -> Column:
-    """The space-trimmed text as a double when it is a decimal number such as ``25.0``, else NULL."""
+    """The space-trimmed text as a double when it is a decimal number such as ``25.0``, else NULL.
+    A point needs digits on both sides, so ``25.`` and ``.5`` are no numbers."""
     t = F.trim(_col(c))
     return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
 

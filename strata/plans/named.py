@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import utc_date
+from strata.functions.numbers import mean_half_up, pct_half_up
 from strata.operators.keys import add_row_id
 from strata.operators.star import build_dimension, lookup_key
 from strata.plans.bronze import RAW_TABLE, run_start
 from strata.plans.factors import association
 from strata.plans.gold import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, dimension
 from strata.plans.pipeline import gold_star_build, run_refresh
-from strata.plans.screening import with_clean_sql
+from strata.plans.screening import AGE_BAND_SQL, with_clean_sql
 from strata.plans.silver import CLEAN_TABLE, write_clean
 from strata.sources.storage import Workspace, name_table
 from strata.sources.tables import InputTables
@@ -25,6 +26,19 @@ STAR_TABLES = [*(d.name for d in DIMENSIONS), FACT_TABLE]
 FACTORS = {"age_band": "age_band", "gender": "gender", "jaundice": "jaundice", "family_history": "family_history",
            "ethnicity": "ethnicity", "country": "country", "respondent": "respondent", "used_app_before": "used_app_before"}
 
+#: The star with test dates has a schema of its own, so that it can lie beside the plain one.
+TIME_TABLE, TIME_STAR_SCHEMA = "dim_time", "screening_star_time"
+#: The segment questions: grouping columns, and whether the mean score is asked.
+SEGMENTS = {
+    "age_gender": (["age_band", "gender"], False),
+    "family_history": (["family_history"], False),
+    "jaundice": (["jaundice"], False),
+    "respondent": (["respondent"], True),
+    "country": (["country"], False),
+    "prior_app_use": (["used_app_before"], True),
+    "age_band": (["age_band"], False),
+}
+
 
 def star_associations(spark: SparkSession, schema: str = STAR_SCHEMA) -> DataFrame:
     """How strongly each respondent factor goes with a positive screening, from the star stored
@@ -89,7 +103,7 @@ def star_time_dimension(spark: SparkSession, base: str, ws: Workspace | None = N
     date = F.col("test_date")
     time = ws.write(build_dimension(clean, ["test_date"], "time_id", ["test_date"], {
         "year": lambda d: F.year(date), "quarter": lambda d: F.quarter(date), "month": lambda d: F.month(date),
-        "weekday": lambda d: F.weekday(date) + 1}), "dim_time")
+        "weekday": lambda d: F.weekday(date) + 1}), TIME_TABLE)
     fact = lookup_key(clean, time, ["test_date"], "time_id")
     for spec in DIMENSIONS:
         stored = ws.write(dimension(clean, spec, tables.age_bands), spec.name)
@@ -100,9 +114,56 @@ def star_time_dimension(spark: SparkSession, base: str, ws: Workspace | None = N
         "time_id", "test_date", "year", "quarter", "month", "weekday", "screenings")
 
 
+def star_rates(spark: SparkSession, schema: str = TIME_STAR_SCHEMA) -> DataFrame:
+    """Every segment question by quarter of the test date, from the star stored under ``schema``.
+
+    Facts are first counted per combination of dimension members, so that the seven questions are
+    asked of those counts and no raw or clean row is read again.
+    """
+    time = spark.table(f"{schema}.{TIME_TABLE}").select("time_id", F.trunc("test_date", "quarter").alias("quarter_start"))
+    ids = [d.id_col for d in DIMENSIONS]
+    counts = spark.table(f"{schema}.{FACT_TABLE}").join(time, "time_id").groupBy("quarter_start", *ids).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if("is_positive").alias("positives"),
+        F.sum(F.col("score").cast("long")).alias("score_sum"), F.count("score").alias("scores"))
+    for spec in DIMENSIONS:
+        counts = counts.join(spark.table(f"{schema}.{spec.name}"), spec.id_col)
+    text = lambda columns, i: (F.col(columns[i]).cast("string") if i < len(columns) else F.lit(None).cast("string"))
+    segments = F.array(*[F.struct(F.lit(question).alias("question"), text(columns, 0).alias("group_1"),
+                                  text(columns, 1).alias("group_2"), F.lit(scored).alias("scored"))
+                         for question, (columns, scored) in SEGMENTS.items()])
+    measures = ["total", "positives", "score_sum", "scores"]
+    found = counts.select("quarter_start", *measures, F.inline(segments)).groupBy(
+        "question", "quarter_start", "group_1", "group_2", "scored").agg(*[F.sum(m).alias(m) for m in measures])
+    mean = F.when(F.col("scored"), mean_half_up(F.col("score_sum"), F.col("scores")))
+    return found.select("question", "quarter_start", "group_1", "group_2", "total", "positives", mean.alias("mean_score"),
+                        pct_half_up(F.col("positives"), F.col("total")).alias("pct_positive"))
+
+
+def stored_star_rates(spark: SparkSession, base: str, ws: Workspace | None = None) -> DataFrame:
+    """Store the star schema with test dates under names, then answer all segment questions from it."""
+    ws = ws or Workspace.fresh(spark, "star-rates")
+    star_time_dimension(spark, base, ws)
+    for table in [*STAR_TABLES, TIME_TABLE]:
+        name_table(ws, table, TIME_STAR_SCHEMA)
+    return star_rates(spark)
+
+
 # DuckDB statements for the same results.
 STAR_TIME_DIMENSION_SQL = with_clean_sql("""
 SELECT row_number() OVER (ORDER BY d NULLS FIRST) AS time_id, d AS test_date, year(d) AS year, quarter(d) AS quarter,
        month(d) AS month, isodow(d) AS weekday, n AS screenings
 FROM (SELECT CAST(taken_at AT TIME ZONE 'UTC' AS DATE) AS d, count(*) AS n FROM clean GROUP BY 1)
 """)
+
+
+def _segment_sql(question: str, columns: list[str], scored: bool) -> str:
+    first, second = (f"CAST({c} AS VARCHAR)" for c in [*columns, "NULL"][:2])
+    mean = "floor(avg(CAST(score AS DECIMAL(18, 6))) * 100 + 0.5) / 100" if scored else "CAST(NULL AS DOUBLE)"
+    return f"""SELECT '{question}' AS question, CAST(date_trunc('quarter', taken_at AT TIME ZONE 'UTC') AS DATE) AS quarter_start,
+       {first} AS group_1, {second} AS group_2, count(*) AS total, count(*) FILTER (WHERE is_positive) AS positives,
+       {mean} AS mean_score, (2000 * count(*) FILTER (WHERE is_positive) + count(*)) // (2 * count(*)) / 10 AS pct_positive
+FROM banded GROUP BY ALL"""
+
+
+STORED_STAR_RATES_SQL = with_clean_sql(f""", banded AS (SELECT *, {AGE_BAND_SQL} AS age_band FROM clean)
+""" + "\nUNION ALL\n".join(_segment_sql(question, *segment) for question, segment in SEGMENTS.items()))

@@ -15,7 +15,7 @@ from strata.operators.rates import finish_rates, rate_aggregates
 from strata.plans.bronze import run_start
 from strata.plans.gold import denormalize, write_star
 from strata.plans.quality import CLEAN_CATEGORIES, RAW_CATEGORIES, RAW_PROFILED
-from strata.plans.screening import MARKED_COLUMNS, clean_screenings
+from strata.plans.screening import CLEAN_COLUMNS, MARKED_COLUMNS
 from strata.plans.silver import write_clean
 from strata.sources.storage import Workspace
 from strata.sources.tables import DELIVERY_COLUMNS, InputTables
@@ -118,4 +118,5 @@ def quality_report(spark: SparkSession, base: str, ws: Workspace | None = None)
     """Run every quality check on the raw rows and the clean rows and store one report table."""
     ws = ws or Workspace.fresh(spark, "quality")
     raw = InputTables(spark, base).screenings
-    return ws.write(quality_figures(raw, clean_screenings(raw)), "quality_report")
+    clean, _ = write_clean(raw, ws, run_start())
+    return ws.write(quality_figures(raw, clean.select(CLEAN_COLUMNS)), "quality_report")

@@ -82,6 +82,14 @@ STRIP_QUOTES_SQL = (
     + ", ".join(f"trim(regexp_replace({c}, '^''|''$', '', 'g'), ' ') AS {c}" for c in QUOTED_COLUMNS)
     + f") FROM (SELECT {_STEP1} FROM screenings))")
 
+CANONICALIZE_CATEGORY_SQL = (
+    "SELECT * REPLACE (CASE WHEN lower(ethnicity) = 'others' THEN 'Others' ELSE ethnicity END AS ethnicity) "
+    f"FROM ({STRIP_QUOTES_SQL})")
+
+PARSE_BOOLEAN_SQL = ("SELECT * REPLACE (lower(gender) AS gender, " + ", ".join(
+    f"CASE WHEN lower({c}) IN ('yes', 'y', '1') THEN true WHEN lower({c}) IN ('no', 'n', '0') THEN false END AS {c}"
+    for c in BOOLEAN_COLUMNS) + f") FROM ({CANONICALIZE_CATEGORY_SQL})")
+
 BAND_NUMERIC_SQL = with_clean_sql(f"SELECT *, {AGE_BAND_SQL} AS age_band FROM clean")
 
 SURROGATE_KEYS_SQL = with_clean_sql(

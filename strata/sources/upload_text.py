@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.cleaning import cast_columns
+
 BOM = "﻿"
 
 # One field with the comma before it (the line gets one in front): a wholly double-quoted
@@ -94,8 +96,8 @@ def parse_lines(lines: DataFrame, columns: Sequence[str], int_columns: Sequence[
               .when(F.col("_width").isNull(), "no_header")
               .when(F.col("_count") != F.col("_width"), "field_count")
               .when(~ints_ok, "bad_integer"))
-    return texts.select(F.col(file_col), F.col(line_no_col), reason.alias("reason"),
-                        *[(F.col(c).try_cast("int") if c in int_columns else F.col(c)).alias(c) for c in columns])
+    typed = cast_columns(texts.withColumn("reason", reason), dict.fromkeys(int_columns, "int"), strict=False)
+    return typed.select(file_col, line_no_col, "reason", *columns)
 
 
 def parsed_rows(parsed: DataFrame, columns: Sequence[str], file_col: str = "source_file",

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from strata.operators.merge import anti_join_null_safe
@@ -33,12 +34,18 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 def screening_stream(spark: SparkSession, base: str, table: str = "screenings",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Screening rows as a file stream with the declared schema.
+    """Screening rows as a file stream with the declared schema."""
+    return table_stream(spark, base, table, SCREENING_SCHEMA, max_files_per_trigger)
+
+
+def table_stream(spark: SparkSession, base: str, table: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """An input table as a file stream.
 
     ``base/<table>.parquet`` may be a folder that deliveries land in (each new file is
     picked up by the next run) or a single file in ``base``.
     """
-    reader = spark.readStream.schema(SCREENING_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder = f"{base.rstrip('/')}/{table}.parquet"

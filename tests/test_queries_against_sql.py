@@ -2,9 +2,10 @@
 
 import pytest
 
-from strata.plans import (analysis, corrections, deliveries, factors, gold, incremental, named, pipeline, quality, silver,
-                          steps, uploads)
+from strata.plans import (analysis, corrections, deliveries, exchange, factors, gold, history, incremental, named, pipeline,
+                          quality, release, silver, steps, uploads)
 from strata.streaming import jobs as streaming
+from strata.streaming import silence
 from tests.helpers import assert_same_rows, data_dir
 
 CHECKED = {
@@ -73,6 +74,15 @@ CHECKED = {
     "country_case_mix": (factors.country_case_mix, factors.COUNTRY_CASE_MIX_SQL),
     "item_analysis": (factors.item_analysis, factors.ITEM_ANALYSIS_SQL),
     "star_time_dimension": (named.star_time_dimension, named.STAR_TIME_DIMENSION_SQL),
+    "csv_ingest": (exchange.csv_ingest, exchange.CSV_INGEST_SQL),
+    "canonicalize_category": (steps.canonicalize_category, steps.CANONICALIZE_CATEGORY_SQL),
+    "parse_boolean": (steps.parse_boolean, steps.PARSE_BOOLEAN_SQL),
+    "stored_star_rates": (named.stored_star_rates, named.STORED_STAR_RATES_SQL),
+    "line_history_as_of": (history.line_history_as_of, history.LINE_HISTORY_AS_OF_SQL),
+    "rate_restatements": (history.rate_restatements, history.RATE_RESTATEMENTS_SQL),
+    "referral_list": (release.referral_list, release.REFERRAL_LIST_SQL),
+    "anonymous_release": (release.anonymous_release, release.ANONYMOUS_RELEASE_SQL),
+    "silent_sites": (silence.silent_sites, silence.SILENT_SITES_SQL),
 }
 
 # Checked on the copy with NULLs, repeated rows and repeated keys as well.
@@ -81,7 +91,9 @@ ON_ODD_ROWS = ["silver_clean", "rate_by_age_gender", "rate_by_respondent", "top_
                "quarantine_invalid_rows", "country_spelling_variants", "rapid_resubmissions",
                "file_reconciliation", "correction_upsert", "streaming_hourly_screenings",
                "resent_file_changes", "site_quality_trend", "tests_counted_once", "missing_answer_patterns",
-               "country_case_mix", "item_analysis", "star_time_dimension"]
+               "country_case_mix", "item_analysis", "star_time_dimension", "csv_ingest", "canonicalize_category",
+               "parse_boolean", "stored_star_rates", "line_history_as_of", "rate_restatements", "referral_list",
+               "anonymous_release"]
 
 
 @pytest.mark.parametrize("name", sorted(CHECKED))
