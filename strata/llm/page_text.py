@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import read_input
+from strata.llm.common import Stage, read_input, small_batches
 
-#: Shares into which the pages of each host are dealt.
-HOST_SHARES = 32
+#: Pages of one host that a task reads at most; fewer if that is more than one in ``ALL_SHARES`` of all pages.
+HOST_PAGES = 5000
+ALL_SHARES = 400
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>|<[a-z/!?][^>]*(?:>|\Z)",
@@ -31,13 +32,16 @@ _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^
 #: Elements whose content is no text of the page, with their end tags.  Without an end tag, only those in
 #: ``ENDLESS`` run to the end of the page; of the others just the start tag is left out.
 HIDDEN = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in
-          "script style noscript template textarea select svg iframe title".split()}
+          "script style noscript template textarea select button svg iframe title".split()}
 ENDLESS = frozenset("script style textarea".split())
 #: Elements that hold other blocks, and so can hold an article.
 CONTAINERS = frozenset("html body main article section div td nav header footer aside form".split())
 #: Elements that stand apart from the text around them.
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th blockquote pre "
                                 "figure figcaption hr address fieldset details summary center".split())
+#: Elements that end where one of these starts beside them.
+IMPLIED_ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
+                "th": {"td", "th", "tr"}}
 #: Elements and words in class or id names that mark what is not the article.
 SIDE_TAGS = frozenset("nav header footer aside form".split())
 SIDE_WORDS = frozenset(
@@ -49,6 +53,9 @@ SIDE_WORDS = frozenset(
 LAYOUT_WORDS = frozenset(
     "area articles bar block bottom box btn button buttons container fixed icons inner item items left links list "
     "main outer panel posts primary right secondary site slot sticky thread top wrap wrapper".split())
+#: Words that tell what a compound is about when they end it, as in ``user-comments``.
+SIDE_ENDINGS = frozenset("ads advert adverts breadcrumb breadcrumbs comment comments disqus footer menu modal navbar newsletter "
+                         "pagination popup replies sidebar toolbar widget".split())
 _WHOLE = frozenset("html body main article".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -58,10 +65,11 @@ def _names(more: str) -> list[str]:
 
 
 def _is_side_name(name: str) -> bool:
-    """Whether a class or id is a side word or a compound of side and layout words only: ``related-posts``
-    is, ``related-work`` is not."""
+    """Whether a class or id is a side word, a compound of side and layout words only, or one that ends in a
+    telling word: ``related-posts`` and ``user-comments`` are, ``related-work`` is not."""
     words = [w for w in re.split(r"[-_\d]+", name) if w]
-    return not SIDE_WORDS.isdisjoint(words) and all(w in SIDE_WORDS or w in LAYOUT_WORDS for w in words)
+    return not SIDE_WORDS.isdisjoint(words) and (words[-1] in SIDE_ENDINGS or all(
+        w in SIDE_WORDS or w in LAYOUT_WORDS for w in words))
 
 
 def _is_side(tag: str, names: list[str]) -> bool:
@@ -71,7 +79,7 @@ def _is_side(tag: str, names: list[str]) -> bool:
 def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """The page's blocks outside menus and the like: containers around them, text, linked characters."""
     found: list[tuple[tuple[str, ...], str, int]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, its step in a path, whether it is aside from the article
+    stack: list[tuple[str, str, bool]] = []  # tag, its step in a path if a container, whether it is aside from the article
     text: list[str] = []
     linked, in_link, heading, at = 0, False, False, 0
     unended: set[str] = set()  # hidden elements without any further end tag
@@ -81,7 +89,7 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if line:
-            path = tuple(step for _, step, _ in stack)
+            path = tuple(step for _, step, _ in stack if step)
             aside = [tag for tag, _, side in stack if side]
             in_article = any(tag in ("article", "main") for tag, _, _ in stack)
             if not aside or aside == ["header"] and heading and in_article:
@@ -111,18 +119,20 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         elif tag in BLOCKS:
             end_block()
             heading = tag in _HEADINGS and not m["close"]
-            if tag in CONTAINERS:
-                if not m["close"]:
-                    if empty:
-                        continue
+            if not m["close"]:
+                while stack and tag in IMPLIED_ENDS.get(stack[-1][0], ()):
+                    stack.pop()
+                if not empty and tag != "hr":
                     names = _names(m["more"])
-                    step = ".".join([tag, *sorted({re.sub(r"\d+", "0", n) for n in names})])
+                    step = ".".join([tag, *sorted({re.sub(r"\d+", "0", n) for n in names})]) if tag in CONTAINERS else ""
                     stack.append((tag, step, _is_side(tag, names)))
-                else:
-                    for i in range(len(stack) - 1, -1, -1):
-                        if stack[i][0] == tag:
-                            del stack[i:]
-                            break
+            else:
+                for i in range(len(stack) - 1, -1, -1):
+                    if stack[i][0] == tag:
+                        del stack[i:]
+                        break
+                    if stack[i][1] and stack[i][0] != "td" and tag not in CONTAINERS:
+                        break  # a stray end tag does not end what its container is in
     text.append(page[at:])
     end_block()
     return found
@@ -156,13 +166,13 @@ def main_text(blocks: list[tuple[tuple[str, ...], str, int]], path: str | None)
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         paths = [article_path(read_blocks(page.as_py() or "")) for page in batch.column("html")]
         yield pa.record_batch([batch.column("host"), pa.array(paths, pa.string())], ["host", "path"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = [main_text(read_blocks(page.as_py() or ""), path.as_py())
                  for page, path in zip(batch.column("html"), batch.column("path"))]
         yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
@@ -178,12 +188,18 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    votes = pages.select("host", "html").mapInArrow(_vote, "host string, path string").where("path IS NOT NULL")
-    votes = votes.groupBy("host", "path").count()
-    winners = votes.groupBy("host").agg(F.min(F.struct((-F.col("count")).alias("votes"), "path")).alias("best"))
+    votes = pages.select("host", "html").mapInArrow(_vote, "host string, path string").groupBy("host", "path").count()
+    votes = Stage(pages.sparkSession, "page-text").write(votes, "votes")
+    by_votes = F.when(F.col("path").isNotNull(), F.struct((-F.col("count")).alias("votes"), "path"))
+    hosts = votes.groupBy("host").agg(F.min(by_votes).alias("best"), F.sum("count").alias("pages"))
+    each = votes.agg(F.least(F.lit(HOST_PAGES), F.ceil(F.sum("count") / ALL_SHARES)).alias("each")).scalar()
+    hosts = hosts.select("host", "best.path", F.ceil(F.col("pages") / each).cast("int").alias("shares"))
     # The pages of a busy host are dealt over many tasks, so its one short row of the winning path is repeated.
-    winners = winners.select("host", "best.path", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))).alias("share"))
-    dealt = pages.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_SHARES)).cast("int"))
+    # There is at most one busy host for HOST_PAGES pages, or ALL_SHARES of them.
+    winners = hosts.select("host", "path", F.explode(F.sequence(F.lit(1), "shares")).alias("share"))
+    busy = hosts.where("shares > 1").select("host", "shares")
+    share = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shares", F.lit(1))).cast("int") + 1
+    dealt = pages.join(F.broadcast(busy), "host", "left").withColumn("share", share)
     placed = dealt.join(winners, ["host", "share"], "left").select("page_id", "url", "html", "path")
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
     texts = placed.mapInArrow(_extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")

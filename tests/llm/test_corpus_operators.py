@@ -341,3 +341,27 @@ def test_texts_without_letters_have_no_language(spark, docs):
     model = language_id.fit(["the cat sat on the mat"] * 5 + ["le chat est sur le lit"] * 5, ["en"] * 5 + ["fr"] * 5)
     rows = spark.createDataFrame([("\u00bd 3", 1), ("\u2461 7", 1), ("the cat", 1), ("", 1), (None, 1)], "text string, score int")
     assert [r.lang_pred for r in language_id.identify(rows, model).collect()] == ["und", "und", "en", "und", "und"]
+
+
+@pytest.mark.parametrize("side", [
+    '<ol class="comment-list"><li>Nice!<li>I agree.</ol>', '<p class="advert">Buy now', '<p class="advert">Buy <b>now</b></p>',
+    '<ul class="share"><li>Post<ul><li>Send</ul><li>Print</ul>', '<section id="user-comments"><p>First!</section>',
+    '<button>Subscribe</button>', '<table class="sidebar"><tr><td>Links<td>More</table>', '<ul><li class="ad">Buy</ul>'])
+def test_page_text_leaves_out_side_blocks_of_any_element(side):
+    # Made-up pages.
+    page = f'<body><div class="post"><h1>Title</h1><p>One.{side}<p>Two.<ul><li>Three<li>Four</ul></p></div></body>'
+    assert page_text.main_text(page_text.read_blocks(page), None) == "Title\nOne.\nTwo.\nThree\nFour"
+
+
+@pytest.mark.parametrize("name", ["related-work", "cookie-recipes", "share-prices", "search-methods", "article-header"])
+def test_page_text_keeps_chapters_with_such_words_in_their_names(name):
+    page = f'<article><p>One.</p><section id="{name}"><h2>Chapter</h2><p>Two.</p></section></article>'
+    assert page_text.main_text(page_text.read_blocks(page), None) == "One.\nChapter\nTwo."
+
+
+def test_pages_of_busy_hosts_are_read_whole(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "HOST_PAGES", 3)
+    # Made-up pages of one busy and one quiet host, and of none.
+    rows = [(i, f"http://{'busy' if i < 40 else 'quiet'}.org/{i}" if i < 45 else None, f"<div class=x><p>Text {i}</div>") for i in range(47)]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in found) == [(i, f"Text {i}") for i in range(47)]
