@@ -26,8 +26,9 @@ MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 #: Bytes of text that are sorted at once; longer documents are cut between words.
 SLICE_BYTES = 8 << 20
-#: Shares (words times sources) that one task compares.
-CELLS = 2_000_000
+#: Shares (words times sources) that one task compares, and how many at least for each pair of sources.
+CELLS = 100_000
+CELLS_PER_PAIR = 10
 
 _COUNTS = "lang string, source string, term string, count long, docs long"
 
@@ -221,7 +222,9 @@ def compare_sources(docs: DataFrame) -> DataFrame:
     shares = stage.write(shares, "shares")
 
     # Words are dealt over blocks, so that a task holds a bounded table of shares.
-    sizes = sources.groupBy("lang").agg((F.first("terms") * F.count("*") / CELLS).cast("long").alias("last"))
+    many = F.count("*")
+    cells = F.greatest(F.lit(CELLS), CELLS_PER_PAIR * many * many)
+    sizes = sources.groupBy("lang").agg((F.first("terms") * many / cells).cast("long").alias("last"))
     unused = sources.join(sizes, "lang").select(
         "lang", F.explode(F.sequence(F.lit(0), "last")).alias("block"), "source", F.lit(None).cast("string").alias("term"),
         _share(F.lit(0), F.col("total"), F.col("terms")).alias("share"))

@@ -50,6 +50,7 @@ def brute(rows, least, top):
 @pytest.mark.parametrize("cells", [source_terms.CELLS, 7])
 def test_differences_equal_plain_counting(spark, monkeypatch, cells):
     monkeypatch.setattr(source_terms, "CELLS", cells)
+    monkeypatch.setattr(source_terms, "CELLS_PER_PAIR", 1 if cells == 7 else 10)
     docs = spark.createDataFrame(ROWS, SCHEMA)
     found = [tuple(r) for r in compare_sources(docs).collect()]
     assert len(found) == len(set(found)) and set(found) == brute(ROWS, source_terms.MIN_DOCUMENTS, source_terms.TOP_TERMS)
