@@ -25,6 +25,8 @@ from strata.llm.common import read_input
 #: Documents of each language that the model is trained on, and the words taken from each of them.
 TRAIN_DOCS = 400
 TRAIN_WORDS = 120
+#: Shares of each language that are sampled on their own first.
+SHARES = 32
 #: Words of a training sequence; each is put together from pieces in several languages.
 SEQUENCE_WORDS = 60
 PIECE_WORDS = 20
@@ -179,9 +181,11 @@ def label_texts(texts: list[str | None], model: Model) -> tuple[list[str], list[
 def train(docs: DataFrame, usable: Column, docs_per_language: int = TRAIN_DOCS) -> Model:
     """Fit a model on a seeded sample of the ``usable`` documents that name their language."""
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-    chosen = chosen.where(F.col("place") <= docs_per_language).select("doc_id", "lang")
+    chosen = labelled.select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(SHARES)).alias("share"))
+    for keys in (["lang", "share"], ["lang"]):  # shares first, so that no task orders a whole language
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language)
+    chosen = chosen.select("doc_id", "lang")
     # A few hundred ids for each language.
     rows = labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("doc_id", "text", "lang").collect()
     rows.sort(key=lambda r: (r.doc_id, r.text))
