@@ -1,12 +1,13 @@
-"""Exact nearest neighbours by scanning all vectors against groups of queries.
+"""Nearest neighbours with a permutation index.
 
-The queries are few next to the vectors.  A group of them is sent to every task, which reads its share
-of the vectors once, in place, and keeps the nearest ones of each query.  The tasks' short lists are
-then merged.  No vector is passed over, so dense groups and near-ties come out right, and no vector
-is moved between tasks.
+A few hundred vectors that lie far apart serve as pivots.  Every vector is described by the order in which
+it sees them: vectors close to each other see them in nearly the same order.  Each block of vectors has an
+inverted file per pivot with the vectors that have it among their nearest.  A query reads the files of its
+own nearest pivots, ranks what it finds by footrule distance (how far the pivots' places differ in all), and
+measures the exact distance of the best ranked ones.
 
-Distances are first taken from one matrix product.  Whatever its rounding leaves in doubt is measured
-again from the differences.
+The queries are few next to the vectors.  A group of them is sent to every task, which searches its own
+blocks in place; the tasks' short lists are then merged.  No vector is moved between tasks.
 """
 
 from __future__ import annotations
@@ -21,9 +22,15 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import Stage, read_input
 
-#: Numbers in a group of queries that is sent to the tasks, and in a block of differences within a task.
+#: Numbers in a group of queries that is sent to the tasks.
 GROUP_NUMBERS = 1 << 21
-BLOCK_NUMBERS = 1 << 24
+#: Pivots (at most 256, so that a place among them fits a byte), and the seeded sample they are chosen from.
+PIVOTS = 256
+PIVOT_SAMPLE = 2048
+#: Inverted files that a vector is posted in, and those that a query reads.
+POSTED, READ = 8, 24
+#: The share of each block that is measured exactly for a query, and its least number of vectors.
+MEASURED, LEAST_MEASURED = 0.03, 100
 NEIGHBOURS = 10
 
 
@@ -33,57 +40,97 @@ def _usable() -> Column:
                       & F.exists("embedding", lambda x: x != 0), F.lit(False))
 
 
-def closest(query_ids: np.ndarray, queries: np.ndarray, blocks: Iterator[tuple[np.ndarray, np.ndarray]],
-            neighbours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query id, vector id and distance of each query's nearest other vectors in ``blocks`` of ids and vectors."""
-    at, ids, apart = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    reach = np.full(len(queries), np.inf)  # squared distance within which a vector can still be an answer
-    lengths = (queries ** 2).sum(axis=1)
-    for names, rows in blocks:
-        sizes = (rows ** 2).sum(axis=1)
-        step = max(1, BLOCK_NUMBERS // max(1, rows.size))
-        found = [(at, ids, apart)]
-        for start in range(0, len(queries), step):
-            own = slice(start, start + step)
-            rough = lengths[own, None] + sizes - 2 * queries[own] @ rows.T
-            limit = reach[own]
-            if len(rows) > neighbours:  # one more, as the query may be among them
-                limit = np.minimum(limit, np.partition(rough, neighbours, axis=1)[:, neighbours])
-            doubt = 8 * rows.shape[1] * np.finfo(float).eps * (lengths[own] + sizes.max(initial=0))
-            query, row = np.nonzero(~(rough > (limit + doubt)[:, None]))
-            query += start
-            other = query_ids[query] != names[row]
-            query, row = query[other], row[other]
-            found.append((query, names[row], np.sqrt(((rows[row] - queries[query]) ** 2).sum(axis=1))))
-        at, ids, apart = (np.concatenate(x) for x in zip(*found))
-        order = np.lexsort((ids, apart, at))
-        place = np.arange(len(order)) - np.searchsorted(at[order], at[order])
-        at, ids, apart = (x[order[place < neighbours]] for x in (at, ids, apart))
-        last = place[place < neighbours] == neighbours - 1
-        reach[at[last]] = apart[last] ** 2
-    return query_ids[at], ids, apart
+def spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
+    """Vectors of ``sample`` that lie far apart: always the one farthest from those chosen so far.
+
+    A dense group thus gets few pivots, however large it is, and does not blur the order of the others."""
+    chosen, apart = [0], ((sample - sample[0]) ** 2).sum(axis=1)
+    while len(chosen) < count and apart.max() > 0:
+        chosen.append(int(apart.argmax()))
+        apart = np.minimum(apart, ((sample - sample[chosen[-1]]) ** 2).sum(axis=1))
+    return sample[chosen]
+
+
+def pivot_places(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The place of every pivot in each vector's order from near to far."""
+    order = np.argsort((pivots ** 2).sum(axis=1) - 2 * rows @ pivots.T, axis=1, kind="stable")
+    places = np.empty(order.shape, np.uint8)
+    np.put_along_axis(places, order, np.arange(len(pivots), dtype=np.uint8)[None], axis=1)
+    return places
+
+
+class Block:
+    """Some vectors with an inverted file for each pivot."""
+
+    def __init__(self, ids: np.ndarray, rows: np.ndarray, places: np.ndarray):
+        self.ids, self.rows, self.places = ids, rows, places
+        pivot, self.posted = np.nonzero(places.T < POSTED)
+        self.files = np.searchsorted(pivot, np.arange(places.shape[1] + 1))
+
+    def candidates(self, places: np.ndarray, neighbours: int) -> np.ndarray:
+        """The vectors that see the pivots most like a query with these ``places``."""
+        most = max(LEAST_MEASURED, neighbours + 1, int(MEASURED * len(self.ids)))
+        found = np.zeros(len(self.ids), bool)
+        for pivot in np.flatnonzero(places < READ):
+            found[self.posted[self.files[pivot]:self.files[pivot + 1]]] = True
+        found = np.flatnonzero(found)
+        if len(found) < most:
+            found = np.arange(len(self.ids))
+        if len(found) > most:
+            seen = self.places[found]
+            footrule = (np.maximum(seen, places) - np.minimum(seen, places)).sum(axis=1, dtype=np.int32)
+            # What differs by less than a place per pivot is as good as tied, and ties at the cut stay.  So a group too
+            # dense to be told apart by its orders is measured as a whole.
+            found = found[footrule <= np.partition(footrule, most)[most] + len(places)]
+        return found
+
+    def search(self, name: int, query: np.ndarray, places: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and distances of the nearest vectors found for one query."""
+        found = self.candidates(places, neighbours)
+        found = found[self.ids[found] != name]
+        apart = np.sqrt(((self.rows[found] - query) ** 2).sum(axis=1))
+        best = np.lexsort((self.ids[found], apart))[:neighbours]
+        return self.ids[found][best], apart[best]
 
 
 def _matrix(column: pa.Array, rows: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
 
 
-def _scan(vectors: DataFrame, queries: pa.Table, neighbours: int) -> DataFrame:
+def _index(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """``vec_id, embedding`` and the ``places`` of the pivots."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                places = pivot_places(_matrix(batch.column("embedding"), batch.num_rows), pivots)
+                yield batch.append_column("places", pa.array([p.tobytes() for p in places], pa.binary()))
+
+    return vectors.select("vec_id", "embedding").mapInArrow(describe, "vec_id long, embedding array<double>, places binary")
+
+
+def _search(index: DataFrame, queries: pa.Table, pivots: np.ndarray, neighbours: int) -> DataFrame:
     """Each task's nearest vectors of the ``queries``."""
     wanted = queries.combine_chunks()
-    shared = vectors.sparkSession.sparkContext.broadcast((
-        wanted["vec_id"].to_numpy(), _matrix(wanted["embedding"].combine_chunks(), len(wanted))))
+    rows = _matrix(wanted["embedding"].combine_chunks(), len(wanted))
+    shared = index.sparkSession.sparkContext.broadcast((wanted["vec_id"].to_numpy(), rows, pivot_places(rows, pivots)))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = ((b.column("vec_id").to_numpy(), _matrix(b.column("embedding"), b.num_rows)) for b in batches if b.num_rows)
-        yield pa.record_batch([pa.array(x) for x in closest(*shared.value, blocks, neighbours)], ["query_id", "vec_id", "score"])
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                places = np.frombuffer(b"".join(batch.column("places").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+                block = Block(batch.column("vec_id").to_numpy(), _matrix(batch.column("embedding"), batch.num_rows), places)
+                found = [(name, *block.search(name, *query, neighbours)) for name, *query in zip(*shared.value)]
+                names = np.repeat([f[0] for f in found], [len(f[1]) for f in found])
+                yield pa.record_batch([pa.array(names, pa.int64()), pa.array(np.concatenate([f[1] for f in found])),
+                                       pa.array(np.concatenate([f[2] for f in found]))], ["query_id", "vec_id", "score"])
 
-    return vectors.select("vec_id", "embedding").mapInArrow(scan, "query_id long, vec_id long, score double")
+    return index.mapInArrow(search, "query_id long, vec_id long, score double")
 
 
 def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """``query_id, rank, vec_id, score``: the nearest other vectors of each query and their distance.
+    """``query_id, rank, vec_id, score``: the nearest other vectors found for each query and their distance.
 
+    Nearly all true neighbours are found (see the tests); in tables of up to :data:`LEAST_MEASURED` vectors, all.
     Distances are Euclidean, in double precision; ties go to the smaller ``vec_id``.  Vectors that are
     NULL, empty or zero, hold NULL or non-finite numbers, have no ``vec_id`` or another length than most
     take no part.  Of equal vectors only the first few ids can ever be an answer, so only those are
@@ -99,6 +146,9 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS)
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     answers = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= neighbours + 1).drop("copy")
     answers = stage.write(answers, "answers")
+    sample = answers.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).select("embedding").toArrow()
+    pivots = spread_pivots(_matrix(sample["embedding"].combine_chunks(), len(sample)), PIVOTS)
+    index = stage.write(_index(answers, pivots), "index")
     asked = stage.write(usable.where(is_query), "queries")
     groups = -(-asked.count() * usual.n // GROUP_NUMBERS)
     if not groups:
@@ -108,7 +158,7 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS)
     for i in range(groups):
         queries = asked.where(group == i).toArrow()
         if len(queries):
-            found.append(stage.write(_scan(answers, queries, neighbours), "found"))
+            found.append(stage.write(_search(index, queries, pivots, neighbours), "found"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order)).where(
         F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")

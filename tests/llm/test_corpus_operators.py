@@ -242,19 +242,30 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest_vectors.nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
-@pytest.mark.parametrize("spread", [1e-3, 1e-7])
-def test_nearest_vectors_in_a_dense_group_are_exact(spark, spread):
+@pytest.mark.parametrize("size, spread", [(1000, None), (4000, None), (12_000, None), (6000, 1e-2), (6000, 1e-3), (6000, 1e-7)])
+def test_the_index_finds_nearly_all_neighbours(spark, size, spread):
     rng = np.random.default_rng(3)
-    x = rng.normal(size=(3000, 16))
-    x[:1000] = x[0] + spread * rng.normal(size=(1000, 16))  # near each other, but unequal
+    x = rng.normal(size=(size, 32))
+    if spread:  # a third of the vectors lie near each other, but are unequal
+        x[:size // 3] = x[0] + spread * rng.normal(size=(size // 3, 32))
     vectors = spark.createDataFrame([*enumerate(x.tolist())], "vec_id long, embedding array<double>")
-    found = {}
+    found, hits = {}, []
     for r in nearest_vectors.nearest(vectors, F.col("vec_id") % 100 == 0).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append(r.vec_id)
-    for q in range(0, 3000, 100):
+    for q in range(0, size, 100):
         apart = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
         apart[q] = np.inf
-        assert found[q] == np.lexsort((range(3000), apart))[:10].tolist()
+        assert found[q] == sorted(found[q], key=lambda i: (apart[i], i)) and len(found[q]) == 10
+        hits.append(len(set(np.lexsort((range(size), apart))[:10].tolist()) & set(found[q])))
+    inside = [h for q, h in zip(range(0, size, 100), hits) if q < size // 3]
+    assert np.mean(hits) >= 9 and np.mean(inside) >= 9
+
+
+def test_few_vectors_are_measured():
+    x = np.random.default_rng(4).normal(size=(10_000, 32))
+    places = nearest_vectors.pivot_places(x, nearest_vectors.spread_pivots(x[:2048], nearest_vectors.PIVOTS))
+    block = nearest_vectors.Block(np.arange(len(x)), x, places)
+    assert np.mean([len(block.candidates(places[q], 10)) for q in range(0, 10_000, 500)]) < 0.04 * len(x)
 
 
 def test_page_text_leaves_the_template_out(spark):
