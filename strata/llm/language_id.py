@@ -35,7 +35,7 @@ FEATURE_BITS = 17
 #: into consecutive words of this length.
 WORD_CHARS = 16
 #: Characters handled at once within a task.
-CHARS_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 2_000_000
 UNKNOWN = "und"
 
 _WORD = re.compile(rf"[^\W\d_]{{1,{WORD_CHARS}}}")

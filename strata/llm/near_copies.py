@@ -184,8 +184,9 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links, and ``kept`` marks that
     document.  Texts without words, NULL and empty ones included, have no set and link with nothing.
-    Rows that share a ``doc_id`` are one document with the links of all its texts; a row without
-    ``doc_id`` gets the component of its copies, if it has any.  Other columns are ignored.
+    A row without ``doc_id`` gets the component of its copies, if it has any.  Where different texts share
+    a ``doc_id``, links are looked for with one of them only, so give such rows ids of their own first.
+    Other columns are ignored.
     """
     stage = Stage(docs.sparkSession, "near-copies")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
