@@ -7,9 +7,7 @@ before it meets the manifest, so the join is between two delivery-sized tables.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import days_between, utc_date
@@ -103,28 +101,21 @@ def rapid_resubmissions(spark: SparkSession, base: str,
                         max_seconds: int = RESUBMISSION_SECONDS) -> DataFrame:
     """Pairs of lines in one delivery with identical answers taken at most ``max_seconds`` apart.
 
-    Rows are bucketed by test time into ``max_seconds`` buckets; each row probes its own
-    and the two neighbouring buckets, so two rows within the window always meet exactly
-    once and the join key (delivery, answers, bucket) spreads even a large group of
-    identical answers over time.  Landing repeats are removed first.
+    Rows with equal answers are brought together once, in order of test time, and each looks only at
+    those taken within the limit after it.  Landing repeats count once.
     """
     keys = [*DELIVERY, *SCREENING_ANSWER_COLUMNS]
-    window = max_seconds * 1_000_000
+    soon = Window.partitionBy(*keys).orderBy("_t").rangeBetween(0, max_seconds * 1_000_000)
     rows = (InputTables(spark, base).screenings.where(F.col("taken_at").isNotNull())
-            .select(*keys, "line_no", "taken_at").dropDuplicates()
-            .withColumn("_t", F.unix_micros("taken_at"))
-            .withColumn("_bucket", F.floor(F.col("_t") / F.lit(window)).cast("long")))
-    left = rows.select(*keys, F.col("line_no").alias("first_line"), F.col("_t").alias("_t1"), "_bucket")
-    right = rows.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                        F.col("line_no").alias("second_line"), F.col("_t").alias("_t2"),
-                        F.explode(F.array(F.col("_bucket") - 1, F.col("_bucket"), F.col("_bucket") + 1))
-                        .alias("_r_bucket"))
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"_r_{k}"]) for k in keys])
-    cond = cond & (left["_bucket"] == right["_r_bucket"])
-    pairs = left.join(right, cond).where(
-        (F.col("first_line") < F.col("second_line")) & (F.abs(F.col("_t1") - F.col("_t2")) <= F.lit(window)))
-    return pairs.select(*DELIVERY, "first_line", "second_line",
-                        (F.abs(F.col("_t1") - F.col("_t2")) / F.lit(1_000_000.0)).alias("seconds_apart"))
+            .select(*keys, "line_no", F.unix_micros("taken_at").alias("_t")))
+    # A set, so that lines landed twice are in it once.
+    near = rows.select(*DELIVERY, "line_no", "_t", F.collect_set(F.struct("line_no", "_t")).over(soon).alias("_near"))
+    later = F.filter("_near", lambda o: ((o["_t"] > F.col("_t")) & (o["line_no"] != F.col("line_no")))
+                     | ((o["_t"] == F.col("_t")) & (o["line_no"] > F.col("line_no"))))
+    pairs = near.where(F.size("_near") > 1).select(*DELIVERY, "line_no", "_t", F.explode(later).alias("_o"))
+    return pairs.select(*DELIVERY, F.least("line_no", "_o.line_no").alias("first_line"),
+                        F.greatest("line_no", "_o.line_no").alias("second_line"),
+                        ((F.col("_o._t") - F.col("_t")) / F.lit(1_000_000.0)).alias("seconds_apart")).distinct()
 
 
 def mismatch_rate_by_site(spark: SparkSession, base: str) -> DataFrame:

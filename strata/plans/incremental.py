@@ -35,6 +35,11 @@ DELIVERY = ["source_file", "received_at"]
 # Boundary between the first and the second load of the two-load refreshes.
 SECOND_LOAD_FROM = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
+# Lines of a file whose state lies together, rows of a bucket, and the fewest buckets.
+LINES_TOGETHER = 100_000
+ROWS_PER_BUCKET = 2_000_000
+LEAST_BUCKETS = 16
+
 _LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType()),
     T.StructField("source_file", T.StringType()),
@@ -132,32 +137,34 @@ def incremental_ingest(spark: SparkSession, base: str, ws: Workspace | None = No
 
 
 class BucketedState:
-    """Current state of keyed rows, stored in hash buckets of ``bucket_col``.
-
-    Choose ``buckets`` so one bucket's state is about a shuffle partition or more (at
-    100 TB of state, thousands).  A merge rewrites only the buckets its new rows fall
-    into: it writes them as a new
-    version folder (partitioned by bucket), then commits by adding one ledger file that
-    names the version of each touched bucket.  Readers take, per bucket, the newest
-    committed version, so a merge stopped before its commit changes nothing.
+    """Current state of delivered lines, stored in hash buckets.
+
+    A file's lines go to one bucket, or to one for every :data:`LINES_TOGETHER` lines of a large file.  A merge
+    rewrites only the buckets its new rows fall into: it writes them as a new version folder (partitioned by
+    bucket), then commits by adding ledger rows that name the version of each touched bucket.  Readers take, per
+    bucket, the newest committed version, so a merge stopped before its commit changes nothing.
+
+    The number of buckets follows the number of rows.  When the state has outgrown its buckets, the next merge
+    deals all of it over more of them; a ledger row says how many there were, and only rows with the newest
+    number count.
     """
 
-    def __init__(self, ws: Workspace, name: str, bucket_col: str, buckets: int = 16):
+    def __init__(self, ws: Workspace, name: str, rows_per_bucket: int = ROWS_PER_BUCKET, least_buckets: int = LEAST_BUCKETS):
         self.ws = ws
         self.name = name
-        self.bucket_col = bucket_col
-        self.buckets = buckets
+        self.rows_per_bucket = rows_per_bucket
+        self.least_buckets = least_buckets
         self.ledger_name = f"{name}_versions"
 
-    def bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.bucket_col)), F.lit(self.buckets)).cast("int")
-
     def _latest(self) -> list:
         if not self.ws.exists(self.ledger_name):
             return []
         ledger = self.ws.read(self.ledger_name)
+        newest = ledger.agg(F.max("buckets")).scalar()
         # One row per bucket: bounded by the bucket count.
-        return ledger.groupBy("state_bucket").agg(F.max_by("folder", "version").alias("folder")).collect()
+        return ledger.where(F.col("buckets") == newest).groupBy("state_bucket").agg(
+            F.max_by(F.struct("version", "folder", "buckets", "rows"), "version").alias("newest")).select(
+            "state_bucket", "newest.*").collect()
 
     def _read(self, latest: list) -> DataFrame | None:
         if not latest:
@@ -171,30 +178,31 @@ class BucketedState:
 
     def merge(self, rows: DataFrame, merge_fn) -> DataFrame:
         """Merge ``rows`` into the touched buckets with ``merge_fn(old_and_new) -> merged``."""
-        tagged = rows.withColumn("state_bucket", self.bucket())
-        touched = {r[0] for r in tagged.select("state_bucket").distinct().collect()}
-        if not touched:
-            current = self.current()
+        latest, incoming = self._latest(), rows.count()
+        if not incoming:
+            current = self._read(latest)
             return rows if current is None else current
-        latest = [r for r in self._latest() if r["state_bucket"] in touched]
-        old = self._read(latest)
+        buckets = latest[0]["buckets"] if latest else 0
+        wanted = max(self.least_buckets, -(-(sum(r["rows"] for r in latest) + incoming) // self.rows_per_bucket))
+        block = F.floor(F.col("line_no") / LINES_TOGETHER)
+        bucket = lambda n: F.pmod(F.xxhash64("source_file", block), F.lit(n)).cast("int")
+        if wanted > 2 * buckets:
+            buckets, old = wanted, self._read(latest)
+        else:
+            touched = {r[0] for r in rows.select(bucket(buckets)).distinct().collect()}
+            old = self._read([r for r in latest if r["state_bucket"] in touched])
         combined = rows if old is None else old.unionByName(rows)
         # Rows of a bucket are written together, so a bucket is one set of files per version.
-        merged = merge_fn(combined).withColumn("state_bucket", self.bucket()).repartition("state_bucket")
-        version = self._next_version()
+        merged = merge_fn(combined).withColumn("state_bucket", bucket(buckets)).repartition("state_bucket")
+        version = 1 + max((r["version"] for r in latest), default=0)
         folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        self.ws.write(merged, f"{self.name}/{folder}", partition_by=["state_bucket"])
-        entries = self.ws.spark.createDataFrame(
-            [(version, b, folder) for b in sorted(touched)], "version INT, state_bucket INT, folder STRING")
-        self.ws.write(entries.withColumn("committed_at", F.current_timestamp()).coalesce(1),
-                      self.ledger_name, mode="append")
+        written = self.ws.write(merged, f"{self.name}/{folder}", partition_by=["state_bucket"])
+        entries = written.groupBy("state_bucket").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(version).alias("version"), "state_bucket", F.lit(folder).alias("folder"), F.lit(buckets).alias("buckets"),
+            "rows", F.current_timestamp().alias("committed_at"))
+        self.ws.write(entries.coalesce(1), self.ledger_name, mode="append")
         return self.current()
 
-    def _next_version(self) -> int:
-        if not self.ws.exists(self.ledger_name):
-            return 1
-        return int(self.ws.read(self.ledger_name).agg(F.max("version")).first()[0]) + 1
-
 
 def merge_corrections(state: BucketedState, deliveries: DataFrame) -> DataFrame:
     """Merge delivered rows into the current state: each (file, line) keeps its most recently
@@ -207,7 +215,7 @@ def correction_upsert(spark: SparkSession, base: str, ws: Workspace | None = Non
     deliveries received before the second-load boundary, then the rest."""
     ws = ws or Workspace.fresh(spark, "corrections")
     rows = InputTables(spark, base).screenings.select(SCREENING_COLUMNS)
-    state = BucketedState(ws, "line_state", "source_file")
+    state = BucketedState(ws, "line_state")
     boundary = F.lit(SECOND_LOAD_FROM).cast("timestamp")
     merge_corrections(state, rows.where(F.col("received_at") < boundary))
     return merge_corrections(state, rows.where(F.col("received_at") >= boundary)).select(SCREENING_COLUMNS)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import incremental
 from strata.plans.common import clean
@@ -53,13 +54,30 @@ def test_corrections_merge_in_any_order(spark):
     early = rows.where("received_at < '2025-07-01'")
     results = []
     for order in ((early, late), (late, early), (early, late, late)):
-        state = incremental.BucketedState(Workspace.fresh(spark, "test-merge"), "lines", "source_file", buckets=4)
+        state = incremental.BucketedState(Workspace.fresh(spark, "test-merge"), "lines", least_buckets=4)
         for part in order:
             out = incremental.merge_corrections(state, part)
         results.append(_multiset(out.select(*SCREENING_COLUMNS)))
     assert results[0] == results[1] == results[2]
 
 
+def test_merge_buckets_grow_with_the_state_and_split_large_files(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "LINES_TOGETHER", 50)
+    rows = InputTables(spark, data_dir("sf0.001")).screenings.dropDuplicates(["source_file", "line_no"]).cache()
+    state = incremental.BucketedState(Workspace.fresh(spark, "test-growth"), "lines", rows_per_bucket=200, least_buckets=2)
+    buckets, seen = [], None
+    for limit in (100, 300, 1000, 5000):
+        part = rows.where(F.col("line_no") <= limit)
+        out = incremental.merge_corrections(state, part)
+        seen = part.count()
+        assert _multiset(out.select(*SCREENING_COLUMNS)) == _multiset(part.select(*SCREENING_COLUMNS))
+        latest = state._latest()
+        assert sum(r["rows"] for r in latest) == seen
+        buckets.append(latest[0]["buckets"])
+    assert buckets == sorted(buckets) and buckets[-1] >= seen / 400
+    assert max(r["rows"] for r in latest) < 5 * seen / len(latest)
+
+
 def _landing(base, parts=3):
     """A landing folder holding the screenings split by landing time into several files."""
     table = pq.read_table(os.path.join(base, "screenings.parquet"))
