@@ -88,6 +88,9 @@ def _current_or_empty(spark: SparkSession, table: ResultTable, ddl: str) -> Data
     return current if current is not None else spark.createDataFrame([], ddl)
 
 
+CLOSED_HOURS = "closed_hours"
+
+
 def _hourly_table(ws: Workspace) -> ResultTable:
     return ResultTable(ws, "hourly_counts")
 
@@ -103,6 +106,14 @@ def hourly_counts(spark: SparkSession, ws: Workspace) -> DataFrame:
     return counts.join(F.broadcast(newest)).withColumn("is_final", F.col("newest") >= closes).drop("newest", "last_landing")
 
 
+def emit_closed_hours(spark: SparkSession, ws: Workspace) -> None:
+    """Append the on-time counts of hours that have become final since the last call to table ``closed_hours``."""
+    final = hourly_counts(spark, ws).where("is_final").select("window_start", "on_time", "positives_on_time")
+    if ws.exists(CLOSED_HOURS):
+        final = final.join(ws.read(CLOSED_HOURS, final.schema).select("window_start"), "window_start", "left_anti")
+    ws.write(final, CLOSED_HOURS, mode="append")
+
+
 def streaming_hourly_screenings(spark: SparkSession, base: str, ws: Workspace | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Screenings per UTC hour of test time, on time and late (landed more than seven days
@@ -110,8 +121,8 @@ def streaming_hourly_screenings(spark: SparkSession, base: str, ws: Workspace |
 
     The first stage deduplicates landed rows into a table; the second streams that table and keeps
     running counts per hour, which every batch merges into the result.  No row is dropped for being
-    late, so the counts do not depend on how the rows were split into runs; :func:`hourly_counts` tells
-    which hours are final.
+    late, so the counts do not depend on how the rows were split into runs.  Once landing time has passed an
+    hour by the lateness limit, its on-time counts go to table ``closed_hours``, each hour once.
     """
     ws = ws or Workspace.fresh(spark, "stream-hourly")
     landed = dedup_landing(spark, base, ws, max_files_per_trigger=max_files_per_trigger)
@@ -122,8 +133,13 @@ def streaming_hourly_screenings(spark: SparkSession, base: str, ws: Workspace |
               .groupBy(utc_hour_start("taken_at").alias("window_start"))
               .agg(F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"),
                    F.count_if(~late & positive).alias("positives_on_time"), F.max("received_at").alias("last_landing")))
-    writer = hourly.writeStream.outputMode("update").foreachBatch(
-        upsert_each_batch(_hourly_table(ws), ["window_start"], lambda batch: batch))
+    merge = upsert_each_batch(_hourly_table(ws), ["window_start"], lambda batch: batch)
+
+    def merge_and_close(batch: DataFrame, batch_id: int) -> None:
+        merge(batch, batch_id)
+        emit_closed_hours(spark, ws)
+
+    writer = hourly.writeStream.outputMode("update").foreachBatch(merge_and_close)
     run_available(writer, ws.path("hourly_checkpoint"))
     return hourly_counts(spark, ws).drop("is_final")
 

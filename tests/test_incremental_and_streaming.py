@@ -161,3 +161,16 @@ def test_loads_survive_an_empty_first_batch(spark):
     assert {(r.source_file, r.received_at.timestamp()) for r in loaded.select("source_file", "received_at").collect()} == {
         (first["source_file"], first["received_at"].timestamp())}
     assert_same_rows(incremental.correction_upsert(spark, folder), incremental.CORRECTION_UPSERT_SQL, folder)
+
+
+def test_each_hour_is_closed_once_with_its_final_counts(spark):
+    base = data_dir("sf0.001")
+    folder, files = _landing(base)
+    ws, closed = Workspace.fresh(spark, "test-closed-hours"), []
+    for path, part in files:
+        pq.write_table(part, path)
+        out = jobs.streaming_hourly_screenings(spark, folder, ws)
+        closed.append({tuple(r) for r in ws.read("closed_hours").collect()})
+    assert closed[0] < closed[1] < closed[2]
+    final = {(r.window_start, r.on_time, r.positives_on_time) for r in out.collect()}
+    assert closed[2] < final and len({c[0] for c in closed[2]}) == len(closed[2]) == ws.read("closed_hours").count()
