@@ -7,9 +7,9 @@ shuffle and no task sees more than one partial row per segment and partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from strata.functions.numbers import mean_half_up, pct_half_up
@@ -23,6 +23,14 @@ def rate_aggregates(outcome: str, mean_of: str | None = None) -> list[Column]:
     return aggs
 
 
+def roll_up(counts: DataFrame, grouped: Callable[[DataFrame], GroupedData], *more: Column) -> DataFrame:
+    """Add up the :func:`rate_aggregates` of small groups to larger ones.
+
+    Subtotals copy every row once per grouping, so rows should be counted by their finest groups first."""
+    sums = [F.sum(c).alias(c) for c in ("total", "positives", "_mean_sum", "_mean_n") if c in counts.columns]
+    return grouped(counts).agg(*more, *sums)
+
+
 def finish_rates(df: DataFrame, keys: Sequence[str], mean_of: str | None,
                  columns: Sequence[str]) -> DataFrame:
     out = df.withColumn("pct_positive", pct_half_up(F.col("positives"), F.col("total")))

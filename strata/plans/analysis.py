@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import utc_date, utc_month_start
-from strata.operators.rates import finish_rates, rate_aggregates, rate_by
+from strata.operators.rates import finish_rates, rate_aggregates, rate_by, roll_up
 from strata.plans.common import clean, inputs, with_age_band
 from strata.plans.screening import AGE_BAND_SQL, with_clean_sql
 
@@ -116,8 +116,8 @@ def rate_cube(spark: SparkSession, base: str) -> DataFrame:
     with all subtotals and the grand total.  ``grouping_id`` sets 8, 4, 2, 1 for a rolled-up
     age band, gender, family history and jaundice, telling a rolled-up NULL from a NULL group."""
     dims = ["age_band", "gender", "family_history", "jaundice"]
-    cubed = (_clean_banded(spark, base).cube(*dims)
-             .agg(F.grouping_id(*dims).cast("int").alias("grouping_id"), *rate_aggregates("is_positive")))
+    counts = _clean_banded(spark, base).groupBy(*dims).agg(*rate_aggregates("is_positive"))
+    cubed = roll_up(counts, lambda c: c.cube(*dims), F.grouping_id(*dims).cast("int").alias("grouping_id"))
     return finish_rates(cubed, ["grouping_id", *dims], None, ["total", "positives", "pct_positive"])
 
 

@@ -32,11 +32,13 @@ def resent_file_changes(spark: SparkSession, base: str) -> DataFrame:
 
     A line that only one of the two deliveries has gives one row, ``added`` or ``removed``.
     """
-    rows = InputTables(spark, base).screenings.dropDuplicates(DELIVERY_COLUMNS)
+    delivered = InputTables(spark, base).screenings
     landed = Window.partitionBy("source_file").orderBy("received_at")
-    steps = (rows.select(*DELIVERY).distinct()
+    steps = (delivered.select(*DELIVERY).distinct()
              .withColumn("previous_received_at", F.lag("received_at").over(landed))
              .where(F.col("previous_received_at").isNotNull()))
+    # Two columns tell which files came again; only their rows are read and compared.
+    rows = delivered.join(steps.select("source_file").distinct(), "source_file", "left_semi").dropDuplicates(DELIVERY_COLUMNS)
     values = F.struct(*[(_utc_text(c) if c == "taken_at" else F.col(c).cast("string")).alias(c)
                         for c in COMPARED_COLUMNS])
     lines = rows.select(*DELIVERY, "line_no", values.alias("v"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import MISSING_MARKERS, decimal_text
 from strata.operators import quality as Q
-from strata.operators.rates import finish_rates, rate_aggregates
+from strata.operators.rates import finish_rates, rate_aggregates, roll_up
 from strata.plans.bronze import run_start
 from strata.plans.gold import denormalize, write_star
 from strata.plans.quality import CLEAN_CATEGORIES, RAW_CATEGORIES, RAW_PROFILED
@@ -41,14 +41,13 @@ def answer_questions(wide: DataFrame, ws: Workspace | None = None) -> DataFrame:
     """Every question over the denormalized star as rows of
     ``question, segment, total, positives, mean_score, pct_positive``.
 
-    All questions come from one grouping-sets aggregate (one scan, one shuffle); the
-    grouping id then tells the questions apart, and the top-k runs on aggregated rows.
+    Rows are counted once by all segment columns, and one grouping-sets aggregate over those counts answers
+    all questions.  The grouping id tells them apart, and the top-k runs on aggregated rows.
     """
     cols = list(dict.fromkeys(k for _, keys, _, _ in QUESTIONS for k in keys))
     sets = [keys for _, keys, _, _ in QUESTIONS]
-    grouped = wide.groupingSets(sets, *cols).agg(
-        F.grouping_id(*cols).alias("_gid"),
-        *rate_aggregates("is_positive", "score"))
+    counts = wide.groupBy(*cols).agg(*rate_aggregates("is_positive", "score"))
+    grouped = roll_up(counts, lambda c: c.groupingSets(sets, *cols), F.grouping_id(*cols).alias("_gid"))
     if ws is not None:
         # One row per segment: staged so the questions below read it instead of the star.
         grouped = ws.write(grouped, "question_segments")
