@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import combinations, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.star import null_safe_match
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 ANSWER_COLUMNS = ["age_band", "gender", "ethnicity", "jaundice", "family_history", "country", "respondent", "used_app_before"]
 #: A profile holds for at least one in so many clean rows.
 ONE_IN = 100
+#: Bits that number a column's answer within a profile.
+_BITS = 7
+_PLACE = (1 << _BITS) - 1
 
 #: What two respondents have in common to be alike, and by how many years they may differ.
 ALIKE = ["gender", "ethnicity", "country", "jaundice", "used_app_before", "respondent"]
@@ -33,35 +36,48 @@ SHARES = 64
 _STEP_COLUMNS = ["group", "exposed_age", "exposed_from", "control_age", "control_from", "pairs"]
 
 
+def _texts(rows: DataFrame) -> DataFrame:
+    """The answers of each row as ``column=value``, NULL where there is none, and the outcome."""
+    known = lambda c: F.col(c).isNotNull() & (F.col(c) != "Unknown" if c == "age_band" else F.lit(True))
+    return rows.select("is_positive", *[F.when(known(c), F.concat(F.lit(f"{c}="), F.col(c).cast("string"))).alias(c)
+                                        for c in ANSWER_COLUMNS])
+
+
+def _with_parts(profiles: DataFrame, whole: bool) -> DataFrame:
+    """Each row once for every profile within its ``profile``, as ``part``: some of the answers, at least one, and
+    all of them only if ``whole``."""
+    places = [_PLACE << _BITS * i for i in range(len(ANSWER_COLUMNS))]
+    masks = F.array(*[F.lit(sum(chosen)) for n in range(1, len(places) + 1) for chosen in combinations(places, n)])
+    profile, held = F.col("profile"), F.col("held")
+    taken = [F.when(profile.bitwiseAND(F.lit(p)) != 0, F.lit(p)).otherwise(F.lit(0)) for p in places]
+    inside = F.filter(masks, lambda m: (m.bitwiseAND(held) == m) & (F.lit(whole) | (m != held)))
+    parts = F.explode(F.transform(inside, lambda m: profile.bitwiseAND(m)))
+    return profiles.withColumn("held", sum(taken[1:], taken[0])).withColumn("part", parts).drop("held")
+
+
 def frequent_profiles(rows: DataFrame) -> DataFrame:
-    """``answers, rows, positives`` of every set of answers that enough ``rows`` have together.
+    """``profile, answers, rows, positives`` of every set of answers that enough ``rows`` have together.
 
-    Rare answers cannot be part of a frequent set.  Without them few combinations of answers are left, and
-    only those, with their counts, are taken apart into subsets.
+    Rare answers cannot be part of a frequent set.  The others are numbered within their column, at most
+    :data:`ONE_IN` of them, and a profile is one number made of those.  Rows are counted by profile first, so only few
+    different profiles are taken apart.
     """
-    count = F.count(F.lit(1))
+    count, texts = F.count(F.lit(1)), _texts(rows)
     least = rows.agg((count / ONE_IN).alias("least")).scalar()
-    answer = lambda c: F.when(F.col(c).isNotNull() & ((F.col(c) != "Unknown") if c == "age_band" else F.lit(True)),
-                              F.concat(F.lit(f"{c}="), F.col(c).cast("string")))
-    texts = rows.select("is_positive", F.array_compact(F.array(*map(answer, ANSWER_COLUMNS))).alias("answers"))
-    combined = texts.groupBy("answers").agg(count.alias("rows"), F.count_if("is_positive").alias("positives"))
-    common = combined.select("rows", F.explode("answers").alias("answer")).groupBy("answer").agg(F.sum("rows").alias("rows"))
-    # At most ONE_IN answers for each column.
-    common = common.where(F.col("rows") >= least).agg(F.collect_set("answer").alias("common"))
-    kept = F.filter("answers", lambda a: F.array_contains("common", a))
-    combined = combined.join(F.broadcast(common)).groupBy(kept.alias("answers")).agg(
-        F.sum("rows").alias("rows"), F.sum("positives").alias("positives"))
-    found = combined.select(F.explode(_subsets("answers", whole=True)).alias("answers"), "rows", "positives")
-    return found.groupBy("answers").agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives")).where(
-        F.col("rows") >= least)
-
-
-def _subsets(answers: str, whole: bool) -> F.Column:
-    """All subsets of an array but the empty one, in its order; without the array itself unless ``whole``."""
-    last = F.call_function("shiftleft", F.lit(1), F.size(answers)) - (1 if whole else 2)
-    masks = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    bit = lambda mask, i: F.call_function("shiftright", mask, i).bitwiseAND(F.lit(1)) == 1
-    return F.transform(masks, lambda mask: F.filter(answers, lambda _, i: bit(mask, i)))
+    common = texts.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("answer")) for c in ANSWER_COLUMNS])))
+    common = common.where("answer IS NOT NULL").groupBy("column", "answer").agg(count.alias("rows")).where(F.col("rows") >= least)
+    # One row with a short list for each column.
+    lists = common.agg(*[F.sort_array(F.collect_set(F.when(F.col("column") == c, F.col("answer")))).alias(f"common_{c}")
+                         for c in ANSWER_COLUMNS])
+    place = lambda i, c: F.call_function("shiftleft", F.coalesce(F.array_position(f"common_{c}", F.col(c)), F.lit(0)), F.lit(_BITS * i))
+    profile = sum((place(i, c) for i, c in enumerate(ANSWER_COLUMNS) if i), place(0, ANSWER_COLUMNS[0]))
+    combined = texts.join(F.broadcast(lists)).groupBy(profile.alias("profile")).agg(
+        count.alias("rows"), F.count_if("is_positive").alias("positives"))
+    found = _with_parts(combined, whole=True).groupBy(F.col("part").alias("profile")).agg(
+        F.sum("rows").alias("rows"), F.sum("positives").alias("positives")).where(F.col("rows") >= least)
+    number = lambda i: F.call_function("shiftright", F.col("profile"), F.lit(_BITS * i)).bitwiseAND(F.lit(_PLACE)).cast("int")
+    answers = F.array_compact(F.array(*[F.get(f"common_{c}", number(i) - 1) for i, c in enumerate(ANSWER_COLUMNS)]))
+    return found.join(F.broadcast(lists)).select("profile", answers.alias("answers"), "rows", "positives")
 
 
 def answer_rules(spark: SparkSession, base: str, ws: Workspace | None = None) -> DataFrame:
@@ -72,13 +88,12 @@ def answer_rules(spark: SparkSession, base: str, ws: Workspace | None = None) ->
     profiles = ws.write(frequent_profiles(clean), "profiles")
     overall = clean.agg(F.count(F.lit(1)).alias("all_rows"), F.count_if("is_positive").alias("all_positives"))
     exact = lambda c: F.col(c).cast("decimal(19,0)")
-    simpler = profiles.select(F.col("answers").alias("part"), F.col("rows").alias("part_rows"),
+    simpler = profiles.select(F.col("profile").alias("part"), F.col("rows").alias("part_rows"),
                               F.col("positives").alias("part_positives"))
-    matched = profiles.select("answers", "rows", "positives", F.explode(_subsets("answers", whole=False)).alias("part"))
-    beaten = matched.join(simpler, "part").where(
-        exact("positives") * exact("part_rows") <= exact("part_positives") * exact("rows")).select("answers").distinct()
+    beaten = _with_parts(profiles, whole=False).join(simpler, "part").where(
+        exact("positives") * exact("part_rows") <= exact("part_positives") * exact("rows")).select("profile").distinct()
     # One row holds the overall counts.
-    rules = profiles.join(beaten, "answers", "left_anti").join(F.broadcast(overall)).where(
+    rules = profiles.join(beaten, "profile", "left_anti").join(F.broadcast(overall)).where(
         exact("positives") * exact("all_rows") > exact("all_positives") * exact("rows"))
     rate = F.col("positives") / F.col("rows")
     return rules.select("answers", "rows", "positives", (F.lit(100.0) * rate).alias("pct_positive"),
