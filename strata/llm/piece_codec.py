@@ -34,7 +34,7 @@ from strata.llm.common import Stage, read_input, small_batches, whole_text
 #: Characters of a chunk; longer documents are cut.
 CHUNK_CHARS = 65_536
 #: Words in each half of a worker's table of words already encoded, at roughly 200 bytes each.
-MAX_WORDS = 300_000
+MAX_WORDS = 150_000
 #: Characters of a word up to which joining neighbours is quicker than looking for the path; both give the same pieces.
 SHORT_WORD = 48
 #: Pairs of neighbours whose fit a worker remembers, at roughly 200 bytes each.
