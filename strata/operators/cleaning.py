@@ -90,12 +90,18 @@ def flag_mismatch(df: DataFrame, computed: str, reported: str, out: str) -> Data
     return df.withColumn(out, F.col(computed) != F.col(reported))
 
 
-def drop_duplicates(df: DataFrame, ignore: Iterable[str] = ()) -> DataFrame:
-    """Keep one of each set of rows equal in every column but ``ignore`` (NULL equals NULL).
+def together(df: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Deal rows over tasks by ``keys`` before they are grouped by them.
 
-    Spark rewrites this to a hash aggregate with a map-side partial step, so
-    repeats are collapsed before the shuffle and no key needs to fit one task.
+    For keys that seldom repeat, such as whole rows: grouping within each scan task first would
+    merge next to nothing, and hold all rows of the task in memory.
     """
+    return df.repartition(*keys)
+
+
+def drop_duplicates(df: DataFrame, ignore: Iterable[str] = (), keys: Iterable[str] | None = None) -> DataFrame:
+    """Keep one of each set of rows equal in every column but ``ignore``, or in ``keys`` if given
+    (NULL equals NULL).  Equal rows are brought together first (:func:`together`)."""
     skip = set(ignore)
-    keys = [c for c in df.columns if c not in skip]
-    return df.dropDuplicates(keys) if skip else df.dropDuplicates()
+    keys = list(keys) if keys is not None else [c for c in df.columns if c not in skip]
+    return together(df, keys).dropDuplicates(keys)

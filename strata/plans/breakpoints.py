@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import utc_date
+from strata.operators.cleaning import drop_duplicates
 from strata.plans.deliveries import DELIVERY
 from strata.plans.quality import invalid_row_rules
 from strata.sources.tables import DELIVERY_COLUMNS, InputTables
@@ -51,7 +52,7 @@ def _site_spans(weeks: pd.DataFrame) -> pd.DataFrame:
 def quality_breakpoints(spark: SparkSession, base: str) -> DataFrame:
     """Per sending site, the spans of weeks with a steady share of invalid rows, and the change between them."""
     tables = InputTables(spark, base)
-    rows = tables.screenings.dropDuplicates(DELIVERY_COLUMNS)
+    rows = drop_duplicates(tables.screenings, keys=DELIVERY_COLUMNS)
     invalid = reduce(lambda a, b: a | b, (F.coalesce(rule, F.lit(False)) for rule in invalid_row_rules(rows).values()))
     delivered = rows.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("rows"), F.count_if(invalid).alias("bad_rows"))
     sites = tables.upload_files.select("site_code", *DELIVERY).distinct()

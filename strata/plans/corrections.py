@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.calendar import utc_date
 from strata.functions.text import is_sentinel
-from strata.operators.cleaning import sum_columns
+from strata.operators.cleaning import drop_duplicates, sum_columns
 from strata.plans.deliveries import DELIVERY, RESUBMISSION_SECONDS
 from strata.plans.incremental import CORRECTION_UPSERT_SQL, correction_upsert
 from strata.plans.screening import clean_rows, clean_sql
@@ -69,7 +69,7 @@ def site_quality_trend(spark: SparkSession, base: str) -> DataFrame:
     missing = sum((F.when(F.col(c).isNull() if c in ITEM_COLUMNS or c == "result" else
                           F.col(c).isNull() | is_sentinel(c), 1).otherwise(0)
                    for c in SCREENING_ANSWER_COLUMNS), F.lit(0))
-    per_delivery = (t.screenings.dropDuplicates(DELIVERY_COLUMNS).groupBy(*DELIVERY)
+    per_delivery = (drop_duplicates(t.screenings, keys=DELIVERY_COLUMNS).groupBy(*DELIVERY)
                     .agg(F.count(F.lit(1)).alias("n"), F.sum(missing).alias("missing"),
                          F.count_if(sum_columns(ITEM_COLUMNS) != F.col("result")).alias("mismatches")))
     weekly = (per_delivery.join(t.upload_files.select("site_code", *DELIVERY).distinct(), DELIVERY, "left")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.booleans import parse_yes_no
 from strata.functions.calendar import utc_date, utc_month_start
+from strata.operators.cleaning import together
 from strata.plans.corrections import COMPARED_COLUMNS
 from strata.sources.storage import Workspace
 from strata.sources.tables import DELIVERY_COLUMNS, InputTables
@@ -33,7 +34,7 @@ def line_versions(rows: DataFrame) -> DataFrame:
     landed = Window.partitionBy(*LINE).orderBy("received_at")
     values = F.struct(*COMPARED_COLUMNS)
     changed = (F.row_number().over(landed) == 1) | ~values.eqNullSafe(F.lag(values).over(landed))
-    states = rows.dropDuplicates(DELIVERY_COLUMNS).withColumn("changed", changed).where("changed")
+    states = together(rows, LINE).dropDuplicates(DELIVERY_COLUMNS).withColumn("changed", changed).where("changed")
     return states.select(*LINE, F.col("received_at").alias("valid_from"),
                          F.lead("received_at").over(landed).alias("valid_to"), *COMPARED_COLUMNS)
 
@@ -60,7 +61,7 @@ def rate_restatements(spark: SparkSession, base: str) -> DataFrame:
     away again in the first that starts after the next version did.  So rows are read once and summed
     up, however many months are looked back from.
     """
-    rows = InputTables(spark, base).screenings.dropDuplicates(DELIVERY_COLUMNS)
+    rows = together(InputTables(spark, base).screenings, LINE).dropDuplicates(DELIVERY_COLUMNS)
     next_month = lambda c: F.add_months(utc_month_start(c), 1)
     landed = Window.partitionBy(*LINE).orderBy("received_at")
     versions = rows.select(next_month("received_at").alias("since"),

@@ -71,3 +71,15 @@ def test_dense_keys_avoid_a_single_partition_window(spark):
     df = spark.range(1000).selectExpr("id % 97 AS x").distinct()
     plan = _plan(assign_dense_keys(df, ["x"], "id"))
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def _grouped_while_scanning(df) -> bool:
+    """Whether a task that reads screenings groups them before they are dealt over tasks."""
+    lines = _plan(df).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "a1_score" in line)
+    dealt = max(i for i in range(scan) if "Exchange" in lines[i])
+    return any("Aggregate" in line for line in lines[dealt:scan])
+
+
+def test_clean_rows_are_not_held_by_scan_tasks(spark):
+    assert not _grouped_while_scanning(clean(spark, data_dir("sf0.001")))
