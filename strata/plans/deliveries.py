@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.calendar import days_between, utc_date
 from strata.functions.numbers import pct_half_up
-from strata.operators.cleaning import sum_columns
+from strata.operators.cleaning import drop_duplicates, sum_columns, together
 from strata.sources.tables import InputTables, ITEM_COLUMNS, SCREENING_ANSWER_COLUMNS
 
 DELIVERY = ["source_file", "received_at"]
@@ -74,7 +74,7 @@ def file_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:
     """Deliveries in which the landing repeated rows, with how many rows came twice."""
     rows = InputTables(spark, base).screenings
-    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = together(rows, rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_delivery = copies.groupBy(*DELIVERY).agg(F.sum("_n").alias("rows"),
                                                  F.count(F.lit(1)).alias("distinct_rows"))
     return (per_delivery.withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
@@ -86,7 +86,7 @@ def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC landing day: distinct rows, late rows, rows dated after landing, rows without
     a test time, and the greatest landing lag in days."""
-    rows = InputTables(spark, base).screenings.dropDuplicates()
+    rows = drop_duplicates(InputTables(spark, base).screenings)
     taken, received = F.col("taken_at"), F.col("received_at")
     lag = F.when(taken <= received, days_between("received_at", "taken_at"))
     return (rows.groupBy(utc_date("received_at").alias("received_date"))

@@ -83,3 +83,7 @@ def _grouped_while_scanning(df) -> bool:
 
 def test_clean_rows_are_not_held_by_scan_tasks(spark):
     assert not _grouped_while_scanning(clean(spark, data_dir("sf0.001")))
+
+
+def test_late_rows_are_not_held_by_scan_tasks(spark):
+    assert not _grouped_while_scanning(deliveries.late_arrival_report(spark, data_dir("sf0.001")))
