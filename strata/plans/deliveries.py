@@ -122,7 +122,7 @@ def mismatch_rate_by_site(spark: SparkSession, base: str) -> DataFrame:
     """Per sending site, the share of distinct rows whose reported score disagrees with the item sum."""
     t = InputTables(spark, base)
     flagged = F.coalesce(sum_columns(ITEM_COLUMNS) != F.col("result"), F.lit(False))
-    per_delivery = (t.screenings.dropDuplicates().groupBy(*DELIVERY)
+    per_delivery = (drop_duplicates(t.screenings).groupBy(*DELIVERY)
                     .agg(F.count(F.lit(1)).alias("_rows"), F.count_if(flagged).alias("_flagged")))
     sites = _manifest_deliveries(t.upload_files)
     return (per_delivery.join(sites, DELIVERY, "left").groupBy("site_code")

@@ -87,3 +87,7 @@ def test_clean_rows_are_not_held_by_scan_tasks(spark):
 
 def test_late_rows_are_not_held_by_scan_tasks(spark):
     assert not _grouped_while_scanning(deliveries.late_arrival_report(spark, data_dir("sf0.001")))
+
+
+def test_site_mismatches_are_not_held_by_scan_tasks(spark):
+    assert not _grouped_while_scanning(deliveries.mismatch_rate_by_site(spark, data_dir("sf0.001")))
