@@ -1,8 +1,9 @@
 """Data-quality operators: completeness, value inventories, duplicates, numeric profiles,
 box-plot statistics and rule violations.
 
-Each is a single grouped or global aggregate, so Spark pre-aggregates per partition
-before shuffling and a hot value never lands whole in one task.
+Each is a single grouped or global aggregate.  Spark pre-aggregates values and figures per
+partition before shuffling, so a hot value never lands whole in one task; whole rows seldom
+repeat and are dealt by their content first.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from strata.functions.numbers import share_pct
 from strata.functions.text import is_sentinel
+from strata.operators.cleaning import together
 
 
 def _is_string(df: DataFrame, col: str) -> bool:
@@ -65,7 +67,7 @@ def duplicate_groups(df: DataFrame, ignore: Sequence[str] = (), count_col: str =
     """Groups of rows equal in every column but ``ignore`` (NULL equals NULL) with their size;
     groups of one are left out.  The row count is the number of duplicate groups."""
     keys = [c for c in df.columns if c not in set(ignore)]
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
+    return (together(df, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
             .where(F.col(count_col) > 1))
 
 

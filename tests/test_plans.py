@@ -91,3 +91,7 @@ def test_late_rows_are_not_held_by_scan_tasks(spark):
 
 def test_site_mismatches_are_not_held_by_scan_tasks(spark):
     assert not _grouped_while_scanning(deliveries.mismatch_rate_by_site(spark, data_dir("sf0.001")))
+
+
+def test_duplicate_groups_are_not_held_by_scan_tasks(spark):
+    assert not _grouped_while_scanning(quality.duplicate_groups_raw(spark, data_dir("sf0.001")))
