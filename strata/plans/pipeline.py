@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.cleaning import together
 from strata.plans.bronze import RAW_TABLE, land_raw, run_start
 from strata.plans.gold import DIMENSIONS, FACT_TABLE, Star, denormalize, write_star
 from strata.plans.silver import CLEAN_TABLE, CleanReport, write_clean
@@ -140,12 +141,17 @@ def star_integrity_check(spark: SparkSession, base: str, ws: Workspace | None =
     return integrity_checks(clean, write_star(clean, ws, tables.age_bands))
 
 
+def raw_counts(raw: DataFrame) -> DataFrame:
+    """One row: the number of raw rows, and of different ones."""
+    return (together(raw, raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.sum("n").alias("raw"), F.count(F.lit(1)).alias("raw_distinct")))
+
+
 def row_count_audit(spark: SparkSession, base: str, ws: Workspace | None = None) -> DataFrame:
     """Rows at each layer of one full load and the rows deduplication removed."""
     ws = ws or Workspace.fresh(spark, "audit")
     run = run_refresh(spark, base, ws)
-    raw_stats = (run.raw.drop("_ingested_at").groupBy(*SCREENING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-                 .agg(F.sum("n").alias("raw"), F.count(F.lit(1)).alias("raw_distinct")).first())
+    raw_stats = raw_counts(run.raw.select(SCREENING_COLUMNS)).first()
     raw = raw_stats["raw"] or 0
     clean = run.clean.count()
     fact = run.star.fact.count()

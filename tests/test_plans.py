@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from strata.plans import analysis, deliveries, quality
+from strata.plans import analysis, deliveries, pipeline, quality
 from strata.plans.common import clean
+from strata.sources.tables import InputTables
 from tests.helpers import data_dir
 
 
@@ -95,3 +96,8 @@ def test_site_mismatches_are_not_held_by_scan_tasks(spark):
 
 def test_duplicate_groups_are_not_held_by_scan_tasks(spark):
     assert not _grouped_while_scanning(quality.duplicate_groups_raw(spark, data_dir("sf0.001")))
+
+
+def test_audited_raw_rows_are_not_held_by_scan_tasks(spark):
+    raw = InputTables(spark, data_dir("sf0.001")).screenings
+    assert not _grouped_while_scanning(pipeline.raw_counts(raw))
