@@ -140,9 +140,10 @@ class BucketedState:
     """Current state of delivered lines, stored in hash buckets.
 
     A file's lines go to one bucket, or to one for every :data:`LINES_TOGETHER` lines of a large file.  A merge
-    rewrites only the buckets its new rows fall into: it writes them as a new version folder (partitioned by
-    bucket), then commits by adding ledger rows that name the version of each touched bucket.  Readers take, per
-    bucket, the newest committed version, so a merge stopped before its commit changes nothing.
+    moves only its new rows and the stored lines of files that came again.  It writes them as a new version folder
+    (partitioned by bucket) with a list of those files, whose lines in older versions no longer count.  Then it
+    commits by adding ledger rows that name the version of each touched bucket and by how many rows the bucket grew.
+    Readers take committed versions only, so a merge stopped before its commit changes nothing.
 
     The number of buckets follows the number of rows.  When the state has outgrown its buckets, the next merge
     deals all of it over more of them; a ledger row says how many there were, and only rows with the newest
@@ -163,41 +164,56 @@ class BucketedState:
         newest = ledger.agg(F.max("buckets")).scalar()
         # One row per bucket: bounded by the bucket count.
         return ledger.where(F.col("buckets") == newest).groupBy("state_bucket").agg(
-            F.max_by(F.struct("version", "folder", "buckets", "rows"), "version").alias("newest")).select(
-            "state_bucket", "newest.*").collect()
+            F.max("version").alias("version"), F.collect_list("folder").alias("folders"), F.max("buckets").alias("buckets"),
+            F.sum("rows").alias("rows")).collect()
 
     def _read(self, latest: list) -> DataFrame | None:
+        """The rows that count, with the ``state_version`` that wrote them."""
         if not latest:
             return None
-        root = self.ws.path(self.name)
-        paths = [f"{root}/{r['folder']}/state_bucket={r['state_bucket']}" for r in latest]
-        return self.ws.spark.read.parquet(*paths)
+        read, root, again = self.ws.spark.read, self.ws.path(self.name), self.ws.path(f"{self.name}_again")
+        rows = read.parquet(*[f"{root}/{folder}/state_bucket={r['state_bucket']}" for r in latest for folder in r["folders"]])
+        replaced = read.schema("again_file string, again_version int").parquet(
+            *[f"{again}/{folder}" for folder in sorted({f for r in latest for f in r["folders"]})])
+        replaced = replaced.groupBy("again_file").agg(F.max("again_version").alias("again_version"))
+        older = F.col("source_file").eqNullSafe(F.col("again_file")) & (F.col("state_version") < F.col("again_version"))
+        return rows.join(replaced, older, "left_anti")
 
     def current(self) -> DataFrame | None:
-        return self._read(self._latest())
+        rows = self._read(self._latest())
+        return None if rows is None else rows.drop("state_version")
 
     def merge(self, rows: DataFrame, merge_fn) -> DataFrame:
-        """Merge ``rows`` into the touched buckets with ``merge_fn(old_and_new) -> merged``."""
+        """Merge ``rows`` into the state with ``merge_fn(old_and_new) -> merged``.  The rows it gets lie together by
+        ``state_bucket``, which follows from a row's file and line, and it keeps that column."""
         latest, incoming = self._latest(), rows.count()
         if not incoming:
-            current = self._read(latest)
+            current = self.current()
             return rows if current is None else current
         buckets = latest[0]["buckets"] if latest else 0
         wanted = max(self.least_buckets, -(-(sum(r["rows"] for r in latest) + incoming) // self.rows_per_bucket))
-        block = F.floor(F.col("line_no") / LINES_TOGETHER)
-        bucket = lambda n: F.pmod(F.xxhash64("source_file", block), F.lit(n)).cast("int")
-        if wanted > 2 * buckets:
-            buckets, old = wanted, self._read(latest)
-        else:
-            touched = {r[0] for r in rows.select(bucket(buckets)).distinct().collect()}
-            old = self._read([r for r in latest if r["state_bucket"] in touched])
-        combined = rows if old is None else old.unionByName(rows)
-        # Rows of a bucket are written together, so a bucket is one set of files per version.
-        merged = merge_fn(combined).withColumn("state_bucket", bucket(buckets)).repartition("state_bucket")
         version = 1 + max((r["version"] for r in latest), default=0)
         folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        old, files = self._read(latest), rows.select(F.col("source_file").alias("again_file")).distinct()
+        anew = wanted > 2 * buckets
+        if anew:
+            buckets, files = wanted, files.limit(0)
+        else:
+            files = files.join(old.select("source_file").distinct(), F.col("again_file").eqNullSafe(F.col("source_file")), "left_semi")
+        # Stored, so that Spark knows how short the list is when it joins it.
+        files = self.ws.write(files.withColumn("again_version", F.lit(version)), f"{self.name}_again/{folder}")
+        if old is not None and not anew:
+            old = old.join(files, F.col("source_file").eqNullSafe(F.col("again_file")), "left_semi")
+        block = F.floor(F.col("line_no") / LINES_TOGETHER)
+        bucket = F.pmod(F.xxhash64("source_file", block), F.lit(buckets)).cast("int").alias("state_bucket")
+        combined = rows if old is None else old.drop("state_version").unionByName(rows)
+        # One shuffle serves the merge and the writing: a bucket is one set of files per version.
+        merged = merge_fn(combined.select("*", bucket).repartitionById(buckets, "state_bucket")).withColumn("state_version", F.lit(version))
         written = self.ws.write(merged, f"{self.name}/{folder}", partition_by=["state_bucket"])
-        entries = written.groupBy("state_bucket").agg(F.count(F.lit(1)).alias("rows")).select(
+        grown = written.select("state_bucket", F.lit(1).alias("n"))
+        if old is not None and not anew:
+            grown = grown.unionByName(old.select(bucket, F.lit(-1).alias("n")))
+        entries = grown.groupBy("state_bucket").agg(F.sum("n").alias("rows")).select(
             F.lit(version).alias("version"), "state_bucket", F.lit(folder).alias("folder"), F.lit(buckets).alias("buckets"),
             "rows", F.current_timestamp().alias("committed_at"))
         self.ws.write(entries.coalesce(1), self.ledger_name, mode="append")
@@ -207,7 +223,7 @@ class BucketedState:
 def merge_corrections(state: BucketedState, deliveries: DataFrame) -> DataFrame:
     """Merge delivered rows into the current state: each (file, line) keeps its most recently
     delivered values; lines absent from the new rows keep their state."""
-    return state.merge(deliveries, lambda rows: latest_per_key(rows, ["source_file", "line_no"], "received_at"))
+    return state.merge(deliveries, lambda rows: latest_per_key(rows, ["state_bucket", "source_file", "line_no"], "received_at"))
 
 
 def correction_upsert(spark: SparkSession, base: str, ws: Workspace | None = None) -> DataFrame:

@@ -78,6 +78,19 @@ def test_merge_buckets_grow_with_the_state_and_split_large_files(spark, monkeypa
     assert max(r["rows"] for r in latest) < 5 * seen / len(latest)
 
 
+def test_merge_moves_only_files_that_came(spark):
+    rows = InputTables(spark, data_dir("sf0.001")).screenings.dropDuplicates(["source_file", "line_no"]).cache()
+    first, second = [r[0] for r in rows.select("source_file").distinct().orderBy("source_file").take(2)]
+    ws = Workspace.fresh(spark, "test-moved")
+    state = incremental.BucketedState(ws, "lines", rows_per_bucket=10**6)
+    incremental.merge_corrections(state, rows.where(F.col("source_file") != second))
+    again = rows.where(F.col("source_file").isin(first, second))
+    out = incremental.merge_corrections(state, again)
+    assert _multiset(out.select(*SCREENING_COLUMNS)) == _multiset(rows.select(*SCREENING_COLUMNS))
+    newest = max(f for r in state._latest() for f in r["folders"])
+    assert ws.read(f"lines/{newest}").count() == again.count()
+
+
 def _landing(base, parts=3):
     """A landing folder holding the screenings split by landing time into several files."""
     table = pq.read_table(os.path.join(base, "screenings.parquet"))
