@@ -37,8 +37,10 @@ def resent_file_changes(spark: SparkSession, base: str) -> DataFrame:
     steps = (delivered.select(*DELIVERY).distinct()
              .withColumn("previous_received_at", F.lag("received_at").over(landed))
              .where(F.col("previous_received_at").isNotNull()))
-    # Two columns tell which files came again; only their rows are read and compared.
-    rows = delivered.join(steps.select("source_file").distinct(), "source_file", "left_semi").dropDuplicates(DELIVERY_COLUMNS)
+    # Two columns tell which files came again; only their rows are compared.  The list is stored, so that Spark
+    # knows how short it is and need not shuffle all rows to join it.
+    steps = Workspace.fresh(spark, "resent").write(steps, "steps")
+    rows = drop_duplicates(delivered.join(steps, "source_file", "left_semi"), keys=DELIVERY_COLUMNS)
     values = F.struct(*[(_utc_text(c) if c == "taken_at" else F.col(c).cast("string")).alias(c)
                         for c in COMPARED_COLUMNS])
     lines = rows.select(*DELIVERY, "line_no", values.alias("v"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from strata.plans import analysis, deliveries, pipeline, quality
+from strata.plans import analysis, corrections, deliveries, pipeline, quality
 from strata.plans.common import clean
 from strata.sources.tables import InputTables
 from tests.helpers import data_dir
@@ -101,3 +101,9 @@ def test_duplicate_groups_are_not_held_by_scan_tasks(spark):
 def test_audited_raw_rows_are_not_held_by_scan_tasks(spark):
     raw = InputTables(spark, data_dir("sf0.001")).screenings
     assert not _grouped_while_scanning(pipeline.raw_counts(raw))
+
+
+def test_resent_files_are_found_without_shuffling_all_rows(spark):
+    plan = _plan(corrections.resent_file_changes(spark, data_dir("sf0.001")))
+    scan = plan[:plan.index("FileScan parquet")]
+    assert "BroadcastHashJoin" in scan[scan.rindex("Exchange hashpartitioning"):]
