@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions.calendar import utc_date
 from strata.functions.text import is_sentinel
 from strata.operators.cleaning import drop_duplicates, sum_columns
+from strata.operators.merge import anti_join_null_safe
 from strata.plans.deliveries import DELIVERY, RESUBMISSION_SECONDS
 from strata.plans.incremental import CORRECTION_UPSERT_SQL, correction_upsert
 from strata.plans.screening import clean_rows, clean_sql
@@ -84,18 +85,27 @@ def site_quality_trend(spark: SparkSession, base: str) -> DataFrame:
                                 for c in ("missing", "mismatch")])
 
 
+def double_submissions(lines: DataFrame) -> DataFrame:
+    """``source_file, line_no`` of lines that repeat the answers of an earlier line taken within two minutes."""
+    span = RESUBMISSION_SECONDS * 1_000_000
+    # NULL is a value like any other, so answers go by one short key.
+    answers = F.unhex(F.md5(F.to_json(F.struct(*SCREENING_ANSWER_COLUMNS), {"ignoreNullFields": "false"})))
+    taken = lines.where(F.col("taken_at").isNotNull()).select(
+        "source_file", "line_no", answers.alias("answers"), F.unix_micros("taken_at").alias("at"))
+    near = Window.partitionBy("source_file", "answers").orderBy("at").rangeBetween(-span, span)
+    return taken.withColumn("first", F.min("line_no").over(near)).where("first < line_no").select("source_file", "line_no")
+
+
 def tests_counted_once(spark: SparkSession, base: str, ws: Workspace | None = None) -> DataFrame:
     """Write a clean table with one row per test: the newest version of each file line, without
     lines that repeat the answers of an earlier line taken within two minutes."""
     ws = ws or Workspace.fresh(spark, "counted-once")
     latest = correction_upsert(spark, base, ws)
-    span = RESUBMISSION_SECONDS * 1_000_000
-    near = (Window.partitionBy("source_file", *SCREENING_ANSWER_COLUMNS)
-            .orderBy(F.unix_micros("taken_at")).rangeBetween(-span, span))
-    repeated = F.col("taken_at").isNotNull() & (F.min("line_no").over(near) < F.col("line_no"))
-    once = latest.withColumn("repeated", repeated).where(~F.col("repeated")).drop("repeated")
+    # Stored, so that Spark knows how short the list is when it leaves those lines out.
+    repeated = ws.write(double_submissions(latest), "double_submissions")
+    once = anti_join_null_safe(latest, repeated, ["source_file", "line_no"])
     stored = ws.write(clean_rows(once, keep=["source_file", "line_no"]), "tests")
-    log.info("dropped %d double submissions", latest.count() - stored.count())
+    log.info("dropped %d double submissions", repeated.count())
     return stored
 
 

@@ -107,3 +107,8 @@ def test_resent_files_are_found_without_shuffling_all_rows(spark):
     plan = _plan(corrections.resent_file_changes(spark, data_dir("sf0.001")))
     scan = plan[:plan.index("FileScan parquet")]
     assert "BroadcastHashJoin" in scan[scan.rindex("Exchange hashpartitioning"):]
+
+
+def test_double_submissions_are_found_by_short_keys(spark):
+    plan = _plan(corrections.double_submissions(InputTables(spark, data_dir("sf0.001")).screenings))
+    assert "a1_score" not in plan[plan.index("Window"):plan.index("Exchange")]
