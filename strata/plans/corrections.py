@@ -11,6 +11,7 @@ from strata.functions.calendar import utc_date
 from strata.functions.text import is_sentinel
 from strata.operators.cleaning import drop_duplicates, sum_columns
 from strata.operators.merge import anti_join_null_safe
+from strata.plans import incremental
 from strata.plans.deliveries import DELIVERY, RESUBMISSION_SECONDS
 from strata.plans.incremental import CORRECTION_UPSERT_SQL, correction_upsert
 from strata.plans.screening import clean_rows, clean_sql
@@ -85,27 +86,42 @@ def site_quality_trend(spark: SparkSession, base: str) -> DataFrame:
                                 for c in ("missing", "mismatch")])
 
 
-def double_submissions(lines: DataFrame) -> DataFrame:
-    """``source_file, line_no`` of lines that repeat the answers of an earlier line taken within two minutes."""
+def with_repeats(lines: DataFrame, *within: str) -> DataFrame:
+    """Add ``repeats``: whether a line repeats the answers of an earlier line of its file taken within two minutes.
+    Lines are compared within equal values of ``within``."""
     span = RESUBMISSION_SECONDS * 1_000_000
     # NULL is a value like any other, so answers go by one short key.
     answers = F.unhex(F.md5(F.to_json(F.struct(*SCREENING_ANSWER_COLUMNS), {"ignoreNullFields": "false"})))
-    taken = lines.where(F.col("taken_at").isNotNull()).select(
-        "source_file", "line_no", answers.alias("answers"), F.unix_micros("taken_at").alias("at"))
-    near = Window.partitionBy("source_file", "answers").orderBy("at").rangeBetween(-span, span)
-    return taken.withColumn("first", F.min("line_no").over(near)).where("first < line_no").select("source_file", "line_no")
+    near = Window.partitionBy(*within, "source_file", "_answers").orderBy("_at").rangeBetween(-span, span)
+    keyed = lines.withColumns({"_answers": answers, "_at": F.unix_micros("taken_at")})
+    repeats = F.col("_at").isNotNull() & (F.min("line_no").over(near) < F.col("line_no"))
+    return keyed.withColumn("repeats", repeats).drop("_answers", "_at")
+
+
+def double_submissions(lines: DataFrame) -> DataFrame:
+    """``source_file, line_no`` of lines that repeat the answers of an earlier line taken within two minutes."""
+    return with_repeats(lines.where(F.col("taken_at").isNotNull())).where("repeats").select("source_file", "line_no")
 
 
 def tests_counted_once(spark: SparkSession, base: str, ws: Workspace | None = None) -> DataFrame:
     """Write a clean table with one row per test: the newest version of each file line, without
-    lines that repeat the answers of an earlier line taken within two minutes."""
+    lines that repeat the answers of an earlier line taken within two minutes.
+
+    Lines are compared where the merge has them together, so they need not be moved again.  Only files so large
+    that the merge splits them are compared afterwards.
+    """
     ws = ws or Workspace.fresh(spark, "counted-once")
-    latest = correction_upsert(spark, base, ws)
-    # Stored, so that Spark knows how short the list is when it leaves those lines out.
-    repeated = ws.write(double_submissions(latest), "double_submissions")
-    once = anti_join_null_safe(latest, repeated, ["source_file", "line_no"])
+    latest = correction_upsert(spark, base, ws, lambda lines: with_repeats(lines, "state_bucket"), ["repeats"])
+    # One row for each of a few files, stored so that Spark knows how short the list is.
+    large = ws.write(latest.where(F.col("line_no") >= incremental.LINES_TOGETHER).select("source_file").distinct(), "large_files")
+    once = latest.where("NOT repeats").drop("repeats")
+    if not large.isEmpty():
+        split = latest.drop("repeats").join(large, "source_file", "left_semi")
+        repeated = ws.write(double_submissions(split), "double_submissions")
+        once = once.join(large, "source_file", "left_anti").unionByName(
+            anti_join_null_safe(split, repeated, ["source_file", "line_no"]))
     stored = ws.write(clean_rows(once, keep=["source_file", "line_no"]), "tests")
-    log.info("dropped %d double submissions", repeated.count())
+    log.info("dropped %d double submissions", latest.count() - stored.count())
     return stored
 
 

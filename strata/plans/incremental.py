@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ SECOND_LOAD_FROM = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 # Lines of a file whose state lies together, rows of a bucket, and the fewest buckets.
 LINES_TOGETHER = 100_000
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 1_000_000
 LEAST_BUCKETS = 16
 
 _LEDGER_SCHEMA = T.StructType([
@@ -185,11 +185,12 @@ class BucketedState:
 
     def merge(self, rows: DataFrame, merge_fn) -> DataFrame:
         """Merge ``rows`` into the state with ``merge_fn(old_and_new) -> merged``.  The rows it gets lie together by
-        ``state_bucket``, which follows from a row's file and line, and it keeps that column."""
+        ``state_bucket``, which follows from a row's file and line, and it keeps that column.  It may add others, which
+        stored rows have when they are merged again."""
         latest, incoming = self._latest(), rows.count()
         if not incoming:
             current = self.current()
-            return rows if current is None else current
+            return merge_fn(rows.withColumn("state_bucket", F.lit(0))) if current is None else current
         buckets = latest[0]["buckets"] if latest else 0
         wanted = max(self.least_buckets, -(-(sum(r["rows"] for r in latest) + incoming) // self.rows_per_bucket))
         version = 1 + max((r["version"] for r in latest), default=0)
@@ -206,7 +207,7 @@ class BucketedState:
             old = old.join(files, F.col("source_file").eqNullSafe(F.col("again_file")), "left_semi")
         block = F.floor(F.col("line_no") / LINES_TOGETHER)
         bucket = F.pmod(F.xxhash64("source_file", block), F.lit(buckets)).cast("int").alias("state_bucket")
-        combined = rows if old is None else old.drop("state_version").unionByName(rows)
+        combined = rows if old is None else old.drop("state_version").unionByName(rows, allowMissingColumns=True)
         # One shuffle serves the merge and the writing: a bucket is one set of files per version.
         merged = merge_fn(combined.select("*", bucket).repartitionById(buckets, "state_bucket")).withColumn("state_version", F.lit(version))
         written = self.ws.write(merged, f"{self.name}/{folder}", partition_by=["state_bucket"])
@@ -220,21 +221,28 @@ class BucketedState:
         return self.current()
 
 
-def merge_corrections(state: BucketedState, deliveries: DataFrame) -> DataFrame:
+def merge_corrections(state: BucketedState, deliveries: DataFrame,
+                      mark: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
     """Merge delivered rows into the current state: each (file, line) keeps its most recently
-    delivered values; lines absent from the new rows keep their state."""
-    return state.merge(deliveries, lambda rows: latest_per_key(rows, ["state_bucket", "source_file", "line_no"], "received_at"))
+    delivered values; lines absent from the new rows keep their state.
 
+    ``mark`` may add columns to the merged lines.  It sees every line of the files that came, those of one
+    ``state_bucket`` in one task."""
+    return state.merge(deliveries, lambda rows: mark(
+        latest_per_key(rows, ["state_bucket", "source_file", "line_no"], "received_at")))
 
-def correction_upsert(spark: SparkSession, base: str, ws: Workspace | None = None) -> DataFrame:
+
+def correction_upsert(spark: SparkSession, base: str, ws: Workspace | None = None,
+                      mark: Callable[[DataFrame], DataFrame] = lambda lines: lines, marks: Sequence[str] = ()) -> DataFrame:
     """Merge re-sent corrected files into the current raw state, one merge per load: first the
-    deliveries received before the second-load boundary, then the rest."""
+    deliveries received before the second-load boundary, then the rest.  Columns ``marks``, which ``mark``
+    adds (:func:`merge_corrections`), come last."""
     ws = ws or Workspace.fresh(spark, "corrections")
     rows = InputTables(spark, base).screenings.select(SCREENING_COLUMNS)
     state = BucketedState(ws, "line_state")
     boundary = F.lit(SECOND_LOAD_FROM).cast("timestamp")
-    merge_corrections(state, rows.where(F.col("received_at") < boundary))
-    return merge_corrections(state, rows.where(F.col("received_at") >= boundary)).select(SCREENING_COLUMNS)
+    merge_corrections(state, rows.where(F.col("received_at") < boundary), mark)
+    return merge_corrections(state, rows.where(F.col("received_at") >= boundary), mark).select(*SCREENING_COLUMNS, *marks)
 
 
 def _loads(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:

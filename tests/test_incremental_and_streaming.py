@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import incremental
+from strata.plans import corrections, incremental
 from strata.plans.common import clean
 from strata.plans.screening import CLEAN_COLUMNS
 from strata.sources.storage import Workspace
@@ -91,6 +91,12 @@ def test_merge_moves_only_files_that_came(spark):
     assert ws.read(f"lines/{newest}").count() == again.count()
 
 
+def test_tests_count_once_in_files_that_the_merge_splits(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "LINES_TOGETHER", 5)
+    base = data_dir("sf0.001")
+    assert_same_rows(corrections.tests_counted_once(spark, base), corrections.TESTS_COUNTED_ONCE_SQL, base)
+
+
 def _landing(base, parts=3):
     """A landing folder holding the screenings split by landing time into several files."""
     table = pq.read_table(os.path.join(base, "screenings.parquet"))

@@ -112,3 +112,9 @@ def test_resent_files_are_found_without_shuffling_all_rows(spark):
 def test_double_submissions_are_found_by_short_keys(spark):
     plan = _plan(corrections.double_submissions(InputTables(spark, data_dir("sf0.001")).screenings))
     assert "a1_score" not in plan[plan.index("Window"):plan.index("Exchange")]
+
+
+def test_double_submissions_are_marked_where_lines_lie_together(spark):
+    bucket = F.pmod(F.xxhash64("source_file"), F.lit(4)).cast("int")
+    lines = InputTables(spark, data_dir("sf0.001")).screenings.withColumn("state_bucket", bucket).repartitionById(4, "state_bucket")
+    assert _plan(corrections.with_repeats(lines, "state_bucket")).count("Exchange") == 1
