@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import deque
 from collections.abc import Iterator
 from itertools import combinations, groupby, islice
 from operator import itemgetter
@@ -31,8 +32,14 @@ _PLACE = (1 << _BITS) - 1
 #: What two respondents have in common to be alike, and by how many years they may differ.
 ALIKE = ["gender", "ethnicity", "country", "jaundice", "used_app_before", "respondent"]
 YEARS_APART = 2
-#: Tasks over which the respondents of one group and age are numbered.
+#: Respondents of a group that one task pairs at most.
+GROUP_TOGETHER = 5_000_000
+#: Tasks over which the respondents of one age are numbered in a larger group.
 SHARES = 64
+_PAIRS = pa.schema([("exposed_file", pa.string()), ("exposed_line", pa.int32()), ("control_file", pa.string()),
+                    ("control_line", pa.int32()), ("exposed_positive", pa.bool_()), ("control_positive", pa.bool_())])
+_PAIRS_DDL = ("exposed_file string, exposed_line int, control_file string, control_line int, "
+              "exposed_positive boolean, control_positive boolean")
 _STEP_COLUMNS = ["group", "exposed_age", "exposed_from", "control_age", "control_from", "pairs"]
 
 
@@ -131,17 +138,59 @@ def _pair_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found)], names=_STEP_COLUMNS)
 
 
+def _pair_people(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Respondents sorted by group and age in, pairs out, as :func:`pair_ages` forms them.
+
+    Those who wait for a partner are all of one side, and nobody waits for longer than :data:`YEARS_APART`."""
+    waiting, current = deque(), None
+    for batch in batches:
+        found = []
+        for group, age, exposed, *person in zip(*(column.to_pylist() for column in batch.columns)):
+            if group != current:
+                current = group
+                waiting.clear()
+            while waiting and waiting[0][0] < age - YEARS_APART:
+                waiting.popleft()
+            if waiting and waiting[0][1] != exposed:
+                other = waiting.popleft()[2]
+                (file, line, positive), (file2, line2, positive2) = (person, other) if exposed else (other, person)
+                found.append((file, line, file2, line2, positive, positive2))
+            else:
+                waiting.append((age, exposed, person))
+        yield pa.RecordBatch.from_pylist([dict(zip(_PAIRS.names, pair)) for pair in found], schema=_PAIRS)
+
+
+def _share() -> Column:
+    """Respondents of one age are in the order of their share, then file and line, however their group is paired."""
+    return F.pmod(F.xxhash64("source_file", "line_no"), F.lit(SHARES))
+
+
 def matched_pairs(tests: DataFrame, ws: Workspace) -> DataFrame:
     """As many pairs as possible of a respondent with a family history and a like one without.
 
+    A group is paired in one task, unless it is too large for that (:func:`_pairs_of_large_groups`).
+    """
+    usable = tests.where("age IS NOT NULL AND family_history IS NOT NULL AND is_positive IS NOT NULL")
+    # NULL is a value like any other, so groups go by one short key.
+    group = F.unhex(F.md5(F.to_json(F.struct(*ALIKE), {"ignoreNullFields": "false"})))
+    people = usable.select(group.alias("group"), "age", "family_history", "source_file", "line_no", "is_positive")
+    sizes = people.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
+    # A short list, stored so that Spark knows it.
+    large = ws.write(sizes.where(F.col("n") > GROUP_TOGETHER).select("group"), "large_groups")
+    pairs = people.join(large, "group", "left_anti").repartition("group").sortWithinPartitions(
+        "group", "age", _share(), "source_file", "line_no").mapInArrow(_pair_people, _PAIRS_DDL)
+    if large.isEmpty():
+        return pairs
+    return pairs.unionByName(_pairs_of_large_groups(people.join(large, "group", "left_semi"), ws))
+
+
+def _pairs_of_large_groups(people: DataFrame, ws: Workspace) -> DataFrame:
+    """The pairs of groups that no task could hold.
+
     Only counts per group and age are paired.  Respondents are then numbered within their group and age, in
     shares so that a large one does not end in one task, and meet by the number of their pair.
     """
-    usable = tests.where("age IS NOT NULL AND family_history IS NOT NULL AND is_positive IS NOT NULL")
-    # NULL is a value like any other, so groups go by one key.
-    group = F.sha2(F.to_json(F.struct(*ALIKE), {"ignoreNullFields": "false"}), 256)
-    people = usable.select(group.alias("group"), "age", "family_history", "source_file", "line_no", "is_positive",
-                           F.pmod(F.xxhash64("source_file", "line_no"), F.lit(SHARES)).alias("share"))
+    people = people.withColumn("share", _share())
     place = ["group", "family_history", "age"]
     sizes = people.groupBy(*place, "share").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy(*place).orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
@@ -154,7 +203,7 @@ def matched_pairs(tests: DataFrame, ws: Workspace) -> DataFrame:
     of = lambda side: F.sum(F.when(F.col("family_history") == side, F.col("n")).otherwise(0))
     ages = sizes.groupBy("group", "age").agg(of(True).alias("exposed"), of(False).alias("controls"))
     steps = ages.repartition("group").sortWithinPartitions("group", "age").mapInArrow(
-        _pair_groups, "group string, exposed_age long, exposed_from long, control_age long, control_from long, pairs long")
+        _pair_groups, "group binary, exposed_age long, exposed_from long, control_age long, control_from long, pairs long")
     steps = ws.write(steps, "pairing_steps")
 
     def side(exposed: bool, name: str) -> DataFrame:

@@ -195,3 +195,15 @@ def test_every_counted_test_is_a_candidate(spark):
     # The jobs above rely on one row per file line.
     tests = corrections.tests_counted_once(spark, data_dir("sf0.001"))
     assert tests.count() == tests.select("source_file", "line_no").distinct().count()
+
+
+def test_large_groups_are_paired_by_counts(spark, tmp_path, monkeypatch):
+    tests = corrections.tests_counted_once(spark, data_dir("sf0.001"), Workspace(spark, str(tmp_path)))
+    together = profiles.matched_pairs(tests, Workspace(spark, str(tmp_path / "together")))
+    # Respondents are moved once only.
+    plan = together._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    monkeypatch.setattr(profiles, "GROUP_TOGETHER", 3)
+    split = profiles.matched_pairs(tests, Workspace(spark, str(tmp_path / "split")))
+    assert Workspace(spark, str(tmp_path / "split")).read("pairing_steps").count() > 0
+    assert sorted(split.collect()) == sorted(together.collect()) != []
