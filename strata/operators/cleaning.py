@@ -17,6 +17,10 @@ from strata.functions.booleans import FALSY, TRUTHY, parse_yes_no
 from strata.functions.text import MISSING_MARKERS, edge_quotes_stripped, integer_text, null_if_sentinel
 
 
+#: Rows that a task of a large table compares with each other; whole screenings take some 600 MB there.
+ROWS_TOGETHER = 1_000_000
+
+
 def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
@@ -94,9 +98,15 @@ def together(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Deal rows over tasks by ``keys`` before they are grouped by them.
 
     For keys that seldom repeat, such as whole rows: grouping within each scan task first would
-    merge next to nothing, and hold all rows of the task in memory.
+    merge next to nothing, and hold all rows of the task in memory.  Rows are counted first; where the
+    session's shuffle partitions would get more than :data:`ROWS_TOGETHER` each, there are more tasks.
     """
-    return df.repartition(*keys)
+    if df.isStreaming:
+        return df.repartition(*keys)
+    tasks = -(-df.count() // ROWS_TOGETHER)
+    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(*keys)
+    return df.repartition(tasks, *keys)
 
 
 def drop_duplicates(df: DataFrame, ignore: Iterable[str] = (), keys: Iterable[str] | None = None) -> DataFrame:

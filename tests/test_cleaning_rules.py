@@ -108,3 +108,11 @@ def test_dedup_ignores_where_rows_landed(spark):
 def test_drop_duplicates_null_equals_null(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, "a")], "k int, v string")
     assert C.drop_duplicates(df).count() == 2
+
+
+def test_tasks_compare_few_rows_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(C, "ROWS_TOGETHER", 100, raising=False)
+    kept = C.drop_duplicates(spark.range(5000).selectExpr("id % 4000 AS x", "id % 2 AS y"))
+    in_tasks = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_tasks) == 4000
+    assert max(in_tasks) < 200
