@@ -17,8 +17,13 @@ from strata.functions.booleans import FALSY, TRUTHY, parse_yes_no
 from strata.functions.text import MISSING_MARKERS, edge_quotes_stripped, integer_text, null_if_sentinel
 
 
-#: Rows that a task of a large table compares with each other; whole screenings take some 600 MB there.
-ROWS_TOGETHER = 1_000_000
+#: Rows that a task of a large table compares with each other; whole screenings take some 300 MB there.
+ROWS_TOGETHER = 500_000
+#: Dealt over more tasks than this (``spark.shuffle.sort.bypassMergeThreshold``), rows are held in memory by the tasks
+#: that read them.
+DIRECT_TASKS = 200
+#: Rows that a task compares before there are more than :data:`DIRECT_TASKS`.
+MOST_TOGETHER = 4_000_000
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -98,15 +103,14 @@ def together(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Deal rows over tasks by ``keys`` before they are grouped by them.
 
     For keys that seldom repeat, such as whole rows: grouping within each scan task first would
-    merge next to nothing, and hold all rows of the task in memory.  Rows are counted first; where the
-    session's shuffle partitions would get more than :data:`ROWS_TOGETHER` each, there are more tasks.
+    merge next to nothing, and hold all rows of the task in memory.  Rows are counted first, and the number
+    of tasks follows from that, whatever the session's shuffle partitions: neither the tasks that read rows
+    nor those that compare them hold a share that grows with the table.
     """
-    if df.isStreaming:
+    if df.isStreaming or (rows := df.count()) <= ROWS_TOGETHER:
         return df.repartition(*keys)
-    tasks = -(-df.count() // ROWS_TOGETHER)
-    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return df.repartition(*keys)
-    return df.repartition(tasks, *keys)
+    tasks = max(-(-rows // ROWS_TOGETHER), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(max(min(tasks, DIRECT_TASKS), -(-rows // MOST_TOGETHER)), *keys)
 
 
 def drop_duplicates(df: DataFrame, ignore: Iterable[str] = (), keys: Iterable[str] | None = None) -> DataFrame:

@@ -116,3 +116,11 @@ def test_tasks_compare_few_rows_of_a_large_table(spark, monkeypatch):
     in_tasks = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(in_tasks) == 4000
     assert max(in_tasks) < 200
+
+
+def test_rows_are_dealt_over_few_tasks_while_those_can_hold_them(spark, monkeypatch):
+    monkeypatch.setattr(C, "ROWS_TOGETHER", 100)
+    tasks = lambda: C.together(spark.range(30_000), ["id"]).rdd.getNumPartitions()
+    assert tasks() == 200
+    monkeypatch.setattr(C, "MOST_TOGETHER", 100)
+    assert tasks() == 300
